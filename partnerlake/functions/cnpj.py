@@ -26,7 +26,7 @@ def cnpj_is_valid(cnpj: Column) -> Column:
 
     No trimming is done; NULL gives NULL.
     """
-    shaped = cnpj.rlike("^[0-9]{14}$")
+    shaped = cnpj.rlike("^[0-9]{14}\\z")
     digits_ok = (_check_digit(cnpj, FIRST_WEIGHTS) == _digit(cnpj, 13)) & (
         _check_digit(cnpj, SECOND_WEIGHTS) == _digit(cnpj, 14)
     )

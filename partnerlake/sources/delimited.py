@@ -33,8 +33,8 @@ from partnerlake.schemas import COMPANY_FIELDS, PARTNER_FIELDS
 # One field per match, each preceded by the separator: a quoted field that ends
 # at a separator or at the end of the line, else anything up to the next separator.
 FIELD_PATTERN = ';("(?:[^"]|"")*"(?=;|\\z)|[^;]*)'
-INT_PATTERN = "^-?[0-9]+$"
-FLOAT_PATTERN = "^-?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+INT_PATTERN = "^-?[0-9]+\\z"
+FLOAT_PATTERN = "^-?([0-9]+([.][0-9]*)?|[.][0-9]+)\\z"
 
 # Files holding at most this many snapshot headers are joined to the lines by
 # broadcast; above it the header table is shuffled like any other join side.
