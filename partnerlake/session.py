@@ -75,3 +75,11 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path as the file sources report it (scheme and authority filled in)."""
+    jvm = spark._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.makeQualified(hpath).toString().rstrip("/")
