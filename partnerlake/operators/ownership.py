@@ -1,7 +1,7 @@
 """Ownership and shared-partner graphs between company ids.
 
 Both graph operators iterate joins to a fixed point on the driver's loop, with
-each round's state checkpointed to the shared checkpoint folder so lineage stays
+each round's state written as a table in the shared checkpoint folder so lineage stays
 short and a lost executor only recomputes one round.
 """
 
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partnerlake.session import shared_root
+from partnerlake.session import materialize
 
 
 def company_owner_edges(companies: DataFrame, partners: DataFrame) -> DataFrame:
@@ -31,12 +31,9 @@ def ownership_ancestors(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     in the previous round by one edge and keeps those not seen before, so the
     loop ends after as many rounds as the longest shortest chain, cycles included.
     """
-    spark = edges.sparkSession
-    shared_root(spark)
     step = edges.select(F.col("owned_cnpj").alias("_from"), F.col("owner_cnpj").alias("_to")).distinct()
-    step = step.checkpoint(eager=True)
+    step = materialize(step, "owner-edges")
     found = step.select(F.col("_from").alias("cnpj"), F.col("_to").alias("ancestor"), F.lit(1).alias("depth"))
-    found = found.checkpoint(eager=True)
     frontier = found
     depth = 1
     while depth < max_rounds:
@@ -49,10 +46,10 @@ def ownership_ancestors(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         new = reached.join(found.select("cnpj", "ancestor"), ["cnpj", "ancestor"], "left_anti").withColumn(
             "depth", F.lit(depth)
         )
-        new = new.checkpoint(eager=True)
+        new = materialize(new, "ancestors-frontier")
         if new.isEmpty():
             break
-        found = found.unionByName(new).checkpoint(eager=True)
+        found = materialize(found.unionByName(new), "ancestors")
         frontier = new
     else:
         raise RuntimeError("ownership expansion did not converge")
@@ -83,16 +80,14 @@ def connected_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     MapReduce and Beyond", 2014): O(log^2 n) rounds, and no node ever has to
     gather its component.
     """
-    spark = edges.sparkSession
-    shared_root(spark)
     current = (
         edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
         .filter(F.col("u") != F.col("v"))
         .distinct()
-        .checkpoint(eager=True)
     )
+    current = materialize(current, "components")
     for _ in range(max_rounds):
-        nxt = _star_round(current).checkpoint(eager=True)
+        nxt = materialize(_star_round(current), "components")
         same_size = nxt.count() == current.count()
         if same_size and nxt.join(current, ["u", "v"], "left_anti").isEmpty():
             current = nxt

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (runtime coalescing,
 # skew-join splitting, broadcast conversion) and UTC for time rendering.
@@ -83,3 +83,15 @@ def qualified_path(spark: SparkSession, path: str) -> str:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
     return fs.makeQualified(hpath).toString().rstrip("/")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write df as Parquet under the shared root and read it back, cutting its lineage.
+
+    Used for the state of iterative jobs: a columnar table in the shared folder
+    survives executor loss and is cheaper to write and scan than row checkpoints.
+    """
+    spark = df.sparkSession
+    path = f"{shared_root(spark)}/materialized/{label}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
