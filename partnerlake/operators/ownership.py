@@ -39,8 +39,9 @@ def ownership_ancestors(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     while depth < max_rounds:
         depth += 1
         reached = (
-            frontier.join(step, frontier["ancestor"] == step["_from"])
-            .select(frontier["cnpj"], step["_to"].alias("ancestor"))
+            frontier.alias("f")
+            .join(step.alias("s"), F.col("f.ancestor") == F.col("s._from"))
+            .select(F.col("f.cnpj").alias("cnpj"), F.col("s._to").alias("ancestor"))
             .distinct()
         )
         new = reached.join(found.select("cnpj", "ancestor"), ["cnpj", "ancestor"], "left_anti").withColumn(
