@@ -179,3 +179,114 @@ LEFT JOIN (
   GROUP BY file_id
 ) l ON f.file_id = l.file_id
 """
+
+
+# Size codes a company can carry as written.
+SIZE_CODES = ("00", "01", "03", "05")
+
+
+def _digits_id(cnpj):
+    # digits of an id, left-padded to 14, when it has between 1 and 14 digits
+    digits = F.regexp_replace(cnpj, "[^0-9]", "")
+    return F.when((F.length(digits) >= 1) & (F.length(digits) <= 14), F.lpad(digits, 14, "0"))
+
+
+def size_code_variants(companies: DataFrame) -> DataFrame:
+    """Size codes that are not a valid code as written but become one once trimmed and zero-padded.
+
+    Such companies never meet the target rule, which compares the code exactly.
+    """
+    code = F.col("cod_porte")
+    trimmed = F.trim(code)
+    resembles = F.when(trimmed.rlike("^[0-9]{1,2}\\z"), F.lpad(trimmed, 2, "0"))
+    return (
+        companies.select("cod_porte")
+        .filter(code.isNotNull() & ~code.isin(*SIZE_CODES))
+        .withColumn("resembles", resembles)
+        .filter(F.col("resembles").isin(*SIZE_CODES))
+        .groupBy("cod_porte", "resembles")
+        .agg(F.count(F.lit(1)).alias("company_rows"))
+    )
+
+
+def rescuable_orphan_ids(partners: DataFrame, companies: DataFrame) -> DataFrame:
+    """Orphan partner ids that match company ids once both are reduced to 14 digits.
+
+    Ids that lost leading zeros or carry punctuation or spaces are the usual
+    cause. One row per orphan id (non-NULL) with its digit form, its partner
+    rows and how many distinct company ids share that digit form.
+    """
+    known = companies.select("cnpj").filter(F.col("cnpj").isNotNull()).distinct()
+    orphans = (
+        partners.select("cnpj")
+        .filter(F.col("cnpj").isNotNull())
+        .groupBy("cnpj")
+        .agg(F.count(F.lit(1)).alias("partner_rows"))
+        .join(known, "cnpj", "left_anti")
+        .withColumn("normalized_cnpj", _digits_id(F.col("cnpj")))
+        .filter(F.col("normalized_cnpj").isNotNull())
+    )
+    forms = (
+        known.withColumn("normalized_cnpj", _digits_id(F.col("cnpj")))
+        .filter(F.col("normalized_cnpj").isNotNull())
+        .groupBy("normalized_cnpj")
+        .agg(F.count(F.lit(1)).alias("company_matches"))
+    )
+    return orphans.join(forms, "normalized_cnpj").select("cnpj", "normalized_cnpj", "partner_rows", "company_matches")
+
+
+def partner_name_variants(partners: DataFrame) -> DataFrame:
+    """Unmasked documents written with more than one partner name.
+
+    spellings counts distinct non-NULL names as written; folded_spellings counts
+    them after trimming and upper-casing, so 1 means the variants differ only in
+    case or surrounding spaces.
+    """
+    doc, name = F.col("documento_socio"), F.col("nome_socio")
+    names = (
+        partners.filter(doc.isNotNull() & ~doc.contains("*"))
+        .groupBy("documento_socio", "nome_socio")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    per_doc = names.groupBy("documento_socio").agg(
+        F.count(name).alias("spellings"),
+        F.count_distinct(F.upper(F.trim(name))).alias("folded_spellings"),
+        F.sum("_n").cast("bigint").alias("rows"),
+    )
+    return per_doc.filter(F.col("spellings") > 1)
+
+
+SIZE_CODE_VARIANTS_SQL = """
+SELECT cod_porte, lpad(trim(cod_porte), 2, '0') AS resembles, count(*) AS company_rows
+FROM companies
+WHERE cod_porte IS NOT NULL AND cod_porte NOT IN ('00', '01', '03', '05')
+  AND regexp_full_match(trim(cod_porte), '[0-9]{1,2}')
+  AND lpad(trim(cod_porte), 2, '0') IN ('00', '01', '03', '05')
+GROUP BY ALL
+"""
+
+RESCUABLE_ORPHAN_IDS_SQL = """
+WITH known AS (SELECT DISTINCT cnpj FROM companies WHERE cnpj IS NOT NULL),
+norm AS (
+  SELECT cnpj, CASE WHEN length(regexp_replace(cnpj, '[^0-9]', '', 'g')) BETWEEN 1 AND 14
+                    THEN lpad(regexp_replace(cnpj, '[^0-9]', '', 'g'), 14, '0') END AS normalized_cnpj
+  FROM known),
+forms AS (SELECT normalized_cnpj, count(*) AS company_matches FROM norm
+          WHERE normalized_cnpj IS NOT NULL GROUP BY normalized_cnpj),
+orphans AS (
+  SELECT cnpj, count(*) AS partner_rows FROM partners p
+  WHERE cnpj IS NOT NULL AND cnpj NOT IN (SELECT cnpj FROM known) GROUP BY cnpj)
+SELECT o.cnpj, f.normalized_cnpj, o.partner_rows, f.company_matches
+FROM orphans o
+JOIN forms f ON f.normalized_cnpj = CASE WHEN length(regexp_replace(o.cnpj, '[^0-9]', '', 'g')) BETWEEN 1 AND 14
+                    THEN lpad(regexp_replace(o.cnpj, '[^0-9]', '', 'g'), 14, '0') END
+"""
+
+PARTNER_NAME_VARIANTS_SQL = """
+SELECT documento_socio, count(DISTINCT nome_socio) AS spellings,
+       count(DISTINCT upper(trim(nome_socio))) AS folded_spellings, count(*) AS rows
+FROM partners
+WHERE documento_socio IS NOT NULL AND NOT contains(documento_socio, '*')
+GROUP BY documento_socio
+HAVING count(DISTINCT nome_socio) > 1
+"""

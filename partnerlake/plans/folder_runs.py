@@ -355,3 +355,18 @@ def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_listed_companies(spark: SparkSession, tables_dir: str, file_ids: list[int]) -> DataFrame:
     """Typed rows of listed company snapshots of the stored Bronze."""
     return parse_listed(_stored_bronze(spark, tables_dir), "empresas", file_ids)
+
+
+# --- further data-quality reports -------------------------------------------------
+
+
+def size_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.size_code_variants(_companies(spark, tables_dir))
+
+
+def rescuable_orphan_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.rescuable_orphan_ids(_partners(spark, tables_dir), _companies(spark, tables_dir))
+
+
+def partner_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.partner_name_variants(_partners(spark, tables_dir))

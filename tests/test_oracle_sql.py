@@ -40,6 +40,9 @@ CASES = {
     "archive_scan": (fr.archive_scan, inbox.ARCHIVE_SCAN_SQL),
     "archive_category": (fr.archive_category, inbox.ARCHIVE_CATEGORY_SQL),
     "snapshot_name": (fr.snapshot_name, inbox.SNAPSHOT_NAME_SQL),
+    "size_code_variants": (fr.size_code_variants, quality.SIZE_CODE_VARIANTS_SQL),
+    "rescuable_orphan_ids": (fr.rescuable_orphan_ids, quality.RESCUABLE_ORPHAN_IDS_SQL),
+    "partner_name_variants": (fr.partner_name_variants, quality.PARTNER_NAME_VARIANTS_SQL),
 }
 
 
