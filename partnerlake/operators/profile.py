@@ -143,3 +143,22 @@ WHERE doc_alvo GROUP BY cnpj
 TARGET_PARTNER_LIST_SQL = f"""
 SELECT * FROM partners WHERE cnpj IN (SELECT cnpj FROM ({GOLD_PROFILE_SQL}) g WHERE doc_alvo)
 """
+
+
+def target_flag_rows(partners: DataFrame, companies: DataFrame) -> DataFrame:
+    """The partner aggregate joined to companies with the size code, count and target flag."""
+    agg = partner_aggregate(partners)
+    joined = agg.join(companies.select("cnpj", "cod_porte"), "cnpj", "left")
+    return joined.select(
+        "cnpj",
+        "cod_porte",
+        "qtde_socios",
+        target_flag(F.col("cod_porte"), F.col("qtde_socios")).alias("doc_alvo"),
+    )
+
+
+TARGET_FLAG_SQL = """
+SELECT p.cnpj, c.cod_porte, p.qtde_socios, coalesce(c.cod_porte = '03' AND p.qtde_socios > 1, false) AS doc_alvo
+FROM (SELECT cnpj, count(*) AS qtde_socios FROM partners GROUP BY cnpj) p
+LEFT JOIN companies c ON p.cnpj = c.cnpj
+"""

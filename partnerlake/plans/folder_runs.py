@@ -20,7 +20,7 @@ from partnerlake.operators import diff, ownership, profile, quality, reports, sn
 from partnerlake.plans.bronze import bronze_job as land_archives
 from partnerlake.plans.bronze import bronze_land_lines, pending_archives, read_ledger, BronzeStore
 from partnerlake.plans.gold import gold_as_of as gold_as_of_view
-from partnerlake.plans.gold import gold_job
+from partnerlake.plans.gold import GOLD_LAYER, gold_job
 from partnerlake.plans.refresh import Workspace
 from partnerlake.plans.refresh import full_refresh as run_full_refresh
 from partnerlake.plans.silver import (
@@ -37,6 +37,8 @@ from partnerlake.sources.archives import describe_archives
 from partnerlake.sources.inbox import archive_category as category_of
 from partnerlake.sources.inbox import archive_scan as scan_inbox
 from partnerlake.sources.inbox import archive_snapshot_names, with_routing
+from partnerlake.sources.tables import layer_scan as scan_layer
+from partnerlake.sources.tables import parquet_glob_scan as glob_scan
 
 # Folder of the inbox inside a stored archive listing.
 INBOX_DIR = "/landing/inbox"
@@ -72,6 +74,29 @@ def gold_company_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold_job(spark, _companies(spark, tables_dir), _partners(spark, tables_dir), ws.gold, ws.serving)
 
 
+def gold_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Gold profile as a plain transform, nothing written."""
+    return profile.gold_profile(_partners(spark, tables_dir), _companies(spark, tables_dir))
+
+
+def target_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return profile.target_flag_rows(_partners(spark, tables_dir), _companies(spark, tables_dir))
+
+
+def layer_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The Gold layer read back by path after the Gold job wrote it."""
+    ws = Workspace.under(new_workspace(spark, "layer-scan"))
+    gold_job(spark, _companies(spark, tables_dir), _partners(spark, tables_dir), ws.gold, ws.serving)
+    return scan_layer(spark, f"{ws.gold}/{GOLD_LAYER}")
+
+
+def parquet_glob_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every `*.parquet` file of the Gold layer folder, read directly."""
+    ws = Workspace.under(new_workspace(spark, "glob-scan"))
+    gold_job(spark, _companies(spark, tables_dir), _partners(spark, tables_dir), ws.gold, ws.serving)
+    return glob_scan(spark, f"{ws.gold}/{GOLD_LAYER}")
+
+
 def gold_profile_parameterized(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.gold_profile(
         _partners(spark, tables_dir), _companies(spark, tables_dir), PARAM_FOREIGN_CODE, PARAM_SIZE_CODE, PARAM_THRESHOLD

@@ -12,6 +12,10 @@ TABLES = ["archives", "bronze_files", "bronze_lines", "companies", "partners"]
 CASES = {
     "gold_company_profile": (fr.gold_company_profile, profile.GOLD_PROFILE_SQL),
     "gold_profile_parameterized": (fr.gold_profile_parameterized, profile.GOLD_PROFILE_PARAMETERIZED_SQL),
+    "gold_projection": (fr.gold_projection, profile.GOLD_PROFILE_SQL),
+    "target_flag": (fr.target_flag, profile.TARGET_FLAG_SQL),
+    "layer_scan": (fr.layer_scan, profile.GOLD_PROFILE_SQL),
+    "parquet_glob_scan": (fr.parquet_glob_scan, profile.GOLD_PROFILE_SQL),
     "foreign_indicator": (fr.foreign_indicator, profile.FOREIGN_INDICATOR_SQL),
     "partner_count": (fr.partner_count, profile.PARTNER_COUNT_SQL),
     "any_foreign_partner": (fr.any_foreign_partner, profile.ANY_FOREIGN_PARTNER_SQL),
