@@ -16,7 +16,8 @@ Rules, applied per snapshot file:
   32-bit float.
 
 Everything runs as JVM expressions. The only cross-line step is finding each
-file's header line, an aggregate of one row per file that is joined back.
+file's header line: an aggregate of one row per file over its first lines,
+joined back to the lines.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import types as T
 
 from partnerlake.functions.text import UTF8, decode_line, is_blank_line, is_valid_utf8_bytes
 from partnerlake.schemas import COMPANY_FIELDS, PARTNER_FIELDS
+from partnerlake.session import ensure_parallelism
 
 # One field per match, each preceded by the separator: a quoted field that ends
 # at a separator or at the end of the line, else anything up to the next separator.
@@ -39,6 +41,8 @@ FLOAT_PATTERN = "^-?([0-9]+([.][0-9]*)?|[.][0-9]+)\\z"
 # Files holding at most this many snapshot headers are joined to the lines by
 # broadcast; above it the header table is shuffled like any other join side.
 HEADER_BROADCAST_MAX_FILES = 200_000
+# How many leading lines of each file are probed for its header line.
+HEADER_PROBE_LINES = 1024
 
 
 def split_fields(text: Column) -> Column:
@@ -71,22 +75,58 @@ def _restrict(lines: DataFrame, file_ids: DataFrame | Sequence[int] | None) -> D
     return lines.filter(F.col("file_id").isin([int(i) for i in file_ids]))
 
 
+def header_lines(lines: DataFrame, probe_lines: int = HEADER_PROBE_LINES) -> DataFrame:
+    """(file_id, _header): the line_no of each file's first non-blank line.
+
+    Line numbers are positions, contiguous from 1, so the header of almost
+    every file is among its first probe_lines lines; that probe filters on
+    line_no, which lets Parquet skip the row groups deep inside large files.
+    Files whose probed lines are all blank (and reach the probe's end) are then
+    searched in full, so the answer is exact. A file without lines has no header.
+    """
+    blank = is_blank_line(F.col("line"))
+    probe = (
+        lines.filter(F.col("line_no") <= probe_lines)
+        .groupBy("file_id")
+        .agg(
+            F.min(F.when(~blank, F.col("line_no"))).alias("_header"),
+            F.count(F.lit(1)).alias("_seen"),
+        )
+    )
+    found = probe.filter(F.col("_header").isNotNull()).select("file_id", "_header")
+    unresolved = probe.filter(F.col("_header").isNull() & (F.col("_seen") >= probe_lines)).select("file_id")
+    if unresolved.isEmpty():
+        return found
+    deep = (
+        lines.join(unresolved, "file_id", "left_semi")
+        .filter(~blank)
+        .groupBy("file_id")
+        .agg(F.min("line_no").alias("_header"))
+    )
+    return found.unionByName(deep)
+
+
 def data_lines(
     lines: DataFrame, file_ids: DataFrame | Sequence[int] | None = None, max_broadcast_files: int | None = None
 ) -> DataFrame:
     """Non-blank lines after each file's header: (file_id, line_no, line).
 
     file_ids restricts the files: a literal list (pushed to the scan, and to
-    partition pruning on a partitioned store) or a DataFrame of ids.
+    partition pruning on a partitioned store) or a DataFrame of ids. When the
+    lines scan as fewer partitions than the cluster runs tasks, the data lines
+    are spread before the per-line parsing.
     """
-    kept = _restrict(lines, file_ids).select("file_id", "line_no", "line").filter(~is_blank_line(F.col("line")))
-    headers = kept.groupBy("file_id").agg(F.min("line_no").alias("_header"))
+    source = lines.select("file_id", "line_no", "line")
+    narrow = source.rdd.getNumPartitions() < source.sparkSession.sparkContext.defaultParallelism
+    restricted = _restrict(source, file_ids)
+    kept = restricted.filter(~is_blank_line(F.col("line")))
+    headers = header_lines(restricted)
     bound = max_broadcast_files if max_broadcast_files is not None else HEADER_BROADCAST_MAX_FILES
     n_files = len(file_ids) if isinstance(file_ids, (list, tuple)) else None
     if n_files is not None and n_files <= bound:
         headers = F.broadcast(headers)
-    body = kept.join(headers, "file_id").filter(F.col("line_no") > F.col("_header"))
-    return body.drop("_header")
+    body = kept.join(headers, "file_id").filter(F.col("line_no") > F.col("_header")).drop("_header")
+    return ensure_parallelism(body) if narrow else body
 
 
 def parse_lines(

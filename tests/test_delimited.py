@@ -101,3 +101,14 @@ def test_quarantine_matches_row_by_row_checks(spark, tables_dir, query, category
     df = query(spark, tables_dir)
     assert df.filter(F.col("reason").isNull()).count() == 0
     assert_same(spark_rows(df, ["file_id", "line_no", "line"]), bf.quarantine(lines, ids, types))
+
+
+def test_header_after_many_blank_lines(spark):
+    from partnerlake.sources.delimited import header_lines
+
+    raw = [b""] * 9 + [b"\r", HEADER, b"00000001;A;1;1;1;01"]
+    lines = _lines(spark, raw, file_id=7).unionByName(_lines(spark, [b"", b""], file_id=8))
+    got = {r["file_id"]: r["_header"] for r in header_lines(lines, probe_lines=4).collect()}
+    assert got == {7: 11}
+    rows = delimited.company_csv_scan(lines, [7, 8]).collect()
+    assert [(r["file_id"], r["line_no"]) for r in rows] == [(7, 12)]
