@@ -28,32 +28,41 @@ def ownership_ancestors(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """Every (cnpj, ancestor) reachable over one or more owner edges, with the least depth.
 
     Semi-naive breadth-first expansion: each round extends only the pairs found
-    in the previous round by one edge and keeps those not seen before, so the
-    loop ends after as many rounds as the longest shortest chain, cycles included.
+    in the previous round by one edge and keeps those not seen in any earlier
+    round, so the loop ends after as many rounds as the longest shortest chain,
+    cycles included. Each round's new pairs are written once as their own table;
+    the result is the union of those tables.
     """
     step = edges.select(F.col("owned_cnpj").alias("_from"), F.col("owner_cnpj").alias("_to")).distinct()
     step = materialize(step, "owner-edges")
-    found = step.select(F.col("_from").alias("cnpj"), F.col("_to").alias("ancestor"), F.lit(1).alias("depth"))
-    frontier = found
+    frontier = materialize(
+        step.select(F.col("_from").alias("cnpj"), F.col("_to").alias("ancestor"), F.lit(1).alias("depth")),
+        "ancestors",
+    )
+    rounds = [frontier]
     depth = 1
-    while depth < max_rounds:
+    while True:
         depth += 1
+        if depth > max_rounds:
+            raise RuntimeError("ownership expansion did not converge")
         reached = (
             frontier.alias("f")
             .join(step.alias("s"), F.col("f.ancestor") == F.col("s._from"))
             .select(F.col("f.cnpj").alias("cnpj"), F.col("s._to").alias("ancestor"))
             .distinct()
         )
-        new = reached.join(found.select("cnpj", "ancestor"), ["cnpj", "ancestor"], "left_anti").withColumn(
-            "depth", F.lit(depth)
-        )
-        new = materialize(new, "ancestors-frontier")
+        seen = rounds[0].select("cnpj", "ancestor")
+        for earlier in rounds[1:]:
+            seen = seen.unionByName(earlier.select("cnpj", "ancestor"))
+        new = reached.join(seen, ["cnpj", "ancestor"], "left_anti").withColumn("depth", F.lit(depth))
+        new = materialize(new, "ancestors")
         if new.isEmpty():
             break
-        found = materialize(found.unionByName(new), "ancestors")
+        rounds.append(new)
         frontier = new
-    else:
-        raise RuntimeError("ownership expansion did not converge")
+    found = rounds[0]
+    for extra in rounds[1:]:
+        found = found.unionByName(extra)
     return found.select("cnpj", "ancestor", F.col("depth").cast("int").alias("depth"))
 
 
@@ -66,8 +75,9 @@ def _star_round(edges: DataFrame) -> DataFrame:
     # large-star: link every larger neighbour of u to the least node of u's closed neighbourhood
     m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     large = both.filter(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    # small-star: link u and its smaller neighbours to the least of them
-    oriented = large.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct()
+    # small-star: link u and its smaller neighbours to the least of them; large-star
+    # edges are already (larger, smaller), and repeats do not change a minimum
+    oriented = large
     ms = oriented.groupBy("u").agg(F.min("v").alias("m"))
     moved = oriented.join(ms, "u").filter(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     centres = ms.select("u", F.col("m").alias("v"))
@@ -89,11 +99,14 @@ def connected_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     current = materialize(current, "components")
     for _ in range(max_rounds):
         nxt = materialize(_star_round(current), "components")
-        same_size = nxt.count() == current.count()
-        if same_size and nxt.join(current, ["u", "v"], "left_anti").isEmpty():
-            current = nxt
-            break
+        changed = (
+            nxt.withColumn("_new", F.lit(True))
+            .join(current.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
+            .filter(F.col("_new").isNull() | F.col("_old").isNull())
+        )
         current = nxt
+        if changed.isEmpty():
+            break
     else:
         raise RuntimeError("connected components did not converge")
     # At the fixed point each edge is (member, least node); u > v always.

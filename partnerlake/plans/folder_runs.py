@@ -299,8 +299,8 @@ def snapshot_diff_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     new_id = snapshots.pick_snapshot_ids(view.files, "empresas")
     rest = view.files.filter(~F.col("file_id").isin(new_id))
     old_id = snapshots.pick_snapshot_ids(rest, "empresas")
-    old = delimited.company_csv_scan(view.lines, old_id, keep_meta=False)
-    new = delimited.company_csv_scan(view.lines, new_id, keep_meta=False)
+    old = delimited.company_csv_scan(view.lines_for(old_id), old_id, keep_meta=False)
+    new = delimited.company_csv_scan(view.lines_for(new_id), new_id, keep_meta=False)
     return diff.snapshot_diff_companies(old, new)
 
 

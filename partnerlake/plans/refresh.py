@@ -45,8 +45,7 @@ def full_refresh(
     """
     bronze_job(spark, listing, inbox_dir, ws.bronze, run_ts)
     view = bronze_view(spark, ws.bronze, base_files, base_lines)
-    for category in ("empresas", "socio"):
-        pick_snapshot_ids(view.files, category)
-    companies = silver_companies(spark, view, ws.silver, ws.serving, fmt)
-    partners = silver_partners(spark, view, ws.silver, ws.serving, fmt)
+    latest = {category: pick_snapshot_ids(view.files, category)[0] for category in ("empresas", "socio")}
+    companies = silver_companies(spark, view, ws.silver, ws.serving, fmt, latest["empresas"])
+    partners = silver_partners(spark, view, ws.silver, ws.serving, fmt, latest["socio"])
     return gold_job(spark, companies, partners, ws.gold, ws.serving, fmt)

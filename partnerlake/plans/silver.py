@@ -25,6 +25,28 @@ class BronzeView:
 
     files: DataFrame  # file_id, name, modified_at, length, source_path
     lines: DataFrame  # file_id, line_no, line
+    base_lines: DataFrame | None = None
+    store: BronzeStore | None = None
+
+    def lines_for(self, file_ids: Sequence[int]) -> DataFrame:
+        """Lines of the listed snapshots only: a pushed-down id filter on stored lines
+        and a direct read of the listed partitions of the landing store."""
+        ids = [int(i) for i in file_ids]
+        parts = []
+        if self.base_lines is not None:
+            parts.append(self.base_lines.filter(F.col("file_id").isin(ids)))
+        if self.store is not None:
+            parts.append(landed_lines(self.base_spark, self.store, ids))
+        if not parts:
+            return self.lines.filter(F.col("file_id").isin(ids))
+        out = parts[0]
+        for extra in parts[1:]:
+            out = out.unionByName(extra)
+        return out
+
+    @property
+    def base_spark(self) -> SparkSession:
+        return self.files.sparkSession
 
 
 def bronze_view(
@@ -35,11 +57,14 @@ def bronze_view(
 ) -> BronzeView:
     """Bronze as Silver sees it: earlier stored snapshots plus those landed in bronze_dir."""
     files, lines = [], []
+    base = None
     if base_files is not None and base_lines is not None:
         files.append(
             base_files.select("file_id", "name", "modified_at", "length", F.lit(None).cast("string").alias("source_path"))
         )
-        lines.append(base_lines.select("file_id", "line_no", "line"))
+        base = base_lines.select("file_id", "line_no", "line")
+        lines.append(base)
+    store = None
     if bronze_dir is not None:
         store = BronzeStore(bronze_dir)
         files.append(landed_files(read_ledger(spark, store)))
@@ -49,23 +74,28 @@ def bronze_view(
     f, line_df = files[0], lines[0]
     for extra_f, extra_l in zip(files[1:], lines[1:]):
         f, line_df = f.unionByName(extra_f), line_df.unionByName(extra_l)
-    return BronzeView(f, line_df)
+    return BronzeView(f, line_df, base, store)
 
 
 def parse_latest(
-    view: BronzeView, category: str, as_of: Column | None = None, charset: str = UTF8
+    view: BronzeView,
+    category: str,
+    as_of: Column | None = None,
+    charset: str = UTF8,
+    file_ids: Sequence[int] | None = None,
 ) -> DataFrame:
-    """Typed rows of the latest snapshot of a category; raises if there is none."""
-    ids = pick_snapshot_ids(view.files, category, as_of)
+    """Typed rows of the latest snapshot of a category (or of file_ids when given);
+    raises if there is none."""
+    ids = list(file_ids) if file_ids is not None else pick_snapshot_ids(view.files, category, as_of)
     scan = company_csv_scan if category == "empresas" else partner_csv_scan
-    return scan(view.lines, ids, charset, keep_meta=False)
+    return scan(view.lines_for(ids), ids, charset, keep_meta=False)
 
 
 def parse_listed(view: BronzeView, category: str, file_ids: Sequence[int], charset: str = UTF8) -> DataFrame:
     """Typed rows (with file_id, line_no) of an explicit list of snapshots of a category."""
     ids = check_candidate_ids(view.files, category, file_ids)
     scan = company_csv_scan if category == "empresas" else partner_csv_scan
-    return scan(view.lines, ids, charset, keep_meta=True)
+    return scan(view.lines_for(ids), ids, charset, keep_meta=True)
 
 
 def write_and_publish(
@@ -78,18 +108,28 @@ def write_and_publish(
 
 
 def silver_companies(
-    spark: SparkSession, view: BronzeView, silver_dir: str, serving_dir: str, fmt: str = DEFAULT_FORMAT
+    spark: SparkSession,
+    view: BronzeView,
+    silver_dir: str,
+    serving_dir: str,
+    fmt: str = DEFAULT_FORMAT,
+    file_id: int | None = None,
 ) -> DataFrame:
-    """Parse the latest company snapshot, replace Silver companies, publish `empresa`."""
-    df = parse_latest(view, "empresas")
+    """Parse the latest company snapshot (or file_id), replace Silver companies, publish `empresa`."""
+    df = parse_latest(view, "empresas", file_ids=None if file_id is None else [file_id])
     return write_and_publish(spark, df, f"{silver_dir}/{COMPANY_LAYER}", COMPANY_SERVING, f"{serving_dir}/{COMPANY_SERVING}", fmt)
 
 
 def silver_partners(
-    spark: SparkSession, view: BronzeView, silver_dir: str, serving_dir: str, fmt: str = DEFAULT_FORMAT
+    spark: SparkSession,
+    view: BronzeView,
+    silver_dir: str,
+    serving_dir: str,
+    fmt: str = DEFAULT_FORMAT,
+    file_id: int | None = None,
 ) -> DataFrame:
-    """Parse the latest partner snapshot, replace Silver partners, publish `socio`."""
-    df = parse_latest(view, "socio")
+    """Parse the latest partner snapshot (or file_id), replace Silver partners, publish `socio`."""
+    df = parse_latest(view, "socio", file_ids=None if file_id is None else [file_id])
     return write_and_publish(spark, df, f"{silver_dir}/{PARTNER_LAYER}", PARTNER_SERVING, f"{serving_dir}/{PARTNER_SERVING}", fmt)
 
 

@@ -96,12 +96,11 @@ def qualified_path(spark: SparkSession, path: str) -> str:
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Write df as Parquet under the shared root and read it back, cutting its lineage.
+    """Cut df's lineage with a reliable checkpoint in the shared checkpoint folder.
 
-    Used for the state of iterative jobs: a columnar table in the shared folder
-    survives executor loss and is cheaper to write and scan than row checkpoints.
+    Used for the state of iterative jobs: the checkpoint survives executor loss,
+    keeps df's partitioning for the next round's joins, and bounds the plan that
+    each round re-optimizes. label names the step for the reader of the code.
     """
-    spark = df.sparkSession
-    path = f"{shared_root(spark)}/materialized/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
\ No newline at end of file
