@@ -94,7 +94,7 @@ def target_partner_list(partners: DataFrame, targets: DataFrame) -> DataFrame:
     return partners.join(targets.select("cnpj"), "cnpj", "left_semi").select(*partners.columns)
 
 
-# Reference SQL of the Gold profile, as a test oracle over tables `companies`
+# SQL of the Gold profile, a test oracle over tables `companies`
 # and `partners`.
 GOLD_PROFILE_SQL = """
 SELECT p.cnpj, p.qtde_socios, p.flag_socio_estrangeiro,

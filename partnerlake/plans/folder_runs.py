@@ -253,6 +253,12 @@ def partner_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delimited.partner_csv_scan(lines, _candidates(spark, tables_dir, "socio"))
 
 
+def partner_csv_scan_latin1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner snapshots parsed with every byte read as ISO-8859-1."""
+    lines = table(spark, tables_dir, "bronze_lines")
+    return delimited.partner_csv_scan(lines, _candidates(spark, tables_dir, "socio"), charset="ISO-8859-1")
+
+
 def _quarantine(spark: SparkSession, tables_dir: str, category: str, label: str) -> DataFrame:
     lines = table(spark, tables_dir, "bronze_lines")
     ids = _candidates(spark, tables_dir, category)

@@ -81,6 +81,7 @@ def _bf_scan(tables_dir, category, types, charset="utf-8"):
         (fr.company_csv_scan, "empresas", bf.COMPANY_TYPES, "utf-8"),
         (fr.company_csv_scan_latin1, "empresas", bf.COMPANY_TYPES, "latin-1"),
         (fr.partner_csv_scan, "socio", bf.PARTNER_TYPES, "utf-8"),
+        (fr.partner_csv_scan_latin1, "socio", bf.PARTNER_TYPES, "latin-1"),
     ],
 )
 def test_scans_match_row_by_row_parse(spark, tables_dir, query, category, types, charset):
