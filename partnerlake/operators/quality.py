@@ -32,12 +32,12 @@ def cnpj_validation(companies: DataFrame, partners: DataFrame) -> DataFrame:
 
 
 def foreign_code_variants(partners: DataFrame, foreign_code: str = FOREIGN_CODE) -> DataFrame:
-    """Role codes equal to the foreign code only after trimming and case folding."""
+    """Role codes equal to the foreign code only after stripping white space and folding case."""
     code = F.col("codigo_qualificacao_socio")
     return (
         partners.select(code)
         .filter(code.isNotNull() & (code != F.lit(foreign_code)))
-        .filter(F.lower(F.trim(code)) == F.lit(foreign_code.lower()))
+        .filter(F.lower(F.regexp_replace(code, r"^\s+|\s+$", "")) == F.lit(foreign_code.lower()))
         .groupBy(code)
         .agg(F.count(F.lit(1)).alias("rows"))
     )
@@ -132,7 +132,7 @@ WHERE NOT shaped
 FOREIGN_CODE_VARIANTS_SQL = """
 SELECT codigo_qualificacao_socio, count(*) AS rows FROM partners
 WHERE codigo_qualificacao_socio IS NOT NULL AND codigo_qualificacao_socio <> 'foreign'
-  AND lower(trim(codigo_qualificacao_socio)) = 'foreign'
+  AND lower(regexp_replace(codigo_qualificacao_socio, '^\\s+|\\s+$', '', 'g')) = 'foreign'
 GROUP BY codigo_qualificacao_socio
 """
 

@@ -105,3 +105,24 @@ def test_refresh_without_company_snapshot_raises(spark, scratch, derived):
         full_refresh(spark, list_inbox_folder(spark, inbox), qualified_path(spark, inbox), ws)
     assert not os.path.exists(os.path.join(scratch, "lake", "gold"))
     assert not os.path.exists(os.path.join(scratch, "lake", "silver"))
+
+
+def test_full_refresh_on_stored_tables(spark, tables_dir):
+    import brute_force as bf
+
+    from partnerlake.plans import folder_runs as fr
+
+    files, lines = bf.read(tables_dir, "bronze_files"), bf.read(tables_dir, "bronze_lines")
+    landed = [a for a in bf.archive_rows(bf.read(tables_dir, "archives")) if a["status"] == "landed"]
+    parsed = {}
+    for category, types in (("empresas", bf.COMPANY_TYPES), ("socio", bf.PARTNER_TYPES)):
+        mine = [a for a in landed if a["category"] == category]
+        if mine:
+            best = max(mine, key=lambda a: a["path"].encode())
+            rows = [dict(file_id=-1, line_no=i + 1, line=b) for i, b in enumerate(best["lines"])]
+            parsed[category] = [r[2:] for r in bf.parse(rows, {-1}, types)]
+        else:
+            f = bf.latest(files, category)
+            parsed[category] = [r[2:] for r in bf.parse(lines, {f["file_id"]}, types)]
+    want = bf.gold(parsed["socio"], parsed["empresas"])
+    assert_same(spark_rows(fr.full_refresh(spark, tables_dir)), want)
