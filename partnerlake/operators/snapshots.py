@@ -82,6 +82,22 @@ def pick_snapshot_ids(files: DataFrame, category: str, as_of: Column | None = No
     return [rows[0]["file_id"]]
 
 
+def check_candidate_frame(files: DataFrame, category: str, file_ids: DataFrame) -> DataFrame:
+    """Validate a DataFrame of snapshot ids of one category; raises on any non-candidate.
+
+    The check is an anti-join, so a long list never reaches the driver; only a
+    few offending ids are fetched for the error message.
+    """
+    ids = file_ids.select(F.col("file_id").cast("bigint").alias("file_id")).distinct()
+    cands = snapshot_filter(files).filter(F.col("category") == category).select("file_id")
+    bad = [r["file_id"] for r in ids.join(cands, "file_id", "left_anti").limit(20).collect()]
+    if bad:
+        raise ValueError(f"not candidate '{category}' snapshots: {sorted(bad)}")
+    if ids.isEmpty():
+        raise ValueError("empty snapshot list")
+    return ids
+
+
 def check_candidate_ids(files: DataFrame, category: str, file_ids: Sequence[int]) -> list[int]:
     """Validate an explicit list of snapshot ids of one category; raises on any non-candidate."""
     ids = sorted(set(int(i) for i in file_ids))

@@ -291,9 +291,8 @@ def silver_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_companies_from_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver companies from every candidate company snapshot (the list is derived from the listing)."""
     view = _stored_bronze(spark, tables_dir)
-    ids = [r["file_id"] for r in _candidates(spark, tables_dir, "empresas").collect()]
     ws = Workspace.under(new_workspace(spark, "silver-list"))
-    return run_silver_companies_from_list(spark, view, ids, ws.silver)
+    return run_silver_companies_from_list(spark, view, _candidates(spark, tables_dir, "empresas"), ws.silver)
 
 
 def gold_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:

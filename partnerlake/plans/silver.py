@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partnerlake.operators.snapshots import check_candidate_ids, pick_snapshot_ids
+from partnerlake.operators.snapshots import check_candidate_frame, check_candidate_ids, pick_snapshot_ids
 from partnerlake.plans.bronze import BronzeStore, landed_files, landed_lines, read_ledger
 from partnerlake.sources.delimited import company_csv_scan, partner_csv_scan
 from partnerlake.sources.tables import DEFAULT_FORMAT, layer_overwrite, layer_scan, publish_table
@@ -91,10 +91,19 @@ def parse_latest(
     return scan(view.lines_for(ids), ids, charset, keep_meta=False)
 
 
-def parse_listed(view: BronzeView, category: str, file_ids: Sequence[int], charset: str = UTF8) -> DataFrame:
-    """Typed rows (with file_id, line_no) of an explicit list of snapshots of a category."""
-    ids = check_candidate_ids(view.files, category, file_ids)
+def parse_listed(
+    view: BronzeView, category: str, file_ids: Sequence[int] | DataFrame, charset: str = UTF8
+) -> DataFrame:
+    """Typed rows (with file_id, line_no) of an explicit list of snapshots of a category.
+
+    file_ids is a literal list, or a DataFrame with a file_id column when the
+    list is long; either way every id must be a candidate of the category.
+    """
     scan = company_csv_scan if category == "empresas" else partner_csv_scan
+    if isinstance(file_ids, DataFrame):
+        ids_df = check_candidate_frame(view.files, category, file_ids)
+        return scan(view.lines, ids_df, charset, keep_meta=True)
+    ids = check_candidate_ids(view.files, category, file_ids)
     return scan(view.lines_for(ids), ids, charset, keep_meta=True)
 
 
@@ -134,7 +143,11 @@ def silver_partners(
 
 
 def silver_companies_from_list(
-    spark: SparkSession, view: BronzeView, file_ids: Sequence[int], silver_dir: str, fmt: str = DEFAULT_FORMAT
+    spark: SparkSession,
+    view: BronzeView,
+    file_ids: Sequence[int] | DataFrame,
+    silver_dir: str,
+    fmt: str = DEFAULT_FORMAT,
 ) -> DataFrame:
     """Silver companies as the union of listed snapshots, each with its own header dropped."""
     df = parse_listed(view, "empresas", file_ids)

@@ -136,3 +136,12 @@ def test_latest_reads_one_file(spark, tables_dir):
     view = bronze_view(spark, None, fr.table(spark, tables_dir, "bronze_files"), fr.table(spark, tables_dir, "bronze_lines"))
     plan = parse_latest(view, "empresas")._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "file_id" in plan
+
+
+def test_listed_frame_with_non_candidate_raises(spark, tables_dir):
+    from partnerlake.plans.silver import parse_listed
+
+    view = bronze_view(spark, None, fr.table(spark, tables_dir, "bronze_files"), fr.table(spark, tables_dir, "bronze_lines"))
+    ids = fr.table(spark, tables_dir, "bronze_files").select("file_id")
+    with pytest.raises(ValueError):
+        parse_listed(view, "empresas", ids)
