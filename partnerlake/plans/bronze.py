@@ -125,9 +125,14 @@ def landed_lines(spark: SparkSession, store: BronzeStore, file_ids: list[int] |
 
 
 def pending_archives(listing: DataFrame, inbox_dir: str, ledger: DataFrame) -> DataFrame:
-    """Matching inbox archives not yet consumed, routed (category, file_id)."""
+    """Matching inbox archives not yet consumed, routed (category, file_id).
+
+    Only the identity columns take part in the anti-join with the ledger, so
+    archive bytes carried inline by a stored listing are never shuffled here.
+    """
     scanned = archive_scan(listing, inbox_dir)
-    todo = scanned.join(consumed_archives(ledger), ["path", "length", "modification_time"], "left_anti")
+    keys = ["path", "length", "modification_time"]
+    todo = scanned.select(*keys).join(consumed_archives(ledger), keys, "left_anti")
     return with_routing(todo)
 
 
@@ -195,13 +200,12 @@ def bronze_job(
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     run_id = uuid.uuid4().hex
     ledger = read_ledger(spark, store)
-    routed = pending_archives(listing, inbox_dir, ledger)
-    keys = routed.select("file_id").collect()
-    file_ids = sorted({r["file_id"] for r in keys})
-    empty = spark.createDataFrame([], LEDGER_SCHEMA)
+    pending = pending_archives(listing, inbox_dir, ledger)
+    file_ids = sorted({r["file_id"] for r in pending.select("file_id").collect()})
     if not file_ids:
-        return _report(empty)
-    routed_ids = routed.filter(F.col("file_id").isin(file_ids))
+        return _report(spark.createDataFrame([], LEDGER_SCHEMA))
+    # the archives of this run, bytes included, reached by a filter (no join)
+    routed_ids = with_routing(archive_scan(listing, inbox_dir)).filter(F.col("file_id").isin(file_ids))
     write_attempts(spark, routed_ids, store, len(file_ids))
     status = read_attempt_status(spark, store, file_ids)
     committed = commit_attempts(spark, routed_ids, status, store, run_ts, run_id)
