@@ -4,7 +4,6 @@ import datetime as dt
 
 import brute_force as bf
 import pytest
-from pyspark.sql import functions as F
 
 from compare import assert_same, spark_rows
 from partnerlake.operators import snapshots
