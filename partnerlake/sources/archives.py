@@ -7,6 +7,9 @@ pyarrow's filesystem layer), finds the first entry that is not a folder and,
 when landing, streams that member in 1 MiB chunks and emits its lines in
 bounded Arrow batches. Lines stay undecoded bytes.
 
+Input batches are bounded by Spark's Arrow batch limits (rows and bytes), so
+a listing with inline bytes hands each task few archives at a time.
+
 Per archive it also emits one status row: `landed` (a member exists),
 `empty` (only folder entries) or `failed` (not a readable ZIP archive), with
 the error text.
