@@ -46,6 +46,8 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 CONSUMED = ("landed", "empty")
+# Archives of one run up to which their id-to-path table is broadcast.
+BROADCAST_MAX_ARCHIVES = 100_000
 
 
 @dataclass(frozen=True)
@@ -230,4 +232,6 @@ def bronze_land_lines(spark: SparkSession, bronze_dir: str, report: DataFrame) -
     landed = report.filter(F.col("status") == "landed").select("file_id", "path")
     ids = sorted({r["file_id"] for r in landed.select("file_id").collect()})
     lines = landed_lines(spark, store, ids)
-    return lines.join(F.broadcast(landed), "file_id").select("path", "line_no", "line")
+    # one row per archive of the run: broadcast while that list is small
+    small = F.broadcast(landed) if len(ids) <= BROADCAST_MAX_ARCHIVES else landed
+    return lines.join(small, "file_id").select("path", "line_no", "line")

@@ -80,6 +80,7 @@ def gold_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def target_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner aggregate joined to size codes, with the target flag."""
     return profile.target_flag_rows(_partners(spark, tables_dir), _companies(spark, tables_dir))
 
 
@@ -98,116 +99,143 @@ def parquet_glob_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_profile_parameterized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold profile with foreign code `37`, target size code `05` and threshold 2."""
     return profile.gold_profile(
         _partners(spark, tables_dir), _companies(spark, tables_dir), PARAM_FOREIGN_CODE, PARAM_SIZE_CODE, PARAM_THRESHOLD
     )
 
 
 def foreign_indicator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every partner row with is_foreign (role code exactly `foreign`)."""
     return profile.flag_foreign_rows(_partners(spark, tables_dir), FOREIGN_CODE)
 
 
 def partner_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner rows per company id, NULL id one group."""
     return profile.partner_count(_partners(spark, tables_dir))
 
 
 def any_foreign_partner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each partner company id has an exact-`foreign` partner row."""
     return profile.any_foreign_partner(_partners(spark, tables_dir))
 
 
 def company_left_join(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner aggregate per id joined to every company row with that id."""
     return profile.company_left_join(_partners(spark, tables_dir), _companies(spark, tables_dir))
 
 
 def target_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct ids with a Gold row flagged as target."""
     gold = profile.gold_profile(_partners(spark, tables_dir), _companies(spark, tables_dir))
     return profile.target_companies(gold)
 
 
 def target_partner_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All partner rows of target ids."""
     partners = _partners(spark, tables_dir)
     targets = profile.target_companies(profile.gold_profile(partners, _companies(spark, tables_dir)))
     return profile.target_partner_list(partners, targets)
 
 
 def orphan_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner groups whose id matches no company row."""
     return quality.orphan_partners(_partners(spark, tables_dir), _companies(spark, tables_dir))
 
 
 def companies_without_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company ids no partner row names."""
     return quality.companies_without_partners(_companies(spark, tables_dir), _partners(spark, tables_dir))
 
 
 def company_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company ids held by two or more rows."""
     return quality.company_duplicate_ids(_companies(spark, tables_dir))
 
 
 def partner_duplicate_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner rows occurring more than once."""
     return quality.partner_duplicate_rows(_partners(spark, tables_dir))
 
 
 def cnpj_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids in either table that fail the 14-digit check-digit rule."""
     return quality.cnpj_validation(_companies(spark, tables_dir), _partners(spark, tables_dir))
 
 
 def foreign_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Role codes that equal `foreign` only after stripping and case folding."""
     return quality.foreign_code_variants(_partners(spark, tables_dir))
 
 
 def profile_by_size_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company, partner, foreign and target counts per size code."""
     return reports.profile_by_size_code(_companies(spark, tables_dir), _partners(spark, tables_dir))
 
 
 def profile_by_legal_form(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company rows, mean partner rows and foreign share per legal-form code."""
     return reports.profile_by_legal_form(_companies(spark, tables_dir), _partners(spark, tables_dir))
 
 
 def partner_count_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of ids per partner-row count."""
     return reports.partner_count_histogram(_partners(spark, tables_dir))
 
 
 def top_companies_by_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 ids with most partner rows."""
     return reports.top_companies_by_partners(_partners(spark, tables_dir))
 
 
 def foreign_partner_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Company rows with exact-`foreign` partners, and how many."""
     return reports.foreign_partner_companies(_companies(spark, tables_dir), _partners(spark, tables_dir))
 
 
 def capital_by_size_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Capital totals and means per size code."""
     return reports.capital_by_size_code(_companies(spark, tables_dir))
 
 
 def partner_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partner rows per id split by partner type."""
     return reports.partner_type_mix(_partners(spark, tables_dir))
 
 
 def partner_document_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct company ids and rows per unmasked partner document."""
     return reports.partner_document_companies(_partners(spark, tables_dir))
 
 
 def multi_company_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 documents present in most companies."""
     return reports.multi_company_partners(_partners(spark, tables_dir))
 
 
 def approx_distinct_documents_by_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct partner documents per size code."""
     return reports.approx_distinct_documents_by_size(_companies(spark, tables_dir), _partners(spark, tables_dir))
 
 
 def partner_count_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate percentiles of partner rows per id."""
     return reports.partner_count_percentiles(_partners(spark, tables_dir))
 
 
 def company_owner_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Owner-to-owned links through company-type partners."""
     return ownership.company_owner_edges(_companies(spark, tables_dir), _partners(spark, tables_dir))
 
 
 def ownership_ancestors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every direct or indirect owner of each id, with the least chain length."""
     edges = ownership.company_owner_edges(_companies(spark, tables_dir), _partners(spark, tables_dir))
     return ownership.ownership_ancestors(edges)
 
 
 def company_groups_by_shared_partner(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected groups of ids sharing an unmasked partner document."""
     return ownership.company_groups_by_shared_partner(_partners(spark, tables_dir))
 
 
@@ -215,21 +243,25 @@ def company_groups_by_shared_partner(spark: SparkSession, tables_dir: str) -> Da
 
 
 def snapshot_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candidate Bronze snapshot files and their category."""
     files = table(spark, tables_dir, "bronze_files")
     return snapshots.snapshot_filter(files).select("file_id", "category", "name", "modified_at")
 
 
 def latest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The snapshot per category that Silver parses."""
     return snapshots.latest_snapshot(table(spark, tables_dir, "bronze_files")).select(
         "category", "file_id", "name", "modified_at"
     )
 
 
 def snapshot_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every candidate numbered from latest to oldest per category."""
     return snapshots.snapshot_ranking(table(spark, tables_dir, "bronze_files"))
 
 
 def bronze_encoding_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, invalid UTF-8 lines and blank lines per Bronze file."""
     return quality.bronze_encoding_check(table(spark, tables_dir, "bronze_files"), table(spark, tables_dir, "bronze_lines"))
 
 
@@ -239,16 +271,19 @@ def _candidates(spark: SparkSession, tables_dir: str, category: str) -> DataFram
 
 
 def company_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed company rows of every candidate company snapshot."""
     lines = table(spark, tables_dir, "bronze_lines")
     return delimited.company_csv_scan(lines, _candidates(spark, tables_dir, "empresas"))
 
 
 def company_csv_scan_latin1(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed company rows with every byte read as ISO-8859-1."""
     lines = table(spark, tables_dir, "bronze_lines")
     return delimited.company_csv_scan(lines, _candidates(spark, tables_dir, "empresas"), charset="ISO-8859-1")
 
 
 def partner_csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed partner rows of every candidate partner snapshot."""
     lines = table(spark, tables_dir, "bronze_lines")
     return delimited.partner_csv_scan(lines, _candidates(spark, tables_dir, "socio"))
 
@@ -279,11 +314,13 @@ def partner_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest company snapshot parsed, written and published as `empresa`."""
     ws = Workspace.under(new_workspace(spark, "silver-companies"))
     return run_silver_companies(spark, _stored_bronze(spark, tables_dir), ws.silver, ws.serving)
 
 
 def silver_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest partner snapshot parsed, written and published as `socio`."""
     ws = Workspace.under(new_workspace(spark, "silver-partners"))
     return run_silver_partners(spark, _stored_bronze(spark, tables_dir), ws.silver, ws.serving)
 
@@ -296,10 +333,12 @@ def silver_companies_from_list(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def gold_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold from the snapshots that were latest on 2024-09-01 UTC."""
     return gold_as_of_view(_stored_bronze(spark, tables_dir), F.lit(GOLD_AS_OF).cast("timestamp"))
 
 
 def snapshot_diff_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids added, removed or changed between the two latest company snapshots."""
     view = _stored_bronze(spark, tables_dir)
     new_id = snapshots.pick_snapshot_ids(view.files, "empresas")
     rest = view.files.filter(~F.col("file_id").isin(new_id))
@@ -317,19 +356,23 @@ def _archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inbox archives the landing job considers."""
     return scan_inbox(_archives(spark, tables_dir), INBOX_DIR).select("path", "name", "length", "modification_time")
 
 
 def archive_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Category of each matching archive."""
     scanned = scan_inbox(_archives(spark, tables_dir), INBOX_DIR)
     return scanned.select("path", category_of(F.col("path")).alias("category"))
 
 
 def snapshot_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bronze name of each matching archive, its modification time as the clock."""
     return archive_snapshot_names(scan_inbox(_archives(spark, tables_dir), INBOX_DIR))
 
 
 def archive_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First non-folder member and its size per readable archive."""
     routed = with_routing(scan_inbox(_archives(spark, tables_dir), INBOX_DIR))
     return describe_archives(routed).filter(F.col("status") != "failed").select("path", "member", "member_bytes")
 
@@ -342,6 +385,7 @@ def bronze_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bronze_land(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines landed per archive member, with positions."""
     bronze = f"{new_workspace(spark, 'bronze')}/bronze"
     report = land_archives(spark, _archives(spark, tables_dir), INBOX_DIR, bronze)
     return bronze_land_lines(spark, bronze, report)
@@ -391,12 +435,15 @@ def parse_listed_companies(spark: SparkSession, tables_dir: str, file_ids: list[
 
 
 def size_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Size codes that become valid only when trimmed and zero-padded."""
     return quality.size_code_variants(_companies(spark, tables_dir))
 
 
 def rescuable_orphan_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orphan partner ids that match companies once reduced to 14 digits."""
     return quality.rescuable_orphan_ids(_partners(spark, tables_dir), _companies(spark, tables_dir))
 
 
 def partner_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unmasked documents written with more than one partner name."""
     return quality.partner_name_variants(_partners(spark, tables_dir))
