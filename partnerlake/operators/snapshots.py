@@ -82,6 +82,16 @@ def pick_snapshot_ids(files: DataFrame, category: str, as_of: Column | None = No
     return [rows[0]["file_id"]]
 
 
+def pick_latest_ids(files: DataFrame, categories: Sequence[str], as_of: Column | None = None) -> dict[str, int]:
+    """Latest candidate id of each category, in one aggregate; raises if one has none."""
+    rows = latest_snapshot(files, as_of).filter(F.col("category").isin(list(categories))).collect()
+    found = {r["category"]: r["file_id"] for r in rows}
+    missing = [c for c in categories if c not in found]
+    if missing:
+        raise FileNotFoundError(f"no candidate {missing} snapshot in Bronze")
+    return found
+
+
 def check_candidate_frame(files: DataFrame, category: str, file_ids: DataFrame) -> DataFrame:
     """Validate a DataFrame of snapshot ids of one category; raises on any non-candidate.
 

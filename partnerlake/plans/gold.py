@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from partnerlake.operators.profile import gold_profile
+from partnerlake.operators.snapshots import pick_latest_ids
 from partnerlake.plans.silver import COMPANY_LAYER, PARTNER_LAYER, BronzeView, parse_latest, write_and_publish
 from partnerlake.sources.tables import DEFAULT_FORMAT, layer_scan
 
@@ -35,6 +36,7 @@ def gold_from_silver(
 
 def gold_as_of(view: BronzeView, as_of: Column) -> DataFrame:
     """The Gold profile from the snapshots that were latest at as_of; raises if a category has none."""
-    companies = parse_latest(view, "empresas", as_of)
-    partners = parse_latest(view, "socio", as_of)
+    latest = pick_latest_ids(view.files, ("empresas", "socio"), as_of)
+    companies = parse_latest(view, "empresas", file_ids=[latest["empresas"]])
+    partners = parse_latest(view, "socio", file_ids=[latest["socio"]])
     return gold_profile(partners, companies)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from partnerlake.operators.snapshots import pick_snapshot_ids
+from partnerlake.operators.snapshots import pick_latest_ids
 from partnerlake.plans.bronze import bronze_job
 from partnerlake.plans.gold import gold_job
 from partnerlake.plans.silver import bronze_view, silver_companies, silver_partners
@@ -45,7 +45,7 @@ def full_refresh(
     """
     bronze_job(spark, listing, inbox_dir, ws.bronze, run_ts)
     view = bronze_view(spark, ws.bronze, base_files, base_lines)
-    latest = {category: pick_snapshot_ids(view.files, category)[0] for category in ("empresas", "socio")}
+    latest = pick_latest_ids(view.files, ("empresas", "socio"))
     companies = silver_companies(spark, view, ws.silver, ws.serving, fmt, latest["empresas"])
     partners = silver_partners(spark, view, ws.silver, ws.serving, fmt, latest["socio"])
     return gold_job(spark, companies, partners, ws.gold, ws.serving, fmt)
