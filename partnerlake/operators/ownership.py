@@ -84,6 +84,17 @@ def _star_round(edges: DataFrame) -> DataFrame:
     return moved.unionByName(centres).distinct()
 
 
+def _is_star_forest(edges: DataFrame) -> bool:
+    """True if every node with a larger id has exactly one edge, to a node that has
+    no larger neighbour of its own: each component is a star around its least node,
+    which is the fixed point of the star rounds."""
+    roles = edges.select(F.col("u").alias("n"), F.lit(1).alias("_m"), F.lit(0).alias("_c")).unionByName(
+        edges.select(F.col("v").alias("n"), F.lit(0).alias("_m"), F.lit(1).alias("_c"))
+    )
+    per_node = roles.groupBy("n").agg(F.sum("_m").alias("_m"), F.sum("_c").alias("_c"))
+    return per_node.filter((F.col("_m") > 1) | ((F.col("_m") >= 1) & (F.col("_c") >= 1))).isEmpty()
+
+
 def connected_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Least node of each node's connected component, for nodes with an edge.
 
@@ -98,15 +109,9 @@ def connected_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     )
     current = materialize(current, "components")
     for _ in range(max_rounds):
-        nxt = materialize(_star_round(current), "components")
-        changed = (
-            nxt.withColumn("_new", F.lit(True))
-            .join(current.withColumn("_old", F.lit(True)), ["u", "v"], "full_outer")
-            .filter(F.col("_new").isNull() | F.col("_old").isNull())
-        )
-        current = nxt
-        if changed.isEmpty():
+        if _is_star_forest(current):
             break
+        current = materialize(_star_round(current), "components")
     else:
         raise RuntimeError("connected components did not converge")
     # At the fixed point each edge is (member, least node); u > v always.
