@@ -65,7 +65,8 @@ class BronzeStore:
         return f"{self.root}/ledger"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """True if path exists on its file system."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -74,7 +75,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def read_ledger(spark: SparkSession, store: BronzeStore) -> DataFrame:
     """All ledger rows (empty with the ledger schema before the first run)."""
-    if not _exists(spark, store.ledger_dir):
+    if not path_exists(spark, store.ledger_dir):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(store.ledger_dir)
 
@@ -114,12 +115,12 @@ def landed_lines(spark: SparkSession, store: BronzeStore, file_ids: list[int] |
     )
     if file_ids is not None:
         paths = [f"{store.lines_dir}/kind=line/file_id={i}" for i in file_ids]
-        paths = [p for p in paths if _exists(spark, p)]
+        paths = [p for p in paths if path_exists(spark, p)]
         if not paths:
             return spark.createDataFrame([], "file_id bigint, line_no bigint, line binary")
         df = spark.read.option("basePath", store.lines_dir).parquet(*paths)
         return df.select(F.col("file_id").cast("bigint"), "line_no", "line")
-    if not _exists(spark, f"{store.lines_dir}/kind=line"):
+    if not path_exists(spark, f"{store.lines_dir}/kind=line"):
         return spark.createDataFrame([], "file_id bigint, line_no bigint, line binary")
     df = spark.read.option("basePath", store.lines_dir).parquet(f"{store.lines_dir}/kind=line")
     committed = landed_files(read_ledger(spark, store)).select("file_id")
@@ -153,7 +154,7 @@ def write_attempts(spark: SparkSession, routed: DataFrame, store: BronzeStore, n
 def read_attempt_status(spark: SparkSession, store: BronzeStore, file_ids: list[int]) -> DataFrame:
     """Status rows written for the given archive ids."""
     paths = [f"{store.lines_dir}/kind=status/file_id={i}" for i in file_ids]
-    paths = [p for p in paths if _exists(spark, p)]
+    paths = [p for p in paths if path_exists(spark, p)]
     if not paths:
         raise RuntimeError("no status rows were written for the attempted archives")
     df = spark.read.option("basePath", store.lines_dir).parquet(*paths)

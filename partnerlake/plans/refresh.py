@@ -8,24 +8,54 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from partnerlake.operators.snapshots import pick_latest_ids
-from partnerlake.plans.bronze import bronze_job
-from partnerlake.plans.gold import gold_job
-from partnerlake.plans.silver import bronze_view, silver_companies, silver_partners
-from partnerlake.sources.tables import DEFAULT_FORMAT
+from partnerlake.plans.bronze import bronze_job, path_exists
+from partnerlake.plans.gold import GOLD_LAYER, GOLD_SERVING, gold_job
+from partnerlake.plans.silver import (
+    COMPANY_SERVING,
+    PARTNER_SERVING,
+    bronze_view,
+    silver_companies,
+    silver_partners,
+)
+from partnerlake.sources.tables import DEFAULT_FORMAT, layer_scan
 
 
 @dataclass(frozen=True)
 class Workspace:
-    """Storage roots of the layers."""
+    """Storage roots of the layers, and of the record of what they were built from."""
 
     bronze: str
     silver: str
     gold: str
     serving: str
+    state: str | None = None
 
     @classmethod
     def under(cls, root: str) -> "Workspace":
-        return cls(f"{root}/bronze", f"{root}/silver", f"{root}/gold", f"{root}/serving")
+        return cls(f"{root}/bronze", f"{root}/silver", f"{root}/gold", f"{root}/serving", f"{root}/state")
+
+
+def _built_from(spark: SparkSession, ws: Workspace) -> dict[str, int] | None:
+    """Snapshot ids the current Silver and Gold layers were built from, if recorded."""
+    if ws.state is None or not path_exists(spark, f"{ws.state}/built_from"):
+        return None
+    return {r["category"]: r["file_id"] for r in spark.read.parquet(f"{ws.state}/built_from").collect()}
+
+
+def _record_built_from(spark: SparkSession, ws: Workspace, latest: dict[str, int]) -> None:
+    if ws.state is None:
+        return
+    rows = sorted(latest.items())
+    spark.createDataFrame(rows, "category string, file_id bigint").coalesce(1).write.mode("overwrite").parquet(
+        f"{ws.state}/built_from"
+    )
+
+
+def _register_serving(spark: SparkSession, ws: Workspace, fmt: str) -> None:
+    """Name the existing serving copies in this session's catalog, without rewriting them."""
+    for name in (COMPANY_SERVING, PARTNER_SERVING, GOLD_SERVING):
+        if not spark.catalog.tableExists(name):
+            spark.catalog.createTable(name, path=f"{ws.serving}/{name}", source=fmt)
 
 
 def full_refresh(
@@ -41,11 +71,18 @@ def full_refresh(
     """Land new archives, rebuild both Silver tables and Gold, and publish all three.
 
     Both snapshots are resolved before anything is written, so a category with
-    no snapshot raises and leaves Silver and Gold untouched.
+    no snapshot raises and leaves Silver and Gold untouched. When the latest
+    snapshots are the ones the layers were last built from (a rerun with no new
+    delivery), no table is rewritten: the serving tables are only named again.
     """
     bronze_job(spark, listing, inbox_dir, ws.bronze, run_ts)
     view = bronze_view(spark, ws.bronze, base_files, base_lines)
     latest = pick_latest_ids(view.files, ("empresas", "socio"))
+    if _built_from(spark, ws) == latest:
+        _register_serving(spark, ws, fmt)
+        return layer_scan(spark, f"{ws.gold}/{GOLD_LAYER}", fmt)
     companies = silver_companies(spark, view, ws.silver, ws.serving, fmt, latest["empresas"])
     partners = silver_partners(spark, view, ws.silver, ws.serving, fmt, latest["socio"])
-    return gold_job(spark, companies, partners, ws.gold, ws.serving, fmt)
+    gold = gold_job(spark, companies, partners, ws.gold, ws.serving, fmt)
+    _record_built_from(spark, ws, latest)
+    return gold

@@ -80,8 +80,21 @@ def test_refresh_reruns_and_replacement(spark, scratch, derived):
 
     store = BronzeStore(ws.bronze)
     lines_before = landed_lines(spark, store).count()
+    layer_files = sorted(
+        (os.path.join(r, f), os.path.getmtime(os.path.join(r, f)))
+        for top in (ws.silver, ws.gold, ws.serving)
+        for r, _, fs in os.walk(top)
+        for f in fs
+    )
     full_refresh(spark, list_inbox_folder(spark, inbox), uri, ws)
     assert landed_lines(spark, store).count() == lines_before
+    # no new delivery: no layer or serving file is rewritten
+    assert layer_files == sorted(
+        (os.path.join(r, f), os.path.getmtime(os.path.join(r, f)))
+        for top in (ws.silver, ws.gold, ws.serving)
+        for r, _, fs in os.walk(top)
+        for f in fs
+    )
     assert read_ledger(spark, store).count() == 2
     assert_same(spark_rows(spark.table("gold_empresas")), want)
 
