@@ -36,7 +36,8 @@ def name_time(name: Column) -> Column:
     """The UTC time written in a snapshot name (`_YYYYMMDD_HHMMSS.csv`), else NULL."""
     m = r"_([0-9]{4})([0-9]{2})([0-9]{2})_([0-9]{2})([0-9]{2})([0-9]{2})\.csv$"
     parts = [F.regexp_extract(name, m, i) for i in range(1, 7)]
-    has = name.rlike(m)
+    # make_timestamp would roll a second of 60 into the next minute; it is no valid time
+    has = name.rlike(m) & (parts[5].cast("int") <= 59)
     return F.when(
         has,
         F.try_make_timestamp(

@@ -3,6 +3,7 @@
 import datetime as dt
 
 import brute_force as bf
+from pyspark.sql import functions as F
 import pytest
 
 from compare import assert_same, spark_rows
@@ -144,3 +145,14 @@ def test_listed_frame_with_non_candidate_raises(spark, tables_dir):
     ids = fr.table(spark, tables_dir, "bronze_files").select("file_id")
     with pytest.raises(ValueError):
         parse_listed(view, "empresas", ids)
+
+
+def test_name_time_rejects_invalid_times(spark):
+    from partnerlake.functions.naming import name_time
+
+    names = ["socio_20240229_235959.csv", "socio_20230229_000000.csv", "socio_20240101_240000.csv",
+             "socio_20240101_235960.csv", "socio_2024_01.csv", "socio_20240101_000000.csv.tmp"]
+    df = spark.createDataFrame([(n,) for n in names], "name string")
+    got = {r["name"]: r["t"] for r in df.select("name", name_time(F.col("name")).alias("t")).collect()}
+    assert got["socio_20240229_235959.csv"] == dt.datetime(2024, 2, 29, 23, 59, 59)
+    assert all(got[n] is None for n in names[1:])
