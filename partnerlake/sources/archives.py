@@ -80,6 +80,10 @@ def _make_reader(emit_lines: bool, batch_rows: int, chunk_bytes: int):
                 return io.BytesIO(content)
             from pyarrow import fs as pafs
 
+            # Hadoop names S3 s3a:// or s3n://; pyarrow knows it as s3://
+            for hadoop_scheme in ("s3a://", "s3n://"):
+                if path.startswith(hadoop_scheme):
+                    path = "s3://" + path[len(hadoop_scheme) :]
             filesystem, inner = pafs.FileSystem.from_uri(path)
             return filesystem.open_input_file(inner)
 
