@@ -162,3 +162,45 @@ SELECT p.cnpj, c.cod_porte, p.qtde_socios, coalesce(c.cod_porte = '03' AND p.qtd
 FROM (SELECT cnpj, count(*) AS qtde_socios FROM partners GROUP BY cnpj) p
 LEFT JOIN companies c ON p.cnpj = c.cnpj
 """
+
+
+def gold_summary(partners: DataFrame, companies: DataFrame) -> DataFrame:
+    """One row to watch a refresh by: Gold rows, rows with a foreign partner, target
+    rows, rows with no company, and company ids that the profile leaves out.
+
+    Gold rows and left-out company ids are tagged and summed in one aggregate.
+    """
+    gold = gold_profile(partners, companies)
+    known = companies.select("cnpj").filter(F.col("cnpj").isNotNull()).distinct()
+    named = partners.select("cnpj").filter(F.col("cnpj").isNotNull()).distinct()
+    gold_rows = gold.join(known.withColumn("_known", F.lit(True)), "cnpj", "left").select(
+        F.lit(1).alias("_gold"),
+        F.col("flag_socio_estrangeiro").alias("_foreign"),
+        F.col("doc_alvo").alias("_target"),
+        F.col("_known").isNull().alias("_orphan"),
+        F.lit(0).alias("_left_out"),
+    )
+    left_out = known.join(named, "cnpj", "left_anti").select(
+        F.lit(0).alias("_gold"), F.lit(False).alias("_foreign"), F.lit(False).alias("_target"),
+        F.lit(False).alias("_orphan"), F.lit(1).alias("_left_out"),
+    )
+    tagged = gold_rows.unionByName(left_out)
+    return tagged.agg(
+        F.coalesce(F.sum("_gold"), F.lit(0)).cast("bigint").alias("gold_rows"),
+        F.count_if(F.col("_foreign")).alias("foreign_rows"),
+        F.count_if(F.col("_target")).alias("target_rows"),
+        F.count_if(F.col("_orphan")).alias("rows_without_company"),
+        F.coalesce(F.sum("_left_out"), F.lit(0)).cast("bigint").alias("companies_without_partners"),
+    )
+
+
+GOLD_SUMMARY_SQL = f"""
+WITH g AS ({GOLD_PROFILE_SQL}),
+known AS (SELECT DISTINCT cnpj FROM companies WHERE cnpj IS NOT NULL)
+SELECT (SELECT count(*) FROM g) AS gold_rows,
+       (SELECT count(*) FROM g WHERE flag_socio_estrangeiro) AS foreign_rows,
+       (SELECT count(*) FROM g WHERE doc_alvo) AS target_rows,
+       (SELECT count(*) FROM g WHERE cnpj IS NULL OR cnpj NOT IN (SELECT cnpj FROM known)) AS rows_without_company,
+       (SELECT count(*) FROM known WHERE cnpj NOT IN (SELECT cnpj FROM partners WHERE cnpj IS NOT NULL))
+         AS companies_without_partners
+"""

@@ -447,3 +447,8 @@ def rescuable_orphan_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def partner_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unmasked documents written with more than one partner name."""
     return quality.partner_name_variants(_partners(spark, tables_dir))
+
+
+def gold_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row summary of the Gold profile for watching refreshes."""
+    return profile.gold_summary(_partners(spark, tables_dir), _companies(spark, tables_dir))

@@ -47,6 +47,7 @@ CASES = {
     "size_code_variants": (fr.size_code_variants, quality.SIZE_CODE_VARIANTS_SQL),
     "rescuable_orphan_ids": (fr.rescuable_orphan_ids, quality.RESCUABLE_ORPHAN_IDS_SQL),
     "partner_name_variants": (fr.partner_name_variants, quality.PARTNER_NAME_VARIANTS_SQL),
+    "gold_summary": (fr.gold_summary, profile.GOLD_SUMMARY_SQL),
 }
 
 
