@@ -17,11 +17,21 @@ from pyspark.sql.streaming import StreamingQuery
 from partnerlake.plans.bronze import bronze_job
 from partnerlake.session import qualified_path
 
+# How old a newly arriving inbox file may be, relative to the newest one seen.
+MAX_FILE_AGE = "36500d"
+
 
 def inbox_stream(spark: SparkSession, inbox_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming listing (path, modification_time, length) of files arriving in inbox_dir."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(schema).option("latestFirst", "false")
+    # Delivery times are not in order: a file arriving late with an old modification
+    # time must still be seen, so files are never aged out (the default is one week).
+    reader = (
+        spark.readStream.format("binaryFile")
+        .schema(schema)
+        .option("latestFirst", "false")
+        .option("maxFileAge", MAX_FILE_AGE)
+    )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.load(inbox_dir)
