@@ -6,6 +6,7 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from partnerlake.operators.snapshots import pick_latest_ids
 from partnerlake.plans.bronze import bronze_job, path_exists
@@ -75,6 +76,13 @@ def full_refresh(
     snapshots are the ones the layers were last built from (a rerun with no new
     delivery), no table is rewritten: the serving tables are only named again.
     """
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
+    if base_files is not None:
+        # snapshots landed now must rank after every stored one, whatever the clocks say
+        newest = base_files.agg(F.max("modified_at").alias("t")).first()["t"]
+        if newest is not None:
+            newest = newest if newest.tzinfo else newest.astimezone()
+            run_ts = max(run_ts, newest + dt.timedelta(seconds=1))
     bronze_job(spark, listing, inbox_dir, ws.bronze, run_ts)
     view = bronze_view(spark, ws.bronze, base_files, base_lines)
     latest = pick_latest_ids(view.files, ("empresas", "socio"))
