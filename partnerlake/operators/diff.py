@@ -1,33 +1,39 @@
-"""Change sets between two parsed company snapshots."""
+"""Change sets between two versions of a table, keyed by company id."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from partnerlake.schemas import COMPANY_FIELDS
 
 
-def snapshot_diff_companies(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Ids added, removed or changed between two parsed company snapshots.
+def keyed_multiset_diff(
+    old: DataFrame, new: DataFrame, cols: Sequence[str], key: str = "cnpj", keep_null_key: bool = False
+) -> DataFrame:
+    """Keys whose multiset of rows differs between old and new.
 
-    Each side is reduced to (full row, multiplicity); an id is unchanged only if
-    both multisets of its rows are equal, which is tested per id by comparing
-    the row multisets after a full outer join on (row, side counts).
+    Each side is reduced to (full row, multiplicity) first, so each distinct row
+    is compared once; an outer join on all columns (NULLs equal) lines up the
+    two multiplicities, and a key is unchanged only if every row of it has the
+    same multiplicity on both sides. change is `added`, `removed` or `changed`.
     """
-    cols = [n for n, _ in COMPANY_FIELDS]
+    cols = list(cols)
 
     def counted(df: DataFrame, tag: str) -> DataFrame:
-        return df.filter(F.col("cnpj").isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias(tag))
+        kept = df if keep_null_key else df.filter(F.col(key).isNotNull())
+        return kept.groupBy(*cols).agg(F.count(F.lit(1)).alias(tag))
 
     o = counted(old, "_o")
     n = counted(new, "_n")
     rows = o.join(n, [o[c].eqNullSafe(n[c]) for c in cols], "full").select(
-        F.coalesce(o["cnpj"], n["cnpj"]).alias("cnpj"),
+        F.coalesce(o[key], n[key]).alias(key),
         F.coalesce(o["_o"], F.lit(0)).alias("_o"),
         F.coalesce(n["_n"], F.lit(0)).alias("_n"),
     )
-    per_id = rows.groupBy("cnpj").agg(
+    per_key = rows.groupBy(key).agg(
         F.sum("_o").cast("bigint").alias("old_rows"),
         F.sum("_n").cast("bigint").alias("new_rows"),
         F.count_if(F.col("_o") != F.col("_n")).alias("_diff"),
@@ -37,4 +43,15 @@ def snapshot_diff_companies(old: DataFrame, new: DataFrame) -> DataFrame:
         .when(F.col("new_rows") == 0, F.lit("removed"))
         .otherwise(F.lit("changed"))
     )
-    return per_id.filter(F.col("_diff") > 0).select("cnpj", change.alias("change"), "old_rows", "new_rows")
+    return per_key.filter(F.col("_diff") > 0).select(key, change.alias("change"), "old_rows", "new_rows")
+
+
+def snapshot_diff_companies(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Non-NULL company ids added, removed or changed between two parsed company snapshots."""
+    return keyed_multiset_diff(old, new, [n for n, _ in COMPANY_FIELDS])
+
+
+def gold_change_log(old_gold: DataFrame, new_gold: DataFrame) -> DataFrame:
+    """Company ids (the NULL group included) whose Gold rows differ between two Gold results."""
+    cols = ["cnpj", "qtde_socios", "flag_socio_estrangeiro", "doc_alvo"]
+    return keyed_multiset_diff(old_gold, new_gold, cols, keep_null_key=True)

@@ -452,3 +452,28 @@ def partner_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def gold_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One-row summary of the Gold profile for watching refreshes."""
     return profile.gold_summary(_partners(spark, tables_dir), _companies(spark, tables_dir))
+
+
+def _latest_and_previous(view: BronzeView, category: str) -> tuple[int, int]:
+    new_id = snapshots.pick_snapshot_ids(view.files, category)[0]
+    rest = view.files.filter(F.col("file_id") != new_id)
+    older = snapshots.latest_snapshot(rest).filter(F.col("category") == category).select("file_id").collect()
+    return new_id, (older[0]["file_id"] if older else new_id)
+
+
+def gold_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ids whose Gold rows differ between the previous and the latest snapshots.
+
+    Old Gold is built from the snapshot before the latest of each category (the
+    latest itself when a category has only one), new Gold from the latest ones.
+    """
+    view = _stored_bronze(spark, tables_dir)
+    c_new, c_old = _latest_and_previous(view, "empresas")
+    p_new, p_old = _latest_and_previous(view, "socio")
+
+    def gold_of(c_id: int, p_id: int) -> DataFrame:
+        companies = delimited.company_csv_scan(view.lines_for([c_id]), [c_id], keep_meta=False)
+        partners = delimited.partner_csv_scan(view.lines_for([p_id]), [p_id], keep_meta=False)
+        return profile.gold_profile(partners, companies)
+
+    return diff.gold_change_log(gold_of(c_old, p_old), gold_of(c_new, p_new))

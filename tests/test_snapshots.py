@@ -156,3 +156,34 @@ def test_name_time_rejects_invalid_times(spark):
     got = {r["name"]: r["t"] for r in df.select("name", name_time(F.col("name")).alias("t")).collect()}
     assert got["socio_20240229_235959.csv"] == dt.datetime(2024, 2, 29, 23, 59, 59)
     assert all(got[n] is None for n in names[1:])
+
+
+def test_gold_change_log(spark, tables_dir):
+    from collections import Counter, defaultdict
+
+    files, lines = bf.read(tables_dir, "bronze_files"), bf.read(tables_dir, "bronze_lines")
+
+    def two_latest(category):
+        cands = sorted(
+            (f for f in files if bf.candidates(files).get(f["file_id"]) == category),
+            key=lambda f: (f["modified_at"], f["name"].encode()),
+        )
+        return cands[-1]["file_id"], (cands[-2]["file_id"] if len(cands) > 1 else cands[-1]["file_id"])
+
+    (c_new, c_old), (p_new, p_old) = two_latest("empresas"), two_latest("socio")
+
+    def gold(c, p):
+        comp = [r[2:] for r in bf.parse(lines, {c}, bf.COMPANY_TYPES)]
+        part = [r[2:] for r in bf.parse(lines, {p}, bf.PARTNER_TYPES)]
+        out = defaultdict(Counter)
+        for row in bf.gold(part, comp):
+            out[row[0]][row] += 1
+        return out
+
+    o, n = gold(c_old, p_old), gold(c_new, p_new)
+    want = []
+    for k in set(o) | set(n):
+        if o.get(k) != n.get(k):
+            change = "added" if k not in o else "removed" if k not in n else "changed"
+            want.append((k, change, sum(o.get(k, Counter()).values()), sum(n.get(k, Counter()).values())))
+    assert_same(spark_rows(fr.gold_change_log(spark, tables_dir)), want)
