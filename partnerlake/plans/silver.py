@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from partnerlake.operators.snapshots import check_candidate_frame, check_candidate_ids, pick_snapshot_ids
 from partnerlake.plans.bronze import BronzeStore, landed_files, landed_lines, read_ledger
 from partnerlake.sources.delimited import company_csv_scan, partner_csv_scan
+from partnerlake.sources.loose import loose_snapshot_files, loose_snapshot_lines, numbered_lines
 from partnerlake.sources.tables import DEFAULT_FORMAT, layer_overwrite, layer_scan, publish_table
 from partnerlake.functions.text import UTF8
 
@@ -27,11 +28,18 @@ class BronzeView:
     lines: DataFrame  # file_id, line_no, line
     base_lines: DataFrame | None = None
     store: BronzeStore | None = None
+    loose_folder: str | None = None
 
     def lines_for(self, file_ids: Sequence[int]) -> DataFrame:
-        """Lines of the listed snapshots only: a pushed-down id filter on stored lines
-        and a direct read of the listed partitions of the landing store."""
+        """Lines of the listed snapshots only: a pushed-down id filter on stored lines,
+        a direct read of the listed partitions of the landing store, or of the
+        listed files of a loose folder."""
         ids = [int(i) for i in file_ids]
+        if self.loose_folder is not None:
+            rows = self.files.filter(F.col("file_id").isin(ids)).select("source_path").collect()
+            if not rows:
+                return self.lines.limit(0)
+            return numbered_lines(self.base_spark, [r["source_path"] for r in rows])
         parts = []
         if self.base_lines is not None:
             parts.append(self.base_lines.filter(F.col("file_id").isin(ids)))
@@ -77,6 +85,12 @@ def bronze_view(
     return BronzeView(f, line_df, base, store)
 
 
+def loose_bronze_view(spark: SparkSession, folder: str) -> BronzeView:
+    """Bronze kept as a folder of loose snapshot files, one per snapshot."""
+    files = loose_snapshot_files(spark, folder)
+    return BronzeView(files, loose_snapshot_lines(spark, folder), loose_folder=folder)
+
+
 def parse_latest(
     view: BronzeView,
     category: str,
