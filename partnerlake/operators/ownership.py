@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partnerlake.operators.skew import salted_join
 from partnerlake.session import materialize
 
 
@@ -134,7 +135,7 @@ def company_groups_by_shared_partner(partners: DataFrame) -> DataFrame:
         .distinct()
     )
     least_per_doc = pairs.groupBy("documento_socio").agg(F.min("cnpj").alias("_hub"))
-    links = pairs.join(least_per_doc, "documento_socio").filter(F.col("cnpj") != F.col("_hub"))
+    links = salted_join(pairs, least_per_doc, "documento_socio", "inner").filter(F.col("cnpj") != F.col("_hub"))
     labels = connected_labels(links.select(F.col("cnpj").alias("u"), F.col("_hub").alias("v")))
     nodes = partners.select("cnpj").filter(F.col("cnpj").isNotNull()).distinct()
     labelled = nodes.join(labels.withColumnRenamed("node", "cnpj"), "cnpj", "left").select(

@@ -4,14 +4,19 @@ Partners are aggregated per company id first (map-side partial aggregation
 absorbs hot ids such as placeholders), and only then joined to companies, so a
 repeated company id fans out the aggregate rather than inflating the counts.
 The join carries no hint: companies grow with the data, and adaptive execution
-picks broadcast or sort-merge from the measured sizes at run time.
+picks broadcast or sort-merge from the measured sizes at run time; it is
+written as an inner join plus an anti-join so that skew on either side can be
+split (see left_join_companies).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partnerlake.operators.skew import salted_join
 from partnerlake.functions.flags import (
     FOREIGN_CODE,
     TARGET_MIN_PARTNERS_EXCLUSIVE,
@@ -52,6 +57,25 @@ def any_foreign_partner(partners: DataFrame, foreign_code: str = FOREIGN_CODE) -
     return partner_aggregate(partners, foreign_code).select("cnpj", "flag_socio_estrangeiro")
 
 
+def left_join_companies(agg: DataFrame, companies: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """agg LEFT JOIN companies ON cnpj, written so that skew on either side can be split.
+
+    The aggregate is already partitioned by id, so a company id repeated in a
+    large share of company rows
+    would sit in one task. The same rows come from an inner join, salted on
+    hot company ids, plus the groups with no company, found by an anti-join
+    against distinct company ids (copies collapse before that shuffle). NULL
+    ids never match and land in the second part.
+    """
+    comp = companies.select("cnpj", *attributes)
+    matched = salted_join(comp, agg, "cnpj", "inner")
+    ids = companies.select("cnpj").filter(F.col("cnpj").isNotNull()).distinct()
+    unmatched = agg.join(ids, "cnpj", "left_anti")
+    for name in attributes:
+        unmatched = unmatched.withColumn(name, F.lit(None).cast(comp.schema[name].dataType))
+    return matched.unionByName(unmatched)
+
+
 def company_left_join(partners: DataFrame, companies: DataFrame, foreign_code: str = FOREIGN_CODE) -> DataFrame:
     """The partner aggregate joined to every company row with the same id.
 
@@ -59,7 +83,7 @@ def company_left_join(partners: DataFrame, companies: DataFrame, foreign_code: s
     without partners give no row.
     """
     agg = partner_aggregate(partners, foreign_code)
-    joined = agg.join(companies.select("cnpj", *COMPANY_ATTRIBUTES), "cnpj", "left")
+    joined = left_join_companies(agg, companies, COMPANY_ATTRIBUTES)
     return joined.select("qtde_socios", "flag_socio_estrangeiro", "cnpj", *COMPANY_ATTRIBUTES)
 
 
@@ -75,7 +99,7 @@ def gold_profile(
     Only the id and size code of companies are read, so the scan prunes the rest.
     """
     agg = partner_aggregate(partners, foreign_code)
-    joined = agg.join(companies.select("cnpj", "cod_porte"), "cnpj", "left")
+    joined = left_join_companies(agg, companies, ["cod_porte"])
     return joined.select(
         "cnpj",
         "qtde_socios",
@@ -91,7 +115,7 @@ def target_companies(gold: DataFrame) -> DataFrame:
 
 def target_partner_list(partners: DataFrame, targets: DataFrame) -> DataFrame:
     """All partner rows of target ids, unchanged, repeats included."""
-    return partners.join(targets.select("cnpj"), "cnpj", "left_semi").select(*partners.columns)
+    return salted_join(partners, targets.select("cnpj"), "cnpj", "left_semi").select(*partners.columns)
 
 
 # SQL of the Gold profile, a test oracle over tables `companies`
@@ -148,7 +172,7 @@ SELECT * FROM partners WHERE cnpj IN (SELECT cnpj FROM ({GOLD_PROFILE_SQL}) g WH
 def target_flag_rows(partners: DataFrame, companies: DataFrame) -> DataFrame:
     """The partner aggregate joined to companies with the size code, count and target flag."""
     agg = partner_aggregate(partners)
-    joined = agg.join(companies.select("cnpj", "cod_porte"), "cnpj", "left")
+    joined = left_join_companies(agg, companies, ["cod_porte"])
     return joined.select(
         "cnpj",
         "cod_porte",
@@ -173,7 +197,7 @@ def gold_summary(partners: DataFrame, companies: DataFrame) -> DataFrame:
     gold = gold_profile(partners, companies)
     known = companies.select("cnpj").filter(F.col("cnpj").isNotNull()).distinct()
     named = partners.select("cnpj").filter(F.col("cnpj").isNotNull()).distinct()
-    gold_rows = gold.join(known.withColumn("_known", F.lit(True)), "cnpj", "left").select(
+    gold_rows = salted_join(gold, known.withColumn("_known", F.lit(True)), "cnpj", "left").select(
         F.lit(1).alias("_gold"),
         F.col("flag_socio_estrangeiro").alias("_foreign"),
         F.col("doc_alvo").alias("_target"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from partnerlake.functions.flags import FOREIGN_CODE, TARGET_MIN_PARTNERS_EXCLUSIVE, TARGET_SIZE_CODE
 from partnerlake.operators.ranking import top_k
+from partnerlake.operators.skew import salted_join
 
 
 def _per_company_partners(partners: DataFrame, foreign_code: str = FOREIGN_CODE) -> DataFrame:
@@ -28,7 +29,7 @@ def _per_company_partners(partners: DataFrame, foreign_code: str = FOREIGN_CODE)
 
 def _companies_with_partner_counts(companies: DataFrame, partners: DataFrame, cols: list[str]) -> DataFrame:
     per = _per_company_partners(partners)
-    c = companies.select("cnpj", *cols).join(per, "cnpj", "left")
+    c = salted_join(companies.select("cnpj", *cols), per, "cnpj", "left")
     return c.withColumn("_partners", F.coalesce("_partners", F.lit(0).cast("bigint"))).withColumn(
         "_foreign", F.coalesce("_foreign", F.lit(0).cast("bigint"))
     )
@@ -86,7 +87,7 @@ def foreign_partner_companies(companies: DataFrame, partners: DataFrame, foreign
         .groupBy("cnpj")
         .agg(F.count(F.lit(1)).alias("foreign_partners"))
     )
-    return companies.select("cnpj", "razao_social", "capital_social").join(per, "cnpj", "inner")
+    return salted_join(companies.select("cnpj", "razao_social", "capital_social"), per, "cnpj", "inner")
 
 
 def capital_by_size_code(companies: DataFrame) -> DataFrame:
@@ -149,7 +150,7 @@ def approx_distinct_documents_by_size(companies: DataFrame, partners: DataFrame,
         .distinct()
     )
     sizes = companies.filter(F.col("cnpj").isNotNull()).select("cnpj", "cod_porte").distinct()
-    matched = sizes.join(pairs, "cnpj", "inner")
+    matched = salted_join(pairs, sizes, "cnpj", "inner")
     return matched.groupBy("cod_porte").agg(
         F.approx_count_distinct("documento_socio", rsd).cast("bigint").alias("documents")
     )

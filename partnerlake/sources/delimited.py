@@ -121,8 +121,15 @@ def data_lines(
     restricted = _restrict(source, file_ids)
     kept = restricted.filter(~is_blank_line(F.col("line")))
     headers = header_lines(restricted)
+    # one header row per file: broadcast it while the number of files is small,
+    # so a file holding a large share of the lines never meets a shuffle join
     bound = max_broadcast_files if max_broadcast_files is not None else HEADER_BROADCAST_MAX_FILES
-    n_files = len(file_ids) if isinstance(file_ids, (list, tuple)) else None
+    if isinstance(file_ids, DataFrame):
+        n_files = file_ids.select("file_id").distinct().count()
+    elif file_ids is not None:
+        n_files = len(file_ids)
+    else:
+        n_files = None
     if n_files is not None and n_files <= bound:
         headers = F.broadcast(headers)
     body = kept.join(headers, "file_id").filter(F.col("line_no") > F.col("_header")).drop("_header")

@@ -48,3 +48,75 @@ def test_documents_and_groups_with_hot_document(spark):
     assert_same(spark_rows(ownership.company_groups_by_shared_partner(pdf)), want)
     reach = {r["documento_socio"]: r["companies"] for r in reports.partner_document_companies(pdf).collect()}
     assert reach["99999999999"] == len({p[0] for p in partners if p[3] == "99999999999"})
+
+
+def test_hot_company_copies_are_spread(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from partnerlake.operators import skew
+
+    # one company id copied into most of the company rows
+    partners = [(f"{i % 500:014d}", 2, "P", "D", "49") for i in range(5000)]
+    companies = [(f"{i:014d}", "C", 1, 1, 1.0, "03") for i in range(1, 500)]
+    companies += [(f"{0:014d}", "C", 1, 1, 1.0, "03")] * 2500
+    pdf = spark.createDataFrame(
+        partners, "cnpj string, tipo_socio int, nome_socio string, documento_socio string, codigo_qualificacao_socio string"
+    )
+    cdf = spark.createDataFrame(
+        companies,
+        "cnpj string, razao_social string, natureza_juridica int, qualificacao_responsavel int, "
+        "capital_social float, cod_porte string",
+    ).repartition(4)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1000)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        gold = gold_profile(pdf, cdf)
+        rows = gold.collect()
+        tasks = gold.filter(F.col("cnpj") == f"{0:014d}").select(F.spark_partition_id()).distinct().count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert_same([tuple(r) for r in rows], bf.gold(partners, companies))
+    assert tasks > 1
+
+
+def test_salted_join_matches_plain_join(spark):
+    from partnerlake.operators.skew import hot_keys, salted_join
+
+    rng = random.Random(3)
+    large = spark.createDataFrame(
+        [("hot" if i % 3 == 0 else f"k{rng.randrange(50)}" if i % 7 else None, i) for i in range(3000)], "k string, v int"
+    )
+    per = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), ("zz", 4), (None, 5)], "k string, w int")
+    assert hot_keys(large, "k", min_rows=500) == ["hot"]
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        salted = salted_join(large, per, "k", how, min_rows=500, buckets=8)
+        plain = large.join(per, "k", how)
+        assert_same(spark_rows(salted, plain.columns), spark_rows(plain))
+
+
+def test_reports_with_salting_active(spark, tables_dir, monkeypatch):
+    from partnerlake.operators import skew
+    from partnerlake.plans import folder_runs as fr
+    from partnerlake.operators import profile, quality, reports
+    from compare import duck_rows
+
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
+    tables = ["archives", "bronze_files", "bronze_lines", "companies", "partners"]
+    for fn, sql in [
+        (fr.gold_company_profile, profile.GOLD_PROFILE_SQL),
+        (fr.company_left_join, profile.COMPANY_LEFT_JOIN_SQL),
+        (fr.target_partner_list, profile.TARGET_PARTNER_LIST_SQL),
+        (fr.gold_summary, profile.GOLD_SUMMARY_SQL),
+        (fr.profile_by_size_code, reports.PROFILE_BY_SIZE_CODE_SQL),
+        (fr.foreign_partner_companies, reports.FOREIGN_PARTNER_COMPANIES_SQL),
+        (fr.size_code_variants, quality.SIZE_CODE_VARIANTS_SQL),
+    ]:
+        df = fn(spark, tables_dir)
+        assert_same(spark_rows(df), duck_rows(sql, tables_dir, tables, df.columns))
+    want = [(c, g, n) for c, (g, n) in bf.shared_partner_groups(bf.read(tables_dir, "partners")).items()]
+    assert_same(spark_rows(fr.company_groups_by_shared_partner(spark, tables_dir)), want)
