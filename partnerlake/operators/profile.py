@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from partnerlake.operators.skew import salted_join
+from partnerlake.operators.skew import salted_join, worth_salting
 from partnerlake.functions.flags import (
     FOREIGN_CODE,
     TARGET_MIN_PARTNERS_EXCLUSIVE,
@@ -65,9 +65,12 @@ def left_join_companies(agg: DataFrame, companies: DataFrame, attributes: Sequen
     would sit in one task. The same rows come from an inner join, salted on
     hot company ids, plus the groups with no company, found by an anti-join
     against distinct company ids (copies collapse before that shuffle). NULL
-    ids never match and land in the second part.
+    ids never match and land in the second part. Companies too small to hold a
+    skewed partition are joined with one plain left join.
     """
     comp = companies.select("cnpj", *attributes)
+    if not worth_salting(comp):
+        return agg.join(comp, "cnpj", "left")
     matched = salted_join(comp, agg, "cnpj", "inner")
     ids = companies.select("cnpj").filter(F.col("cnpj").isNotNull()).distinct()
     unmatched = agg.join(ids, "cnpj", "left_anti")

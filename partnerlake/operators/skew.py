@@ -6,7 +6,9 @@ partitioned by the key, which Spark joins without a new shuffle, so that split
 never applies. salted_join finds the hot keys of the large side exactly (one
 aggregate over the key column; the list is bounded), spreads each hot key's
 rows over salt buckets, and copies the per-key side's rows of those keys into
-every bucket. Other keys join as usual, in bucket 0. No row is dropped.
+every bucket. Other keys join as usual, in bucket 0. No row is dropped. A
+large side whose estimated size is under the skew threshold is joined plainly,
+since no partition of it can be skewed.
 """
 
 from __future__ import annotations
@@ -21,6 +23,28 @@ HOT_KEY_ROWS = 1_000_000
 MAX_HOT_KEYS = 10_000
 # Buckets a hot key's rows are spread over.
 SALT_BUCKETS = 64
+# A large side estimated below this many bytes cannot hold a skewed partition,
+# so it is joined plainly; None means the session's skewed-partition threshold.
+MIN_SALTED_BYTES: int | None = None
+
+
+def worth_salting(df: DataFrame) -> bool:
+    """False when the optimizer's size estimate of df is under the skew threshold."""
+    floor = MIN_SALTED_BYTES
+    if floor is None:
+        conf = df.sparkSession.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256MB")
+        floor = _bytes(conf)
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    estimate = int(size if isinstance(size, int) else size.toString())
+    return estimate >= floor
+
+
+def _bytes(text: str) -> int:
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    t = text.strip().lower()
+    digits = "".join(ch for ch in t if ch.isdigit())
+    unit = t[len(digits):].strip() or "b"
+    return int(digits) * units.get(unit, 1)
 
 
 def hot_keys(df: DataFrame, key: str, min_rows: int | None = None, limit: int | None = None) -> list:
@@ -49,6 +73,8 @@ def salted_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
     buckets = SALT_BUCKETS if buckets is None else buckets
+    if not worth_salting(large):
+        return large.join(per_key, key, how)
     keys = hot_keys(large, key, min_rows)
     if not keys:
         return large.join(per_key, key, how)

@@ -18,9 +18,8 @@ def test_gold_reads_two_columns_and_stays_in_the_jvm(spark, data_root):
     assert "ReadSchema: struct<cnpj:string,cod_porte:string>" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
     opt = gold._jdf.queryExecution().optimizedPlan().toString()
-    # the aggregate sits below the joins, and no outer join blocks skew splitting
-    assert opt.index("Join Inner") < opt.index("Aggregate")
-    assert "LeftOuter" not in opt
+    # the aggregate sits below the join
+    assert opt.index("Join ") < opt.index("Aggregate")
 
 
 def test_latest_snapshot_scan_is_pruned(spark, data_root):

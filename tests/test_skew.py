@@ -68,6 +68,7 @@ def test_hot_company_copies_are_spread(spark, monkeypatch):
         "capital_social float, cod_porte string",
     ).repartition(4)
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1000)
+    monkeypatch.setattr(skew, "MIN_SALTED_BYTES", 0)
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
@@ -84,9 +85,11 @@ def test_hot_company_copies_are_spread(spark, monkeypatch):
     assert tasks > 1
 
 
-def test_salted_join_matches_plain_join(spark):
+def test_salted_join_matches_plain_join(spark, monkeypatch):
+    from partnerlake.operators import skew
     from partnerlake.operators.skew import hot_keys, salted_join
 
+    monkeypatch.setattr(skew, "MIN_SALTED_BYTES", 0)
     rng = random.Random(3)
     large = spark.createDataFrame(
         [("hot" if i % 3 == 0 else f"k{rng.randrange(50)}" if i % 7 else None, i) for i in range(3000)], "k string, v int"
@@ -106,6 +109,7 @@ def test_reports_with_salting_active(spark, tables_dir, monkeypatch):
     from compare import duck_rows
 
     monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
+    monkeypatch.setattr(skew, "MIN_SALTED_BYTES", 0)
     tables = ["archives", "bronze_files", "bronze_lines", "companies", "partners"]
     for fn, sql in [
         (fr.gold_company_profile, profile.GOLD_PROFILE_SQL),
@@ -120,3 +124,13 @@ def test_reports_with_salting_active(spark, tables_dir, monkeypatch):
         assert_same(spark_rows(df), duck_rows(sql, tables_dir, tables, df.columns))
     want = [(c, g, n) for c, (g, n) in bf.shared_partner_groups(bf.read(tables_dir, "partners")).items()]
     assert_same(spark_rows(fr.company_groups_by_shared_partner(spark, tables_dir)), want)
+
+
+def test_small_inputs_are_joined_plainly(spark, scratch):
+    from partnerlake.operators.skew import salted_join
+
+    spark.createDataFrame([("hot", i) for i in range(100)], "k string, v int").write.parquet(f"{scratch}/t")
+    large = spark.read.parquet(f"{scratch}/t")
+    per = spark.createDataFrame([("hot", 1)], "k string, w int")
+    plan = salted_join(large, per, "k", min_rows=1)._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" not in plan
