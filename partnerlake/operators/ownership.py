@@ -75,12 +75,19 @@ def _star_round(edges: DataFrame) -> DataFrame:
     both = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
     # large-star: link every larger neighbour of u to the least node of u's closed neighbourhood
     m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    large = both.filter(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+    # the least node of a big component neighbours all of it: salt hot nodes
+    large = salted_join(both.filter(F.col("v") > F.col("u")), m, "u", "inner").select(
+        F.col("v").alias("u"), F.col("m").alias("v")
+    )
     # small-star: link u and its smaller neighbours to the least of them; large-star
     # edges are already (larger, smaller), and repeats do not change a minimum
     oriented = large
     ms = oriented.groupBy("u").agg(F.min("v").alias("m"))
-    moved = oriented.join(ms, "u").filter(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
+    moved = (
+        salted_join(oriented, ms, "u", "inner")
+        .filter(F.col("v") != F.col("m"))
+        .select(F.col("v").alias("u"), F.col("m").alias("v"))
+    )
     centres = ms.select("u", F.col("m").alias("v"))
     return moved.unionByName(centres).distinct()
 
