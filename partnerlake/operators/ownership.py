@@ -22,7 +22,8 @@ def company_owner_edges(companies: DataFrame, partners: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
     )
     known = companies.select(F.col("cnpj").alias("owner_cnpj")).filter(F.col("owner_cnpj").isNotNull()).distinct()
-    return links.join(known, "owner_cnpj", "left_semi").select("owner_cnpj", "owned_cnpj", "rows")
+    # a holding company can own a large share of the companies: salt hot owners
+    return salted_join(links, known, "owner_cnpj", "left_semi").select("owner_cnpj", "owned_cnpj", "rows")
 
 
 def ownership_ancestors(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -149,7 +150,8 @@ def company_groups_by_shared_partner(partners: DataFrame) -> DataFrame:
         "cnpj", F.coalesce("label", "cnpj").alias("group_id")
     )
     sizes = labelled.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return labelled.join(sizes, "group_id").select("cnpj", "group_id", "group_size")
+    # one giant group can hold most ids: salt hot group ids
+    return salted_join(labelled, sizes, "group_id", "inner").select("cnpj", "group_id", "group_size")
 
 
 COMPANY_OWNER_EDGES_SQL = """

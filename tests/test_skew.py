@@ -124,6 +124,8 @@ def test_reports_with_salting_active(spark, tables_dir, monkeypatch):
         assert_same(spark_rows(df), duck_rows(sql, tables_dir, tables, df.columns))
     want = [(c, g, n) for c, (g, n) in bf.shared_partner_groups(bf.read(tables_dir, "partners")).items()]
     assert_same(spark_rows(fr.company_groups_by_shared_partner(spark, tables_dir)), want)
+    edges = bf.owner_edges(bf.read(tables_dir, "companies"), bf.read(tables_dir, "partners"))
+    assert_same(spark_rows(fr.company_owner_edges(spark, tables_dir)), [(*k, v) for k, v in edges.items()])
 
 
 def test_small_inputs_are_joined_plainly(spark, scratch):
