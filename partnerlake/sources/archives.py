@@ -4,8 +4,9 @@ Spark has no ZIP codec, and one archive cannot be split across tasks, so this
 is the one Python stage: `mapInArrow` hands each task a few archives, and the
 task opens each one (from the inline `content` column, or by path through
 pyarrow's filesystem layer), finds the first entry that is not a folder and,
-when landing, streams that member in 1 MiB chunks and emits its lines in
-bounded Arrow batches. Lines stay undecoded bytes.
+when landing, streams that member in 1 MiB chunks. Line feeds are located
+with numpy and each chunk's lines become one Arrow batch built from offsets,
+with no Python object per line. Lines stay undecoded bytes.
 
 Input batches are bounded by Spark's Arrow batch limits (rows and bytes), so
 a listing with inline bytes hands each task few archives at a time.
@@ -45,6 +46,7 @@ def _make_reader(emit_lines: bool, batch_rows: int, chunk_bytes: int):
         import io
         import zipfile
 
+        import numpy as np
         import pyarrow as pa
 
         out_schema = pa.schema(
@@ -75,6 +77,27 @@ def _make_reader(emit_lines: bool, batch_rows: int, chunk_bytes: int):
                 buf[n].clear()
             return batch
 
+        def line_batch(data, file_id, path, first):
+            # complete lines of data (up to its last line feed) as one Arrow batch,
+            # built from offsets over the bytes with the line feeds removed
+            raw = np.frombuffer(data, dtype=np.uint8)
+            feeds = np.flatnonzero(raw == 10)
+            if feeds.size == 0:
+                return None, 0, data
+            count = int(feeds.size)
+            values = np.delete(raw[: feeds[-1] + 1], feeds).tobytes()
+            offsets = np.concatenate([[0], feeds - np.arange(count)]).astype(np.int32)
+            lines = pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+            columns = {
+                "kind": pa.repeat(pa.scalar("line"), count),
+                "file_id": pa.repeat(pa.scalar(file_id, pa.int64()), count),
+                "path": pa.repeat(pa.scalar(path), count),
+                "line_no": pa.array(np.arange(first + 1, first + count + 1, dtype=np.int64)),
+                "line": lines,
+            }
+            arrays = [columns.get(f.name, pa.nulls(count, f.type)) for f in out_schema]
+            return pa.RecordBatch.from_arrays(arrays, schema=out_schema), count, data[feeds[-1] + 1 :]
+
         def open_source(path, content):
             if content is not None:
                 return io.BytesIO(content)
@@ -110,16 +133,15 @@ def _make_reader(emit_lines: bool, batch_rows: int, chunk_bytes: int):
                                         chunk = fh.read(chunk_bytes)
                                         if not chunk:
                                             break
-                                        parts = (rest + chunk).split(b"\n")
-                                        rest = parts.pop()
-                                        for part in parts:
-                                            n += 1
-                                            add(kind="line", file_id=file_id, path=path, line_no=n, line=part)
-                                            if len(buf["kind"]) >= batch_rows:
-                                                yield flush()
+                                        data = rest + chunk
+                                        batch, count, rest = line_batch(data, file_id, path, n)
+                                        if batch is not None:
+                                            n += count
+                                            yield batch
                                 if rest:
-                                    n += 1
-                                    add(kind="line", file_id=file_id, path=path, line_no=n, line=rest)
+                                    batch, count, _ = line_batch(rest + b"\n", file_id, path, n)
+                                    n += count
+                                    yield batch
                                 line_count = n
                             status = "landed"
                 except Exception as exc:  # any unreadable archive is recorded, never fatal
