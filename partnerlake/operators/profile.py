@@ -4,9 +4,9 @@ Partners are aggregated per company id first (map-side partial aggregation
 absorbs hot ids such as placeholders), and only then joined to companies, so a
 repeated company id fans out the aggregate rather than inflating the counts.
 The join carries no hint: companies grow with the data, and adaptive execution
-picks broadcast or sort-merge from the measured sizes at run time; it is
-written as an inner join plus an anti-join so that skew on either side can be
-split (see left_join_companies).
+picks broadcast or sort-merge from the measured sizes at run time. On large
+inputs it becomes an inner join salted on hot company ids plus an anti-join
+for partner groups without a company (see left_join_companies).
 """
 
 from __future__ import annotations
