@@ -103,3 +103,20 @@ def test_errors_and_second_run(spark, tables_dir):
     assert errors.filter(F.col("error").isNull()).count() == 0
     assert_same(spark_rows(errors, ["path", "category"]), failed)
     assert_same(spark_rows(fr.ingest_once(spark, tables_dir)), [(p,) for p, _ in failed])
+
+
+def test_reader_lines_across_chunks(spark):
+    from partnerlake.sources.archives import read_archives
+
+    # made-up member text: long lines, runs of empty lines, CRLF, no final line feed
+    member = b"head\r\n" + b"x" * 50 + b"\n\n\n" + b"tail;" * 9 + b"\r\n" + b"y" * 23
+    data = _zip([("m.csv", member)])
+    routed = spark.createDataFrame(
+        [("/in/socios.zip", 7, "socio", bytearray(data))], "path string, file_id bigint, category string, content binary"
+    )
+    rows = read_archives(routed, emit_lines=True, chunk_bytes=7).collect()
+    lines = sorted((r["line_no"], bytes(r["line"])) for r in rows if r["kind"] == "line")
+    want = member.split(b"\n")
+    assert lines == [(i + 1, b) for i, b in enumerate(want)]
+    status = [r for r in rows if r["kind"] == "status"][0]
+    assert status["status"] == "landed" and status["line_count"] == len(want)
