@@ -112,7 +112,7 @@ def connected_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     gather its component.
     """
     current = (
-        edges.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+        edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
         .filter(F.col("u") != F.col("v"))
         .distinct()
     )
