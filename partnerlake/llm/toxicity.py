@@ -27,8 +27,11 @@ UNLABELLED_SAMPLE = 6000
 # Bound of the model's size.
 FEATURES = 20_000
 
+# A feature must be in this many toxic texts.
+LEAST_TEXTS = 3
+
 # Word beginnings of these lengths are features beside whole words.
-BEGINNINGS = (4, 5, 6)
+BEGINNINGS = (4, 5, 6, 7)
 SCAN_CHARS = 1_000_000
 BASE = 0x9E3779B97F4A7C15 | 1
 STEPS, RATE = 400, 0.1
@@ -44,9 +47,10 @@ _UP, _DOWN = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
 
 def text_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the text and 32-bit feature of every word and word beginning in texts.
+    """Index of the text and 32-bit feature of every distinct word and word beginning in texts.
 
-    Hashes are polynomials of the code points, taken from prefix sums.
+    One that a text has more than once gives a second feature. Hashes are
+    polynomials of the code points, taken from prefix sums.
     """
     global _UP, _DOWN
     joined = "\n".join(texts).lower() if all(len(t) == len(t.lower()) for t in texts) else "\n".join(t.lower() for t in texts)
@@ -67,7 +71,12 @@ def text_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         value = ((sums[b] - sums[a]) * _DOWN[a] + np.uint64(size or 0)) * np.uint64(0xD6E8FEB86659FD93)
         owners.append(owner[pick])
         hashes.append((value >> np.uint64(32)).astype(np.uint32))
-    return np.concatenate(owners), np.concatenate(hashes)
+    pairs = np.sort(np.concatenate(owners).astype(np.uint64) << np.uint64(32) | np.concatenate(hashes))
+    first = np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)]
+    second = np.append(False, first[:-1])[: len(pairs)] & ~first
+    owner, feature = (pairs >> np.uint64(32)).astype(np.int64), pairs.astype(np.uint32)
+    again = feature[second] * np.uint32(0x9E3779B1) + np.uint32(1)
+    return np.append(owner[first], owner[second]), np.append(feature[first], again)
 
 
 def _groups(texts: list[str]) -> Iterator[list[str]]:
@@ -102,8 +111,7 @@ class Model:
             owner, found = owner[maybe], found[maybe]
             at = np.minimum(np.searchsorted(self.features, found), max(len(self.features) - 1, 0))
             hit = self.features[at] == found if len(self.features) else np.zeros(0, bool)
-            pairs = np.unique(owner[hit] * np.int64(1 << 32) + at[hit])
-            total = np.bincount(pairs >> 32, self.weights[pairs & 0xFFFFFFFF], len(group))
+            total = np.bincount(owner[hit], self.weights[at[hit]], len(group))
             out.append(1 / (1 + np.exp(-np.clip(total + self.bias, -30, 30))))
         return np.concatenate(out) if out else np.zeros(0)
 
@@ -124,7 +132,7 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -
     mean = (p * len(toxic) + u * len(unlabelled)) / (len(toxic) + len(unlabelled))
     surprise = (p - u) / np.sqrt(mean * (1 - mean) * (1 / len(toxic) + 1 / len(unlabelled)) + 1e-12)
     chosen = np.sort(np.argsort(-surprise, kind="stable")[:FEATURES])
-    chosen = chosen[(surprise[chosen] > 4) & (p[chosen] > 2 * u[chosen])]
+    chosen = chosen[(surprise[chosen] > 4) & (p[chosen] > 2 * u[chosen]) & (p[chosen] * len(toxic) >= LEAST_TEXTS)]
     place = np.full(len(features), -1)
     place[chosen] = np.arange(len(chosen))
     keep = place[which] >= 0
