@@ -26,7 +26,7 @@ def company_owner_edges(companies: DataFrame, partners: DataFrame) -> DataFrame:
     return salted_join(links, known, "owner_cnpj", "left_semi").select("owner_cnpj", "owned_cnpj", "rows")
 
 
-def ownership_ancestors(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def ownership_ancestors(edges: DataFrame) -> DataFrame:
     """Every (cnpj, ancestor) reachable over one or more owner edges, with the least depth.
 
     Semi-naive breadth-first expansion: each round extends only the pairs found
@@ -45,8 +45,6 @@ def ownership_ancestors(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     depth = 1
     while True:
         depth += 1
-        if depth > max_rounds:
-            raise RuntimeError("ownership expansion did not converge")
         reached = (
             frontier.alias("f")
             .join(step.alias("s"), F.col("f.ancestor") == F.col("s._from"))
@@ -104,7 +102,7 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return per_node.filter((F.col("_m") > 1) | ((F.col("_m") >= 1) & (F.col("_c") >= 1))).isEmpty()
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_labels(edges: DataFrame) -> DataFrame:
     """Least node of each node's connected component, for nodes with an edge.
 
     Large-star / small-star iteration (Kiveris et al., "Connected Components in
@@ -117,12 +115,8 @@ def connected_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
         .distinct()
     )
     current = materialize(current, "components")
-    for _ in range(max_rounds):
-        if _is_star_forest(current):
-            break
+    while not _is_star_forest(current):
         current = materialize(_star_round(current), "components")
-    else:
-        raise RuntimeError("connected components did not converge")
     # At the fixed point each edge is (member, least node); u > v always.
     members = current.select(F.col("u").alias("node"), F.col("v").alias("label"))
     roots = current.select(F.col("v").alias("node"), F.col("v").alias("label"))

@@ -23,7 +23,7 @@ from partnerlake.functions.flags import (
     foreign_indicator,
     target_flag,
 )
-from partnerlake.operators.skew import salted_join, worth_salting
+from partnerlake.operators.skew import left_join_copies, salted_join
 
 COMPANY_ATTRIBUTES = ("razao_social", "natureza_juridica", "qualificacao_responsavel", "capital_social", "cod_porte")
 
@@ -58,25 +58,8 @@ def any_foreign_partner(partners: DataFrame, foreign_code: str = FOREIGN_CODE) -
 
 
 def left_join_companies(agg: DataFrame, companies: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """agg LEFT JOIN companies ON cnpj, written so that skew on either side can be split.
-
-    The aggregate is already partitioned by id, so a company id repeated in a
-    large share of company rows
-    would sit in one task. The same rows come from an inner join, salted on
-    hot company ids, plus the groups with no company, found by an anti-join
-    against distinct company ids (copies collapse before that shuffle). NULL
-    ids never match and land in the second part. Companies too small to hold a
-    skewed partition are joined with one plain left join.
-    """
-    comp = companies.select("cnpj", *attributes)
-    if not worth_salting(comp):
-        return agg.join(comp, "cnpj", "left")
-    matched = salted_join(comp, agg, "cnpj", "inner")
-    ids = companies.select("cnpj").filter(F.col("cnpj").isNotNull()).distinct()
-    unmatched = agg.join(ids, "cnpj", "left_anti")
-    for name in attributes:
-        unmatched = unmatched.withColumn(name, F.lit(None).cast(comp.schema[name].dataType))
-    return matched.unionByName(unmatched)
+    """agg LEFT JOIN companies ON cnpj, balanced when a company id is repeated in many rows."""
+    return left_join_copies(agg, companies.select("cnpj", *attributes), "cnpj")
 
 
 def company_left_join(partners: DataFrame, companies: DataFrame, foreign_code: str = FOREIGN_CODE) -> DataFrame:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from partnerlake.session import materialize
+
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """The first k rows in the given total order, numbered 1..k.
@@ -32,7 +34,7 @@ def sequence_within(
     """
     ordered = df.orderBy(F.col(group_col), *order)
     if checkpoint:
-        ordered = ordered.checkpoint(eager=True)
+        ordered = materialize(ordered, "ranking")
     tagged = ordered.withColumn("_part", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
     stats = tagged.groupBy("_part", group_col).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(group_col).orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -7,7 +7,7 @@ aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerlake.functions.flags import FOREIGN_CODE, TARGET_MIN_PARTNERS_EXCLUSIVE, TARGET_SIZE_CODE
@@ -27,12 +27,18 @@ def _per_company_partners(partners: DataFrame, foreign_code: str = FOREIGN_CODE)
     )
 
 
-def _companies_with_partner_counts(companies: DataFrame, partners: DataFrame, cols: list[str]) -> DataFrame:
-    per = _per_company_partners(partners)
-    c = salted_join(companies.select("cnpj", *cols), per, "cnpj", "left")
-    return c.withColumn("_partners", F.coalesce("_partners", F.lit(0).cast("bigint"))).withColumn(
-        "_foreign", F.coalesce("_foreign", F.lit(0).cast("bigint"))
-    )
+def _companies_with_partner_counts(companies: DataFrame, partners: DataFrame, column: str) -> DataFrame:
+    """Company rows by id and column, counted as _rows, with the id's partner rows.
+
+    Repeated ids, and the rows without one, are a few groups before the join.
+    """
+    groups = companies.groupBy("cnpj", column).agg(F.count(F.lit(1)).alias("_rows"))
+    joined = groups.join(_per_company_partners(partners), "cnpj", "left")
+    return joined.fillna(0, ["_partners", "_foreign"])
+
+
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("_rows")).otherwise(F.lit(0)))
 
 
 def profile_by_size_code(
@@ -42,25 +48,23 @@ def profile_by_size_code(
     threshold: int = TARGET_MIN_PARTNERS_EXCLUSIVE,
 ) -> DataFrame:
     """Per size code: company rows, with partners, with a foreign partner, targets, partner rows."""
-    c = _companies_with_partner_counts(companies, partners, ["cod_porte"])
+    c = _companies_with_partner_counts(companies, partners, "cod_porte")
     return c.groupBy("cod_porte").agg(
-        F.count(F.lit(1)).alias("company_rows"),
-        F.count_if(F.col("_partners") > 0).alias("with_partners"),
-        F.count_if(F.col("_foreign") > 0).alias("with_foreign"),
-        F.count_if(F.col("cod_porte").eqNullSafe(F.lit(target_size)) & (F.col("_partners") > threshold)).alias(
-            "targets"
-        ),
-        F.sum("_partners").cast("bigint").alias("partner_rows"),
+        F.sum("_rows").alias("company_rows"),
+        _rows_where(F.col("_partners") > 0).alias("with_partners"),
+        _rows_where(F.col("_foreign") > 0).alias("with_foreign"),
+        _rows_where(F.col("cod_porte").eqNullSafe(F.lit(target_size)) & (F.col("_partners") > threshold)).alias("targets"),
+        F.sum(F.col("_partners") * F.col("_rows")).cast("bigint").alias("partner_rows"),
     )
 
 
 def profile_by_legal_form(companies: DataFrame, partners: DataFrame) -> DataFrame:
     """Per legal-form code: company rows, mean partner rows per company, share with a foreign partner."""
-    c = _companies_with_partner_counts(companies, partners, ["natureza_juridica"])
+    c = _companies_with_partner_counts(companies, partners, "natureza_juridica")
     return c.groupBy("natureza_juridica").agg(
-        F.count(F.lit(1)).alias("company_rows"),
-        F.avg(F.col("_partners").cast("double")).alias("avg_partners"),
-        (F.count_if(F.col("_foreign") > 0) / F.count(F.lit(1))).cast("double").alias("foreign_share"),
+        F.sum("_rows").alias("company_rows"),
+        (F.sum(F.col("_partners") * F.col("_rows")) / F.sum("_rows")).cast("double").alias("avg_partners"),
+        (_rows_where(F.col("_foreign") > 0) / F.sum("_rows")).cast("double").alias("foreign_share"),
     )
 
 

@@ -3,67 +3,43 @@
 Adaptive execution splits a skewed sort-merge join only when both inputs are
 plain shuffle reads. Here the per-key side is usually an aggregate already
 partitioned by the key, which Spark joins without a new shuffle, so that split
-never applies. salted_join finds the hot keys of the large side exactly (one
-aggregate over the key column; the list is bounded), spreads each hot key's
-rows over salt buckets, and copies the per-key side's rows of those keys into
-every bucket. Other keys join as usual, in bucket 0. No row is dropped. A
-large side whose estimated size is under the skew threshold is joined plainly,
-since no partition of it can be skewed.
+never applies. Instead, the most frequent keys of the large side are found by
+one aggregate over the key column. Their rows are spread over salt buckets by a
+hash of all columns, which a repeated task computes again alike, and the
+per-key side's rows of those keys are copied into every bucket. All other rows
+join in bucket 0. The keys stay a DataFrame, joined by broadcast: it has
+HOT_KEYS rows at most, whatever the size of the input.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with at least this many rows on the large side is spread over buckets.
-HOT_KEY_ROWS = 1_000_000
-# At most this many hot keys are handled; beyond it the rows are spread over so
-# many keys that plain hash partitioning balances them.
-MAX_HOT_KEYS = 10_000
+# Every key beyond this many holds less than 1 / HOT_KEYS of the rows.
+HOT_KEYS = 1000
 # Buckets a hot key's rows are spread over.
 SALT_BUCKETS = 64
-# A large side estimated below this many bytes cannot hold a skewed partition,
-# so it is joined plainly; None means the session's skewed-partition threshold.
-MIN_SALTED_BYTES: int | None = None
 
 
-def worth_salting(df: DataFrame) -> bool:
-    """False when the optimizer's size estimate of df is under the skew threshold."""
-    floor = MIN_SALTED_BYTES
-    if floor is None:
-        conf = df.sparkSession.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "256MB")
-        floor = _bytes(conf)
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    estimate = int(size if isinstance(size, int) else size.toString())
-    return estimate >= floor
+def hot_keys(df: DataFrame, key: str) -> DataFrame:
+    """The most frequent non-NULL values of key, with the column _hot."""
+    counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.orderBy(F.desc("_n"), key).limit(HOT_KEYS).select(key, F.lit(True).alias("_hot"))
 
 
-def _bytes(text: str) -> int:
-    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
-    t = text.strip().lower()
-    digits = "".join(ch for ch in t if ch.isdigit())
-    unit = t[len(digits):].strip() or "b"
-    return int(digits) * units.get(unit, 1)
+def _salt(df: DataFrame, key: str) -> Column:
+    """Bucket of each row: NULL keys match nothing, so they are spread as well."""
+    spread = F.pmod(F.xxhash64(*df.columns), F.lit(SALT_BUCKETS)).cast("int")
+    return F.when(F.col("_hot") | F.col(key).isNull(), spread).otherwise(F.lit(0))
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int | None = None, limit: int | None = None) -> list:
-    """Non-NULL keys holding at least min_rows rows of df (empty when more than limit do)."""
-    min_rows = HOT_KEY_ROWS if min_rows is None else min_rows
-    limit = MAX_HOT_KEYS if limit is None else limit
-    counts = df.select(key).filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    rows = counts.filter(F.col("_n") >= min_rows).select(key).limit(limit + 1).collect()
-    return [] if len(rows) > limit else [r[0] for r in rows]
+def _every_bucket() -> Column:
+    buckets = F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))
+    return F.explode(F.when(F.col("_hot"), buckets).otherwise(F.array(F.lit(0))))
 
 
-def salted_join(
-    large: DataFrame,
-    per_key: DataFrame,
-    key: str,
-    how: str = "inner",
-    min_rows: int | None = None,
-    buckets: int | None = None,
-) -> DataFrame:
+def salted_join(large: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """large JOIN per_key USING (key), with large's hot keys spread over buckets.
 
     how is one that keeps large on the left: inner, left, left_semi or left_anti.
@@ -72,16 +48,17 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
-    buckets = SALT_BUCKETS if buckets is None else buckets
-    if not worth_salting(large):
-        return large.join(per_key, key, how)
-    keys = hot_keys(large, key, min_rows)
-    if not keys:
-        return large.join(per_key, key, how)
-    hot = F.col(key).isin(keys)
-    salted_large = large.withColumn(
-        "_salt", F.when(hot, F.floor(F.rand(17) * buckets).cast("int")).otherwise(F.lit(0))
-    )
-    spread = F.when(hot, F.sequence(F.lit(0), F.lit(buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_per_key = per_key.withColumn("_salt", F.explode(spread))
-    return salted_large.join(salted_per_key, [key, "_salt"], how).drop("_salt")
+    hot = F.broadcast(hot_keys(large, key))
+    salted = large.join(hot, key, "left").withColumn("_salt", _salt(large, key)).drop("_hot")
+    copied = per_key.join(hot, key, "left").withColumn("_salt", _every_bucket()).drop("_hot")
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def left_join_copies(per_key: DataFrame, large: DataFrame, key: str) -> DataFrame:
+    """per_key LEFT JOIN large USING (key), with large's hot keys spread over buckets."""
+    hot = F.broadcast(hot_keys(large, key))
+    salted = large.join(hot, key, "left").withColumn("_salt", _salt(large, key)).drop("_hot").withColumn("_found", F.lit(True))
+    copied = per_key.join(hot, key, "left").withColumn("_salt", _every_bucket())
+    joined = copied.join(salted, [key, "_salt"], "left")
+    # a hot key has rows in large, so buckets without any add nothing
+    return joined.filter(F.col("_hot").isNull() | F.col("_found").isNotNull()).drop("_salt", "_hot", "_found")

@@ -44,3 +44,21 @@ def test_groups_on_a_long_chain(spark):
     )
     got = {r["cnpj"]: (r["group_id"], r["group_size"]) for r in ownership.company_groups_by_shared_partner(partners).collect()}
     assert got["040"] == ("000", 41) and got["999"] == ("999", 1) and got["998"] == ("998", 1)
+
+
+def test_labels_are_least_nodes(spark):
+    import random
+
+    from partnerlake.operators.ownership import connected_labels
+
+    rng = random.Random(5)
+    cases = [[("a", "b")], [("a", "c"), ("b", "c")]]
+    cases += [[(str(rng.randrange(12)), str(rng.randrange(12))) for _ in range(rng.randrange(1, 10))] for _ in range(4)]
+    for edges in cases:
+        label = {n: n for e in edges for n in e}
+        for _ in label:
+            for u, v in edges:
+                label[u] = label[v] = min(label[u], label[v])
+        linked = {n for u, v in edges if u != v for n in (u, v)}
+        got = {r["node"]: r["label"] for r in connected_labels(spark.createDataFrame(edges, "u string, v string")).collect()}
+        assert got == {n: label[n] for n in linked}

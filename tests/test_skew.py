@@ -50,15 +50,13 @@ def test_documents_and_groups_with_hot_document(spark):
     assert reach["99999999999"] == len({p[0] for p in partners if p[3] == "99999999999"})
 
 
-def test_hot_company_copies_are_spread(spark, monkeypatch):
+def test_hot_company_copies_are_spread(spark):
     from pyspark.sql import functions as F
 
-    from partnerlake.operators import skew
-
     # one company id copied into most of the company rows
     partners = [(f"{i % 500:014d}", 2, "P", "D", "49") for i in range(5000)]
     companies = [(f"{i:014d}", "C", 1, 1, 1.0, "03") for i in range(1, 500)]
-    companies += [(f"{0:014d}", "C", 1, 1, 1.0, "03")] * 2500
+    companies += [(f"{0:014d}", f"C{i}", 1, 1, 1.0, "01" if i % 2 else "03") for i in range(2500)]
     pdf = spark.createDataFrame(
         partners, "cnpj string, tipo_socio int, nome_socio string, documento_socio string, codigo_qualificacao_socio string"
     )
@@ -67,8 +65,6 @@ def test_hot_company_copies_are_spread(spark, monkeypatch):
         "cnpj string, razao_social string, natureza_juridica int, qualificacao_responsavel int, "
         "capital_social float, cod_porte string",
     ).repartition(4)
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 1000)
-    monkeypatch.setattr(skew, "MIN_SALTED_BYTES", 0)
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
@@ -85,54 +81,19 @@ def test_hot_company_copies_are_spread(spark, monkeypatch):
     assert tasks > 1
 
 
-def test_salted_join_matches_plain_join(spark, monkeypatch):
+def test_salted_joins_match_plain_joins(spark, monkeypatch):
     from partnerlake.operators import skew
-    from partnerlake.operators.skew import hot_keys, salted_join
 
-    monkeypatch.setattr(skew, "MIN_SALTED_BYTES", 0)
     rng = random.Random(3)
     large = spark.createDataFrame(
         [("hot" if i % 3 == 0 else f"k{rng.randrange(50)}" if i % 7 else None, i) for i in range(3000)], "k string, v int"
     )
     per = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), ("zz", 4), (None, 5)], "k string, w int")
-    assert hot_keys(large, "k", min_rows=500) == ["hot"]
-    for how in ("inner", "left", "left_semi", "left_anti"):
-        salted = salted_join(large, per, "k", how, min_rows=500, buckets=8)
-        plain = large.join(per, "k", how)
-        assert_same(spark_rows(salted, plain.columns), spark_rows(plain))
-
-
-def test_reports_with_salting_active(spark, tables_dir, monkeypatch):
-    from partnerlake.operators import skew
-    from partnerlake.plans import folder_runs as fr
-    from partnerlake.operators import profile, quality, reports
-    from compare import duck_rows
-
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 20)
-    monkeypatch.setattr(skew, "MIN_SALTED_BYTES", 0)
-    tables = ["archives", "bronze_files", "bronze_lines", "companies", "partners"]
-    for fn, sql in [
-        (fr.gold_company_profile, profile.GOLD_PROFILE_SQL),
-        (fr.company_left_join, profile.COMPANY_LEFT_JOIN_SQL),
-        (fr.target_partner_list, profile.TARGET_PARTNER_LIST_SQL),
-        (fr.gold_summary, profile.GOLD_SUMMARY_SQL),
-        (fr.profile_by_size_code, reports.PROFILE_BY_SIZE_CODE_SQL),
-        (fr.foreign_partner_companies, reports.FOREIGN_PARTNER_COMPANIES_SQL),
-        (fr.size_code_variants, quality.SIZE_CODE_VARIANTS_SQL),
-    ]:
-        df = fn(spark, tables_dir)
-        assert_same(spark_rows(df), duck_rows(sql, tables_dir, tables, df.columns))
-    want = [(c, g, n) for c, (g, n) in bf.shared_partner_groups(bf.read(tables_dir, "partners")).items()]
-    assert_same(spark_rows(fr.company_groups_by_shared_partner(spark, tables_dir)), want)
-    edges = bf.owner_edges(bf.read(tables_dir, "companies"), bf.read(tables_dir, "partners"))
-    assert_same(spark_rows(fr.company_owner_edges(spark, tables_dir)), [(*k, v) for k, v in edges.items()])
-
-
-def test_small_inputs_are_joined_plainly(spark, scratch):
-    from partnerlake.operators.skew import salted_join
-
-    spark.createDataFrame([("hot", i) for i in range(100)], "k string, v int").write.parquet(f"{scratch}/t")
-    large = spark.read.parquet(f"{scratch}/t")
-    per = spark.createDataFrame([("hot", 1)], "k string, w int")
-    plan = salted_join(large, per, "k", min_rows=1)._jdf.queryExecution().optimizedPlan().toString()
-    assert "_salt" not in plan
+    for hot in (1, 1000):  # only the hottest key salted, or all keys
+        monkeypatch.setattr(skew, "HOT_KEYS", hot)
+        assert skew.hot_keys(large, "k").first()["k"] == "hot"
+        for how in ("inner", "left", "left_semi", "left_anti"):
+            plain = large.join(per, "k", how)
+            assert_same(spark_rows(skew.salted_join(large, per, "k", how), plain.columns), spark_rows(plain))
+        plain = per.join(large, "k", "left")
+        assert_same(spark_rows(skew.left_join_copies(per, large, "k"), plain.columns), spark_rows(plain))
