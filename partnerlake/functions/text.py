@@ -6,7 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 UTF8 = "UTF-8"
-LATIN1 = "ISO-8859-1"
 
 
 def is_valid_utf8_bytes(line: Column) -> Column:
@@ -16,7 +15,7 @@ def is_valid_utf8_bytes(line: Column) -> Column:
 
 def is_blank_line(line: Column) -> Column:
     """True for an empty line or one holding only a carriage return."""
-    return (F.octet_length(line) == 0) | (F.hex(line) == F.lit("0D"))
+    return (F.octet_length(line) == 0) | (line == F.lit(bytearray(b"\r")))
 
 
 def decode_line(line: Column, charset: str = UTF8) -> Column:

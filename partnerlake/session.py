@@ -78,16 +78,6 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return path
 
 
-def ensure_parallelism(df: DataFrame) -> DataFrame:
-    """Spread rows round-robin over the default parallelism before CPU-heavy row work.
-
-    Callers use it when their input scans as fewer partitions than the cluster
-    runs tasks (a small file can be a single Parquet row group); a large input
-    already scans as many partitions and is left alone by its caller.
-    """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
-
-
 def qualified_path(spark: SparkSession, path: str) -> str:
     """A path as the file sources report it (scheme and authority filled in)."""
     jvm = spark._jvm

@@ -45,6 +45,8 @@ def _make_reader(emit_lines: bool, batch_rows: int, chunk_bytes: int):
     def read(batches):
         import io
         import zipfile
+        import zlib
+        from urllib.parse import quote
 
         import numpy as np
         import pyarrow as pa
@@ -107,7 +109,8 @@ def _make_reader(emit_lines: bool, batch_rows: int, chunk_bytes: int):
             for hadoop_scheme in ("s3a://", "s3n://"):
                 if path.startswith(hadoop_scheme):
                     path = "s3://" + path[len(hadoop_scheme) :]
-            filesystem, inner = pafs.FileSystem.from_uri(path)
+            # a listing has paths as they are; a URI needs blanks, accents, % and # encoded
+            filesystem, inner = pafs.FileSystem.from_uri(quote(path, safe="/:"))
             return filesystem.open_input_file(inner)
 
         for rb in batches:
@@ -118,8 +121,9 @@ def _make_reader(emit_lines: bool, batch_rows: int, chunk_bytes: int):
                 category = rb.column("category")[i].as_py()
                 content = rb.column("content")[i].as_py() if has_content else None
                 member = member_bytes = line_count = error = None
+                source = open_source(path, content)
                 try:
-                    with zipfile.ZipFile(open_source(path, content)) as zf:
+                    with zipfile.ZipFile(source) as zf:
                         info = next((z for z in zf.infolist() if not z.filename.endswith("/")), None)
                         if info is None:
                             status = "empty"
@@ -144,7 +148,8 @@ def _make_reader(emit_lines: bool, batch_rows: int, chunk_bytes: int):
                                     yield batch
                                 line_count = n
                             status = "landed"
-                except Exception as exc:  # any unreadable archive is recorded, never fatal
+                except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError, ValueError) as exc:
+                    # bad content is recorded; errors of storage or network fail the task, which is tried again
                     status, member, member_bytes, line_count = "failed", None, None, None
                     error = f"{type(exc).__name__}: {exc}" or "unreadable archive"
                 add(

@@ -29,19 +29,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partnerlake.functions.text import UTF8, decode_line, is_blank_line, is_valid_utf8_bytes
+from partnerlake.operators.skew import salted_join
 from partnerlake.schemas import COMPANY_FIELDS, PARTNER_FIELDS
-from partnerlake.session import ensure_parallelism
 
 # One field per match, each preceded by the separator: a quoted field that ends
 # at a separator or at the end of the line, else anything up to the next separator.
-FIELD_PATTERN = ';("(?:[^"]|"")*"(?=;|\\z)|[^;]*)'
+# Quantifiers are possessive, so fields of any length are read without recursion.
+FIELD_PATTERN = ';("[^"]*+(?:""[^"]*+)*+"(?=;|\\z)|[^;]*)'
 INT_PATTERN = "^-?[0-9]+\\z"
 FLOAT_PATTERN = "^-?([0-9]+([.][0-9]*)?|[.][0-9]+)\\z"
 
-# Files holding at most this many snapshot headers are joined to the lines by
-# broadcast; above it the header table is shuffled like any other join side.
-HEADER_BROADCAST_MAX_FILES = 200_000
-# How many leading lines of each file are probed for its header line.
+# Header lines are looked for in lines up to this number first, then in all lines.
 HEADER_PROBE_LINES = 1024
 
 
@@ -71,69 +69,36 @@ def _restrict(lines: DataFrame, file_ids: DataFrame | Sequence[int] | None) -> D
     if file_ids is None:
         return lines
     if isinstance(file_ids, DataFrame):
-        return lines.join(file_ids.select("file_id").distinct(), "file_id", "left_semi")
+        return salted_join(lines, file_ids.select("file_id").distinct(), "file_id", "left_semi")
     return lines.filter(F.col("file_id").isin([int(i) for i in file_ids]))
 
 
 def header_lines(lines: DataFrame, probe_lines: int = HEADER_PROBE_LINES) -> DataFrame:
     """(file_id, _header): the line_no of each file's first non-blank line.
 
-    Line numbers are positions, contiguous from 1, so the header of almost
-    every file is among its first probe_lines lines; that probe filters on
-    line_no, which lets Parquet skip the row groups deep inside large files.
-    Files whose probed lines are all blank (and reach the probe's end) are then
-    searched in full, so the answer is exact. A file without lines has no header.
+    Most are among the first lines; that probe filters on line_no, which lets
+    Parquet skip the row groups deep inside large files. Files without a header
+    there are searched in full. A file without lines has no header.
     """
-    blank = is_blank_line(F.col("line"))
-    probe = (
-        lines.filter(F.col("line_no") <= probe_lines)
-        .groupBy("file_id")
-        .agg(
-            F.min(F.when(~blank, F.col("line_no"))).alias("_header"),
-            F.count(F.lit(1)).alias("_seen"),
-        )
-    )
-    found = probe.filter(F.col("_header").isNotNull()).select("file_id", "_header")
-    unresolved = probe.filter(F.col("_header").isNull() & (F.col("_seen") >= probe_lines)).select("file_id")
-    if unresolved.isEmpty():
-        return found
-    deep = (
-        lines.join(unresolved, "file_id", "left_semi")
-        .filter(~blank)
-        .groupBy("file_id")
-        .agg(F.min("line_no").alias("_header"))
-    )
+    written = lines.filter(~is_blank_line(F.col("line")))
+    first = F.min("line_no").alias("_header")
+    found = written.filter(F.col("line_no") <= probe_lines).groupBy("file_id").agg(first)
+    others = lines.select("file_id").distinct().join(found, "file_id", "left_anti")
+    deep = salted_join(written, others, "file_id", "left_semi").groupBy("file_id").agg(first)
     return found.unionByName(deep)
 
 
-def data_lines(
-    lines: DataFrame, file_ids: DataFrame | Sequence[int] | None = None, max_broadcast_files: int | None = None
-) -> DataFrame:
+def data_lines(lines: DataFrame, file_ids: DataFrame | Sequence[int] | None = None) -> DataFrame:
     """Non-blank lines after each file's header: (file_id, line_no, line).
 
     file_ids restricts the files: a literal list (pushed to the scan, and to
-    partition pruning on a partitioned store) or a DataFrame of ids. When the
-    lines scan as fewer partitions than the cluster runs tasks, the data lines
-    are spread before the per-line parsing.
+    partition pruning on a partitioned store) or a DataFrame of ids. Lines of
+    large files are spread over tasks.
     """
-    source = lines.select("file_id", "line_no", "line")
-    narrow = source.rdd.getNumPartitions() < source.sparkSession.sparkContext.defaultParallelism
-    restricted = _restrict(source, file_ids)
+    restricted = _restrict(lines.select("file_id", "line_no", "line"), file_ids)
     kept = restricted.filter(~is_blank_line(F.col("line")))
-    headers = header_lines(restricted)
-    # one header row per file: broadcast it while the number of files is small,
-    # so a file holding a large share of the lines never meets a shuffle join
-    bound = max_broadcast_files if max_broadcast_files is not None else HEADER_BROADCAST_MAX_FILES
-    if isinstance(file_ids, DataFrame):
-        n_files = file_ids.select("file_id").distinct().count()
-    elif file_ids is not None:
-        n_files = len(file_ids)
-    else:
-        n_files = None
-    if n_files is not None and n_files <= bound:
-        headers = F.broadcast(headers)
-    body = kept.join(headers, "file_id").filter(F.col("line_no") > F.col("_header")).drop("_header")
-    return ensure_parallelism(body) if narrow else body
+    body = salted_join(kept, header_lines(restricted), "file_id")
+    return body.filter(F.col("line_no") > F.col("_header")).select("file_id", "line_no", "line")
 
 
 def parse_lines(

@@ -113,3 +113,20 @@ def test_header_after_many_blank_lines(spark):
     assert got == {7: 11}
     rows = delimited.company_csv_scan(lines, [7, 8]).collect()
     assert [(r["file_id"], r["line_no"]) for r in rows] == [(7, 12)]
+
+
+def test_long_quoted_fields(spark):
+    # closed and unclosed quotes of 200,000 characters, made up for the test
+    closed, unclosed = b"A;" * 100_000, b"B" * 200_000
+    raw = [HEADER, b'1;"' + closed + b'";7;1;1;01', b'2;"' + unclosed + b";7;1;1;01"]
+    got = delimited.company_csv_scan(_lines(spark, raw), [1]).orderBy("line_no").collect()
+    assert [r["natureza_juridica"] for r in got] == [7, 7]
+    assert got[0]["razao_social"] == closed.decode() and got[1]["razao_social"] == '"' + unclosed.decode()
+
+
+def test_header_far_into_a_file(spark):
+    rows = [(1, 2000, HEADER), (1, 2007, b"1;A;1;1;1;01"), (1, 9000, b"2;B;1;1;1;01")]  # high numbers with gaps
+    rows += [(2, i, b"") for i in range(1, 1101)] + [(2, 1101, HEADER), (2, 1102, b"3;C;1;1;1;01")]
+    rows += [(3, 5, b"")]
+    lines = spark.createDataFrame([(f, n, bytearray(b)) for f, n, b in rows], "file_id bigint, line_no bigint, line binary")
+    assert sorted(r["cnpj"] for r in delimited.company_csv_scan(lines).collect()) == ["1", "2", "3"]

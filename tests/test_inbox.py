@@ -120,3 +120,26 @@ def test_reader_lines_across_chunks(spark):
     assert lines == [(i + 1, b) for i, b in enumerate(want)]
     status = [r for r in rows if r["kind"] == "status"][0]
     assert status["status"] == "landed" and status["line_count"] == len(want)
+
+
+def test_archives_with_any_name_open_by_path(spark, scratch):
+    import io
+    import zipfile
+
+    from partnerlake.sources.archives import describe_archives
+
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        archive.writestr("socio.csv", "a;b\n")
+    names = ["socio 1.zip", "socio%202.zip", "socio#3.zip", "s\u00f3cios4.zip", "socio+5.zip"]
+    for name in names:
+        with open(f"{scratch}/{name}", "wb") as f:
+            f.write(content.getvalue())
+    with open(f"{scratch}/broken.zip", "wb") as f:
+        f.write(b"no archive")
+    paths = [(i, f"file:{scratch}/{name}", "socio") for i, name in enumerate([*names, "broken.zip"])]
+    listing = spark.createDataFrame(paths, "file_id bigint, path string, category string")
+    got = {r["file_id"]: r["status"] for r in describe_archives(listing).collect()}
+    assert [got[i] for i in range(6)] == ["landed"] * 5 + ["failed"]
+    with pytest.raises(Exception, match="missing.zip"):
+        describe_archives(listing.selectExpr("file_id", f"'file:{scratch}/missing.zip' AS path", "category")).collect()
