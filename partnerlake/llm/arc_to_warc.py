@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from partnerlake.llm import shared_files
 from partnerlake.llm.hot_keys import join_per_key
+from partnerlake.llm.stored import stored
 from partnerlake.session import new_workspace
 
 # Equal payloads below this size are stored each time.
@@ -118,7 +119,7 @@ def with_revisits(records: DataFrame) -> DataFrame:
         .filter("n > 1")
         .select("payload_digest", "n", F.col("first.sequence").alias("first_sequence"), F.col("first.record_id").alias("first_id"))
     )
-    return join_per_key(records, firsts, ["payload_digest"], "n", "record_id")
+    return join_per_key(records, stored(firsts, "repeated-payloads"), ["payload_digest"], "n", "record_id")
 
 
 def _warc_record(row) -> bytes:
