@@ -49,8 +49,8 @@ _UP, _DOWN = np.ones(1, np.uint64), np.ones(1, np.uint64)
 def text_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Index of the text and 32-bit feature of every distinct word and word beginning in texts.
 
-    One that a text has more than once gives a second feature. Hashes are
-    polynomials of the code points, taken from prefix sums.
+    One that a text has twice gives a second feature, and a third one at three
+    times. Hashes are polynomials of the code points, taken from prefix sums.
     """
     global _UP, _DOWN
     joined = "\n".join(texts).lower() if all(len(t) == len(t.lower()) for t in texts) else "\n".join(t.lower() for t in texts)
@@ -74,9 +74,11 @@ def text_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     pairs = np.sort(np.concatenate(owners).astype(np.uint64) << np.uint64(32) | np.concatenate(hashes))
     first = np.append(True, pairs[1:] != pairs[:-1])[: len(pairs)]
     second = np.append(False, first[:-1])[: len(pairs)] & ~first
+    third = np.append(False, second[:-1])[: len(pairs)] & ~first
     owner, feature = (pairs >> np.uint64(32)).astype(np.int64), pairs.astype(np.uint32)
-    again = feature[second] * np.uint32(0x9E3779B1) + np.uint32(1)
-    return np.append(owner[first], owner[second]), np.append(feature[first], again)
+    times = [(first, 0), (second, 1), (third, 2)]
+    features = [(feature[at] + np.uint32(n)) * np.uint32(0x9E3779B1) for at, n in times]
+    return np.concatenate([owner[at] for at, _ in times]), np.concatenate(features)
 
 
 def _groups(texts: list[str]) -> Iterator[list[str]]:
