@@ -126,6 +126,9 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -
     """
     if not toxic or not unlabelled or prior <= 0:
         return Model(np.zeros(0, np.uint32), np.zeros(0), -30.0)
+    common, texts_with = np.unique(np.concatenate(toxic), return_counts=True)
+    common = common[texts_with >= LEAST_TEXTS]
+    toxic, unlabelled = ([np.intersect1d(x, common, assume_unique=True) for x in texts] for texts in (toxic, unlabelled))
     features, which = np.unique(np.concatenate([*toxic, *unlabelled]), return_inverse=True)
     rows = np.repeat(np.arange(len(toxic) + len(unlabelled)), [len(x) for x in (*toxic, *unlabelled)])
     positive = rows < len(toxic)
@@ -134,7 +137,7 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -
     mean = (p * len(toxic) + u * len(unlabelled)) / (len(toxic) + len(unlabelled))
     surprise = (p - u) / np.sqrt(mean * (1 - mean) * (1 / len(toxic) + 1 / len(unlabelled)) + 1e-12)
     chosen = np.sort(np.argsort(-surprise, kind="stable")[:FEATURES])
-    chosen = chosen[(surprise[chosen] > 4) & (p[chosen] > 2 * u[chosen]) & (p[chosen] * len(toxic) >= LEAST_TEXTS)]
+    chosen = chosen[(surprise[chosen] > 4) & (p[chosen] > 2 * u[chosen])]
     place = np.full(len(features), -1)
     place[chosen] = np.arange(len(chosen))
     keep = place[which] >= 0
