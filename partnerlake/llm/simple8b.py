@@ -18,9 +18,10 @@ def pack(values: np.ndarray) -> np.ndarray:
     """values (below 2**60) as words."""
     n = len(values)
     values = np.append(values.astype(np.uint64), np.zeros(60, np.uint64))  # the last word is filled up with zeros
+    least = np.searchsorted(np.uint64(1) << BITS.astype(np.uint64), values, "right").astype(np.int8)  # selector wide enough
     selector = np.full(n, len(COUNTS) - 1)
     for s in range(len(COUNTS) - 2, -1, -1):
-        wide = np.append(0, np.cumsum(values >> np.uint64(BITS[s]) != 0))
+        wide = np.append(np.int32(0), np.cumsum(least > s, dtype=np.int32))
         fits = wide[COUNTS[s] : COUNTS[s] + n] == wide[:n]
         if not fits.any():
             break  # neither do narrower layouts

@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 from partnerlake.llm import shared_files, simple8b
 from partnerlake.llm.byte_bpe import PieceEncoder
@@ -25,6 +25,9 @@ from partnerlake.session import new_workspace
 
 BLOCK_IDS = 1 << 17
 END_ID = 0
+# How tokenizer files write a blank.
+BLANK = "\u0120"
+WORDS_TOGETHER = 500
 MARK = b"IDS8B\0\0\1"
 
 
@@ -35,11 +38,25 @@ class LibraryTokenizer(PieceEncoder):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        tokens = self.tokenizer.get_vocab()
+        self.opens = np.zeros(max(tokens.values(), default=0) + 1, bool)  # ids of tokens that begin with a blank
+        self.opens[[i for token, i in tokens.items() if token.startswith(BLANK)]] = True
 
     def ids_of(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
-        for piece, found in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
+        # words with a blank before them are split alike side by side, so many are encoded as one text
+        words = [p for p in pieces if p[0] == " " and p[1:].isalpha()]
+        groups = [words[i : i + WORDS_TOGETHER] for i in range(0, len(words), WORDS_TOGETHER)]
+        for group, found in zip(groups, self._encoded(["".join(g) for g in groups])):
+            ids = np.array(found.ids, "<u4")
+            cuts = (4 * np.append(np.flatnonzero(self.opens[ids]), len(ids))).tolist()
+            yield from zip(group, map(ids.tobytes().__getitem__, map(slice, cuts, cuts[1:])), strict=True)
+        others = list(set(pieces).difference(words))
+        for piece, found in zip(others, self._encoded(others)):
             yield piece, array("I", found.ids).tobytes()
 
+    def _encoded(self, texts: list[str]) -> list[Encoding]:
+        return self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+
 
 @functools.lru_cache(maxsize=2)
 def _tokenizer(content: str) -> LibraryTokenizer:
