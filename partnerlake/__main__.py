@@ -18,10 +18,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from partnerlake.functions.text import UTF8
 from partnerlake.plans.bronze import bronze_job
 from partnerlake.plans.gold import gold_from_silver
 from partnerlake.plans.refresh import Workspace, full_refresh
-from partnerlake.plans.silver import bronze_view, silver_companies, silver_partners
+from partnerlake.plans.silver import ReadOptions, bronze_view, silver_companies, silver_partners
 from partnerlake.session import apply_recommended_conf, local_session, qualified_path
 from partnerlake.sources.inbox import list_inbox_folder
 from partnerlake.streaming.inbox_stream import start_inbox_landing
@@ -42,7 +43,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--inbox", help="folder of the zipped deliveries")
     parser.add_argument("--local", type=int, help="run on a local session with this many cores")
     parser.add_argument("--poll", help="stream trigger interval; without it the stream lands what is there and stops")
+    parser.add_argument("--charset", default=UTF8, help="charset of the snapshots, such as ISO-8859-1")
     args = parser.parse_args(argv)
+    options = ReadOptions(charset=args.charset)
     spark = _session(args.local)
     ws = Workspace.under(args.root.rstrip("/"))
     if args.command in ("land", "refresh", "stream") and not args.inbox:
@@ -52,13 +55,13 @@ def main(argv: list[str] | None = None) -> int:
         report.show(truncate=False)
     elif args.command == "silver":
         view = bronze_view(spark, ws.bronze)
-        silver_companies(spark, view, ws.silver, ws.serving)
-        silver_partners(spark, view, ws.silver, ws.serving)
+        silver_companies(spark, view, ws.silver, ws.serving, options=options)
+        silver_partners(spark, view, ws.silver, ws.serving, options=options)
     elif args.command == "gold":
         gold_from_silver(spark, ws.silver, ws.gold, ws.serving)
     elif args.command == "refresh":
         inbox = qualified_path(spark, args.inbox)
-        gold = full_refresh(spark, list_inbox_folder(spark, args.inbox), inbox, ws)
+        gold = full_refresh(spark, list_inbox_folder(spark, args.inbox), inbox, ws, options=options)
         print(f"gold_empresas: {gold.count()} rows")
     else:
         query = start_inbox_landing(

@@ -18,12 +18,17 @@ def is_blank_line(line: Column) -> Column:
     return (F.octet_length(line) == 0) | (line == F.lit(bytearray(b"\r")))
 
 
-def decode_line(line: Column, charset: str = UTF8) -> Column:
+def decode_line(line: Column, charset: str | Column = UTF8) -> Column:
     """Decode line bytes and drop one trailing carriage return.
 
     UTF-8 replaces each invalid sequence with U+FFFD, as the CSV reader does;
-    ISO-8859-1 maps every byte to one character, so nothing is replaced.
+    ISO-8859-1 maps every byte to one character, so nothing is replaced. A column
+    as charset names each line's own.
     """
+    if isinstance(charset, Column):
+        other = F.call_function("decode", line, charset)
+        text = F.when(F.upper(charset).isin("UTF-8", "UTF8"), F.make_valid_utf8(line.cast("string"))).otherwise(other)
+        return F.regexp_replace(text, F.lit("\r\\z"), F.lit(""))
     if charset.upper().replace("_", "-") in ("UTF-8", "UTF8"):
         text = F.make_valid_utf8(line.cast("string"))
     else:

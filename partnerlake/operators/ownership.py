@@ -7,9 +7,12 @@ short and a lost executor only recomputes one round.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from partnerlake.operators.profile import any_foreign_partner
 from partnerlake.operators.skew import salted_join
 from partnerlake.session import materialize
 
@@ -66,6 +69,27 @@ def ownership_ancestors(edges: DataFrame) -> DataFrame:
     return found.select("cnpj", "ancestor", F.col("depth").cast("int").alias("depth"))
 
 
+def indirect_foreign_partners(companies: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each company id with the nearest id, itself or an owner along a chain, that has a foreign partner.
+
+    foreign_depth is the number of owner links to it, foreign_cnpj the least such
+    id; both are NULL where there is none. A breadth-first search from the
+    companies with foreign partners: each round adds those owned by the last
+    round's and not reached before, so it ends in rings as well.
+    """
+    links = materialize(company_owner_edges(companies, partners).select("owner_cnpj", "owned_cnpj"), "owner-edges")
+    flags = any_foreign_partner(partners).filter(F.col("cnpj").isNotNull())
+    direct = flags.filter("flag_socio_estrangeiro").select("cnpj", F.lit(0).alias("foreign_depth"), F.col("cnpj").alias("foreign_cnpj"))
+    rounds = [materialize(direct, "foreign-owners")]
+    while not rounds[-1].isEmpty():
+        last = rounds[-1].select(F.col("cnpj").alias("owner_cnpj"), "foreign_cnpj")
+        reached = salted_join(links, last, "owner_cnpj").groupBy(F.col("owned_cnpj").alias("cnpj")).agg(F.min("foreign_cnpj").alias("foreign_cnpj"))
+        seen = functools.reduce(DataFrame.unionByName, [r.select("cnpj") for r in rounds])
+        new = reached.join(seen, "cnpj", "left_anti").select("cnpj", F.lit(len(rounds)).alias("foreign_depth"), "foreign_cnpj")
+        rounds.append(materialize(new, "foreign-owners"))
+    return flags.select("cnpj").join(functools.reduce(DataFrame.unionByName, rounds), "cnpj", "left")
+
+
 def _star_round(edges: DataFrame) -> DataFrame:
     """One large-star then small-star round over undirected edges (u, v), u != v.
 

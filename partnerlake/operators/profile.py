@@ -39,7 +39,12 @@ def flag_foreign_rows(partners: DataFrame, foreign_code: str = FOREIGN_CODE) ->
 
 def partner_aggregate(partners: DataFrame, foreign_code: str = FOREIGN_CODE) -> DataFrame:
     """One row per partner cnpj (NULL is one group): row count and any-foreign flag."""
-    return partners.groupBy("cnpj").agg(
+    return partner_aggregate_by(partners, ["cnpj"], foreign_code)
+
+
+def partner_aggregate_by(partners: DataFrame, keys: Sequence[str], foreign_code: str = FOREIGN_CODE) -> DataFrame:
+    """partner_aggregate within the groups of keys."""
+    return partners.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("qtde_socios"),
         F.bool_or(foreign_indicator(F.col("codigo_qualificacao_socio"), foreign_code)).alias(
             "flag_socio_estrangeiro"

@@ -14,23 +14,28 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from partnerlake.functions.flags import FOREIGN_CODE
-from partnerlake.operators import diff, ownership, profile, quality, reports, snapshots
+from partnerlake.operators import diff, masked, ownership, profile, quality, reports, snapshots
 from partnerlake.plans.bronze import bronze_job as land_archives
-from partnerlake.plans.bronze import bronze_land_lines, pending_archives, read_ledger, BronzeStore
+from partnerlake.plans.bronze import bronze_land_lines
 from partnerlake.plans.gold import gold_as_of as gold_as_of_view
 from partnerlake.plans.gold import GOLD_LAYER, gold_job
+from partnerlake.plans.history import profile_history as history_of
 from partnerlake.plans.refresh import Workspace
 from partnerlake.plans.refresh import full_refresh as run_full_refresh
 from partnerlake.plans.silver import (
     BronzeView,
+    ReadOptions,
     bronze_view,
     parse_listed,
     silver_companies as run_silver_companies,
     silver_companies_from_list as run_silver_companies_from_list,
     silver_partners as run_silver_partners,
+    silver_partners_from_list as run_silver_partners_from_list,
 )
+from partnerlake.schemas import COMPANY_FIELDS
 from partnerlake.session import new_workspace
 from partnerlake.sources import delimited
 from partnerlake.sources.archives import describe_archives
@@ -234,6 +239,16 @@ def ownership_ancestors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ownership.ownership_ancestors(edges)
 
 
+def indirect_foreign_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest company with a foreign partner behind each company id."""
+    return ownership.indirect_foreign_partners(_companies(spark, tables_dir), _partners(spark, tables_dir))
+
+
+def masked_partner_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Full documents recovered for partners listed with a masked one."""
+    return masked.masked_partner_matches(_partners(spark, tables_dir))
+
+
 def company_groups_by_shared_partner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected groups of ids sharing an unmasked partner document."""
     return ownership.company_groups_by_shared_partner(_partners(spark, tables_dir))
@@ -332,6 +347,28 @@ def silver_companies_from_list(spark: SparkSession, tables_dir: str) -> DataFram
     return run_silver_companies_from_list(spark, view, _candidates(spark, tables_dir, "empresas"), ws.silver)
 
 
+def silver_partners_from_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver partners from every candidate partner snapshot, published as `socio`."""
+    view = _stored_bronze(spark, tables_dir)
+    ws = Workspace.under(new_workspace(spark, "silver-list"))
+    return run_silver_partners_from_list(spark, view, _candidates(spark, tables_dir, "socio"), ws.silver, ws.serving)
+
+
+def silver_with_read_options(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver companies of every candidate, each file in its own charset, capital exact to the cent."""
+    view = _stored_bronze(spark, tables_dir)
+    ws = Workspace.under(new_workspace(spark, "silver-options"))
+    exact = tuple((n, T.DecimalType(18, 2) if n == "capital_social" else t) for n, t in COMPANY_FIELDS)
+    options = ReadOptions(charset=delimited.file_charsets(view.lines), company_fields=exact)
+    ids = _candidates(spark, tables_dir, "empresas")
+    return run_silver_companies_from_list(spark, view, ids, ws.silver, options=options)
+
+
+def profile_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Periods in which each company's Gold state held, over all deliveries."""
+    return history_of(_stored_bronze(spark, tables_dir))
+
+
 def gold_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold from the snapshots that were latest on 2024-09-01 UTC."""
     return gold_as_of_view(_stored_bronze(spark, tables_dir), F.lit(GOLD_AS_OF).cast("timestamp"))
@@ -407,12 +444,6 @@ def ingest_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     return second.select("path")
 
 
-def pending_after_landing(spark: SparkSession, tables_dir: str, bronze_dir: str) -> DataFrame:
-    """Matching archives still pending against the ledger of a Bronze store."""
-    ledger = read_ledger(spark, BronzeStore(bronze_dir))
-    return pending_archives(_archives(spark, tables_dir), INBOX_DIR, ledger).select("path")
-
-
 def full_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the stored inbox on top of the stored Bronze, then Silver and Gold, published."""
     ws = Workspace.under(new_workspace(spark, "refresh"))

@@ -14,6 +14,8 @@ from partnerlake.plans.gold import GOLD_LAYER, GOLD_SERVING, gold_job
 from partnerlake.plans.silver import (
     COMPANY_SERVING,
     PARTNER_SERVING,
+    AS_DELIVERED,
+    ReadOptions,
     bronze_view,
     silver_companies,
     silver_partners,
@@ -55,8 +57,14 @@ def _record_built_from(spark: SparkSession, ws: Workspace, latest: dict[str, int
 def _register_serving(spark: SparkSession, ws: Workspace, fmt: str) -> None:
     """Name the existing serving copies in this session's catalog, without rewriting them."""
     for name in (COMPANY_SERVING, PARTNER_SERVING, GOLD_SERVING):
-        if not spark.catalog.tableExists(name):
-            spark.catalog.createTable(name, path=f"{ws.serving}/{name}", source=fmt)
+        path = f"{ws.serving}/{name}"
+        if spark.catalog.tableExists(name):
+            # the name may still stand for another workspace's copy
+            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+        else:
+            spark.catalog.createTable(name, path=path, source=fmt)
 
 
 def full_refresh(
@@ -68,6 +76,7 @@ def full_refresh(
     base_lines: DataFrame | None = None,
     run_ts: dt.datetime | None = None,
     fmt: str = DEFAULT_FORMAT,
+    options: ReadOptions = AS_DELIVERED,
 ) -> DataFrame:
     """Land new archives, rebuild both Silver tables and Gold, and publish all three.
 
@@ -75,6 +84,7 @@ def full_refresh(
     no snapshot raises and leaves Silver and Gold untouched. When the latest
     snapshots are the ones the layers were last built from (a rerun with no new
     delivery), no table is rewritten: the serving tables are only named again.
+    With read options of the caller's own, the tables are always rewritten.
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     if base_files is not None:
@@ -86,11 +96,12 @@ def full_refresh(
     bronze_job(spark, listing, inbox_dir, ws.bronze, run_ts)
     view = bronze_view(spark, ws.bronze, base_files, base_lines)
     latest = pick_latest_ids(view.files, ("empresas", "socio"))
-    if _built_from(spark, ws) == latest:
+    if options == AS_DELIVERED and _built_from(spark, ws) == latest:
         _register_serving(spark, ws, fmt)
         return layer_scan(spark, f"{ws.gold}/{GOLD_LAYER}", fmt)
-    companies = silver_companies(spark, view, ws.silver, ws.serving, fmt, latest["empresas"])
-    partners = silver_partners(spark, view, ws.silver, ws.serving, fmt, latest["socio"])
+    companies = silver_companies(spark, view, ws.silver, ws.serving, fmt, latest["empresas"], options)
+    partners = silver_partners(spark, view, ws.silver, ws.serving, fmt, latest["socio"], options)
     gold = gold_job(spark, companies, partners, ws.gold, ws.serving, fmt)
-    _record_built_from(spark, ws, latest)
+    # no snapshot has an id of NULL, so a later run without these options rebuilds
+    _record_built_from(spark, ws, latest if options == AS_DELIVERED else dict.fromkeys(latest))
     return gold

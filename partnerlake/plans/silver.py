@@ -14,12 +14,31 @@ from partnerlake.sources.delimited import company_csv_scan, partner_csv_scan
 from partnerlake.sources.loose import loose_snapshot_files, loose_snapshot_lines, numbered_lines
 from partnerlake.sources.tables import DEFAULT_FORMAT, layer_overwrite, layer_scan, publish_table
 from partnerlake.functions.text import UTF8
+from partnerlake.schemas import COMPANY_FIELDS, PARTNER_FIELDS
 
 # Layer folder and serving table name of each Silver table.
 COMPANY_LAYER, COMPANY_SERVING = "empresa", "empresa"
 PARTNER_LAYER, PARTNER_SERVING = "socio", "socio"
 
 
+@dataclass(frozen=True)
+class ReadOptions:
+    """How snapshots are read: their charset, or each file's own, and the columns' types."""
+
+    charset: str | DataFrame = UTF8  # a name, or (file_id, charset)
+    company_fields: tuple = COMPANY_FIELDS
+    partner_fields: tuple = PARTNER_FIELDS
+
+    def scan(self, category: str, lines: DataFrame, file_ids, keep_meta: bool) -> DataFrame:
+        """Typed rows of snapshots of a category."""
+        if category == "empresas":
+            return company_csv_scan(lines, file_ids, self.charset, keep_meta, self.company_fields)
+        return partner_csv_scan(lines, file_ids, self.charset, keep_meta, self.partner_fields)
+
+
+AS_DELIVERED = ReadOptions()
+
+
 @dataclass(frozen=True)
 class BronzeView:
     """Snapshot files and their lines, from stored listings and/or a landing store."""
@@ -95,30 +114,28 @@ def parse_latest(
     view: BronzeView,
     category: str,
     as_of: Column | None = None,
-    charset: str = UTF8,
+    options: ReadOptions = AS_DELIVERED,
     file_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Typed rows of the latest snapshot of a category (or of file_ids when given);
     raises if there is none."""
     ids = list(file_ids) if file_ids is not None else pick_snapshot_ids(view.files, category, as_of)
-    scan = company_csv_scan if category == "empresas" else partner_csv_scan
-    return scan(view.lines_for(ids), ids, charset, keep_meta=False)
+    return options.scan(category, view.lines_for(ids), ids, keep_meta=False)
 
 
 def parse_listed(
-    view: BronzeView, category: str, file_ids: Sequence[int] | DataFrame, charset: str = UTF8
+    view: BronzeView, category: str, file_ids: Sequence[int] | DataFrame, options: ReadOptions = AS_DELIVERED
 ) -> DataFrame:
     """Typed rows (with file_id, line_no) of an explicit list of snapshots of a category.
 
     file_ids is a literal list, or a DataFrame with a file_id column when the
     list is long; either way every id must be a candidate of the category.
     """
-    scan = company_csv_scan if category == "empresas" else partner_csv_scan
     if isinstance(file_ids, DataFrame):
         ids_df = check_candidate_frame(view.files, category, file_ids)
-        return scan(view.lines, ids_df, charset, keep_meta=True)
+        return options.scan(category, view.lines, ids_df, keep_meta=True)
     ids = check_candidate_ids(view.files, category, file_ids)
-    return scan(view.lines_for(ids), ids, charset, keep_meta=True)
+    return options.scan(category, view.lines_for(ids), ids, keep_meta=True)
 
 
 def write_and_publish(
@@ -137,9 +154,10 @@ def silver_companies(
     serving_dir: str,
     fmt: str = DEFAULT_FORMAT,
     file_id: int | None = None,
+    options: ReadOptions = AS_DELIVERED,
 ) -> DataFrame:
     """Parse the latest company snapshot (or file_id), replace Silver companies, publish `empresa`."""
-    df = parse_latest(view, "empresas", file_ids=None if file_id is None else [file_id])
+    df = parse_latest(view, "empresas", options=options, file_ids=None if file_id is None else [file_id])
     return write_and_publish(spark, df, f"{silver_dir}/{COMPANY_LAYER}", COMPANY_SERVING, f"{serving_dir}/{COMPANY_SERVING}", fmt)
 
 
@@ -150,9 +168,10 @@ def silver_partners(
     serving_dir: str,
     fmt: str = DEFAULT_FORMAT,
     file_id: int | None = None,
+    options: ReadOptions = AS_DELIVERED,
 ) -> DataFrame:
     """Parse the latest partner snapshot (or file_id), replace Silver partners, publish `socio`."""
-    df = parse_latest(view, "socio", file_ids=None if file_id is None else [file_id])
+    df = parse_latest(view, "socio", options=options, file_ids=None if file_id is None else [file_id])
     return write_and_publish(spark, df, f"{silver_dir}/{PARTNER_LAYER}", PARTNER_SERVING, f"{serving_dir}/{PARTNER_SERVING}", fmt)
 
 
@@ -162,9 +181,24 @@ def silver_companies_from_list(
     file_ids: Sequence[int] | DataFrame,
     silver_dir: str,
     fmt: str = DEFAULT_FORMAT,
+    options: ReadOptions = AS_DELIVERED,
 ) -> DataFrame:
     """Silver companies as the union of listed snapshots, each with its own header dropped."""
-    df = parse_listed(view, "empresas", file_ids)
+    df = parse_listed(view, "empresas", file_ids, options)
     path = f"{silver_dir}/{COMPANY_LAYER}"
     layer_overwrite(df, path, fmt)
     return layer_scan(spark, path, fmt)
+
+
+def silver_partners_from_list(
+    spark: SparkSession,
+    view: BronzeView,
+    file_ids: Sequence[int] | DataFrame,
+    silver_dir: str,
+    serving_dir: str,
+    fmt: str = DEFAULT_FORMAT,
+    options: ReadOptions = AS_DELIVERED,
+) -> DataFrame:
+    """Silver partners as the union of listed snapshots, for split deliveries; published as `socio`."""
+    df = parse_listed(view, "socio", file_ids, options)
+    return write_and_publish(spark, df, f"{silver_dir}/{PARTNER_LAYER}", PARTNER_SERVING, f"{serving_dir}/{PARTNER_SERVING}", fmt)

@@ -12,8 +12,11 @@ Rules, applied per snapshot file:
 * fields bind by position; missing ones are NULL and extra ones ignored;
   empty and `""` fields are NULL; strings keep their spaces;
 * integers are an optional minus sign and digits within range, else NULL;
-  floats are a decimal number with a point, else NULL, rounded to the nearest
-  32-bit float.
+  floats and decimals are a decimal number, its point optional and outer spaces
+  ignored, else NULL; they are rounded to the nearest value of the type.
+
+A charset is a name for all files, or a DataFrame (file_id, charset) with each
+file's own.
 
 Everything runs as JVM expressions. The only cross-line step is finding each
 file's header line: an aggregate of one row per file over its first lines,
@@ -41,6 +44,7 @@ FLOAT_PATTERN = "^-?([0-9]+([.][0-9]*)?|[.][0-9]+)\\z"
 
 # Header lines are looked for in lines up to this number first, then in all lines.
 HEADER_PROBE_LINES = 1024
+FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 
 
 def split_fields(text: Column) -> Column:
@@ -57,11 +61,12 @@ def unquote(raw: Column) -> Column:
 
 
 def typed_value(value: Column, data_type: T.DataType) -> Column:
-    """Apply the integer and float rules; strings pass unchanged."""
+    """Apply the integer and decimal-number rules; strings pass unchanged."""
     if isinstance(data_type, T.IntegerType):
         return F.when(value.rlike(INT_PATTERN), value.try_cast("int"))
-    if isinstance(data_type, T.FloatType):
-        return F.when(value.rlike(FLOAT_PATTERN), value.try_cast("float"))
+    if isinstance(data_type, FRACTIONAL):
+        number = F.trim(value)
+        return F.when(number.rlike(FLOAT_PATTERN), number.try_cast(data_type))
     return value
 
 
@@ -88,8 +93,16 @@ def header_lines(lines: DataFrame, probe_lines: int = HEADER_PROBE_LINES) -> Dat
     return found.unionByName(deep)
 
 
-def data_lines(lines: DataFrame, file_ids: DataFrame | Sequence[int] | None = None) -> DataFrame:
-    """Non-blank lines after each file's header: (file_id, line_no, line).
+def file_charsets(lines: DataFrame) -> DataFrame:
+    """(file_id, charset): ISO-8859-1 for files with any line that isn't valid UTF-8, else UTF-8."""
+    valid = F.bool_and(is_valid_utf8_bytes(F.col("line")))
+    return lines.groupBy("file_id").agg(F.when(valid, F.lit(UTF8)).otherwise(F.lit("ISO-8859-1")).alias("charset"))
+
+
+def data_lines(
+    lines: DataFrame, file_ids: DataFrame | Sequence[int] | None = None, charset: str | DataFrame = UTF8
+) -> DataFrame:
+    """Non-blank lines after each file's header: (file_id, line_no, line, charset).
 
     file_ids restricts the files: a literal list (pushed to the scan, and to
     partition pruning on a partitioned store) or a DataFrame of ids. Lines of
@@ -97,15 +110,19 @@ def data_lines(lines: DataFrame, file_ids: DataFrame | Sequence[int] | None = No
     """
     restricted = _restrict(lines.select("file_id", "line_no", "line"), file_ids)
     kept = restricted.filter(~is_blank_line(F.col("line")))
-    body = salted_join(kept, header_lines(restricted), "file_id")
-    return body.filter(F.col("line_no") > F.col("_header")).select("file_id", "line_no", "line")
+    headers = header_lines(restricted)
+    if isinstance(charset, DataFrame):
+        headers = headers.join(charset.select("file_id", "charset"), "file_id", "left")
+    body = salted_join(kept, headers, "file_id").filter(F.col("line_no") > F.col("_header"))
+    named = F.coalesce("charset", F.lit(UTF8)) if isinstance(charset, DataFrame) else F.lit(charset)
+    return body.select("file_id", "line_no", "line", named.alias("charset"))
 
 
 def parse_lines(
-    body: DataFrame, fields: Sequence[tuple[str, T.DataType]], charset: str = UTF8, keep_meta: bool = True
+    body: DataFrame, fields: Sequence[tuple[str, T.DataType]], charset: str | DataFrame = UTF8, keep_meta: bool = True
 ) -> DataFrame:
     """Typed rows of data lines; keeps file_id and line_no when keep_meta."""
-    text = decode_line(F.col("line"), charset)
+    text = decode_line(F.col("line"), F.col("charset") if isinstance(charset, DataFrame) else charset)
     split = body.select("file_id", "line_no", split_fields(text).alias("_f"))
     values = [
         typed_value(unquote(F.get(F.col("_f"), i)), t).cast(t).alias(name) for i, (name, t) in enumerate(fields)
@@ -114,14 +131,18 @@ def parse_lines(
     return split.select(*meta, *values)
 
 
-def company_csv_scan(lines: DataFrame, file_ids=None, charset: str = UTF8, keep_meta: bool = True) -> DataFrame:
-    """Typed company rows of the given snapshot files."""
-    return parse_lines(data_lines(lines, file_ids), COMPANY_FIELDS, charset, keep_meta)
+def company_csv_scan(
+    lines: DataFrame, file_ids=None, charset: str | DataFrame = UTF8, keep_meta: bool = True, fields=COMPANY_FIELDS
+) -> DataFrame:
+    """Typed company rows of the given snapshot files; fields gives the columns' names and types."""
+    return parse_lines(data_lines(lines, file_ids, charset), fields, charset, keep_meta)
 
 
-def partner_csv_scan(lines: DataFrame, file_ids=None, charset: str = UTF8, keep_meta: bool = True) -> DataFrame:
-    """Typed partner rows of the given snapshot files."""
-    return parse_lines(data_lines(lines, file_ids), PARTNER_FIELDS, charset, keep_meta)
+def partner_csv_scan(
+    lines: DataFrame, file_ids=None, charset: str | DataFrame = UTF8, keep_meta: bool = True, fields=PARTNER_FIELDS
+) -> DataFrame:
+    """Typed partner rows of the given snapshot files; fields gives the columns' names and types."""
+    return parse_lines(data_lines(lines, file_ids, charset), fields, charset, keep_meta)
 
 
 def line_quarantine(
@@ -139,7 +160,7 @@ def line_quarantine(
         F.size("_f") != len(fields), F.concat(F.lit("field_count:"), F.size("_f").cast("string"))
     )
     for i, (name, t) in enumerate(fields):
-        if isinstance(t, (T.IntegerType, T.FloatType)):
+        if isinstance(t, (T.IntegerType, *FRACTIONAL)):
             v = unquote(F.get(F.col("_f"), i))
             reason = reason.when(v.isNotNull() & typed_value(v, t).isNull(), F.lit(f"bad_number:{name}"))
     return split.select("file_id", "line_no", "line", reason.alias("reason")).filter(F.col("reason").isNotNull())

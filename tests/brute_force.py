@@ -67,6 +67,7 @@ def typed(v, t):
             x = int(v)
             return x if -(2**31) <= x < 2**31 else None
         return None
+    v = v.strip(" ")
     if FLOAT_RE.fullmatch(v):
         return float(np.float32(v))
     return None

@@ -3,9 +3,11 @@
 import brute_force as bf
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from compare import assert_same, spark_rows
 from partnerlake.plans import folder_runs as fr
+from partnerlake.schemas import COMPANY_FIELDS
 from partnerlake.sources import delimited
 
 HEADER = b"cnpj;razao_social;natureza_juridica;qualificacao_responsavel;capital_social;cod_porte"
@@ -19,8 +21,8 @@ DIRTY = [
     (b"00000005;LONG;2062;49;1;03;extra", ("LONG", 2062, 49, 1.0, "03")),
     (b'"00000006";"A;B";"2062";"05";"16777217";"3"', ("A;B", 2062, 5, 16777216.0, "3")),
     (b'00000007;"";;;;', (None, None, None, None, None)),
-    # space-padded numbers are not numbers, for floats as for integers
-    (b"00000008;SP; 7;1; 1; 03", ("SP", None, 1, None, " 03")),
+    # outer spaces are ignored in decimal numbers, not in integers
+    (b"00000008;SP; 7;1; 1; 03", ("SP", None, 1, 1.0, " 03")),
     (b"00000009;CR;1;2;3.5;01\r", ("CR", 1, 2, 3.5, "01")),
     (b"00000010;BIG;99999999999;-4;-2.;05", ("BIG", None, -4, -2.0, "05")),
 ]
@@ -130,3 +132,16 @@ def test_header_far_into_a_file(spark):
     rows += [(3, 5, b"")]
     lines = spark.createDataFrame([(f, n, bytearray(b)) for f, n, b in rows], "file_id bigint, line_no bigint, line binary")
     assert sorted(r["cnpj"] for r in delimited.company_csv_scan(lines).collect()) == ["1", "2", "3"]
+
+
+def test_each_file_in_its_own_charset_with_exact_capital(spark):
+    # made-up lines; the name in the first file is ISO-8859-1, in the second UTF-8
+    capitals = [b"16777217.25", b"0.005", b"-0.005", b"1000,50", b" 1", b"1" * 17, b"9" * 60]
+    first = [HEADER, b"1;JO\xc3O;1;1;1;01"]
+    second = [HEADER, "2;JO\u00c3O;1;1;1;01".encode()] + [b"3;N;1;1;" + c + b";01" for c in capitals]
+    lines = _lines(spark, first, 1).unionByName(_lines(spark, second, 2))
+    exact = tuple((n, T.DecimalType(18, 2) if n == "capital_social" else t) for n, t in COMPANY_FIELDS)
+    rows = delimited.company_csv_scan(lines, [1, 2], delimited.file_charsets(lines), fields=exact).orderBy("file_id", "line_no").collect()
+    assert [r["razao_social"] for r in rows[:2]] == ["JO\u00c3O"] * 2
+    want = ["16777217.25", "0.01", "-0.01", None, "1.00", None, None]
+    assert [None if r["capital_social"] is None else str(r["capital_social"]) for r in rows[2:]] == want

@@ -62,3 +62,32 @@ def test_labels_are_least_nodes(spark):
         linked = {n for u, v in edges if u != v for n in (u, v)}
         got = {r["node"]: r["label"] for r in connected_labels(spark.createDataFrame(edges, "u string, v string")).collect()}
         assert got == {n: label[n] for n in linked}
+
+
+def test_indirect_foreign_partners(spark, tables_dir):
+    partners = bf.read(tables_dir, "partners")
+    owners = {}
+    for owner, owned in bf.owner_edges(bf.read(tables_dir, "companies"), partners):
+        owners.setdefault(owned, set()).add(owner)
+    direct = {r["cnpj"] for r in partners if r["codigo_qualificacao_socio"] == "foreign"}
+    want = []
+    for start in {r["cnpj"] for r in partners} - {None}:
+        level, seen, depth = {start}, {start}, 0
+        while level and not level & direct:
+            level = {o for c in level for o in owners.get(c, ())} - seen
+            seen |= level
+            depth += 1
+        want.append((start, depth, min(level & direct)) if level else (start, None, None))
+    assert_same(spark_rows(fr.indirect_foreign_partners(spark, tables_dir)), want)
+
+
+def test_foreign_partner_behind_a_ring(spark):
+    # a owns b owns c owns a; f, with a foreign partner, owns a; g owns itself
+    links = [("a", "b"), ("b", "c"), ("c", "a"), ("f", "a"), ("g", "g")]
+    rows = [(owned, 1, "n", owner, "49") for owner, owned in links] + [("f", 2, "n", "x", "foreign")]
+    partners = spark.createDataFrame(
+        rows, "cnpj string, tipo_socio int, nome_socio string, documento_socio string, codigo_qualificacao_socio string"
+    )
+    companies = spark.createDataFrame([(c,) for c in "abcfg"], "cnpj string")
+    got = spark_rows(ownership.indirect_foreign_partners(companies, partners))
+    assert sorted(got, key=str) == [("a", 1, "f"), ("b", 2, "f"), ("c", 3, "f"), ("f", 0, "f"), ("g", None, None)]
