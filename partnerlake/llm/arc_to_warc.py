@@ -216,4 +216,5 @@ def _record_frame(rows: list[tuple]) -> pd.DataFrame:
 def arc_to_warc(spark: SparkSession, archives: DataFrame, sequence_header: str) -> DataFrame:
     """Convert archives (name, content), write them as WARC, and return the records read back."""
     folder = new_workspace(spark, "warc")
-    return read_warc(write_warc(with_revisits(convert_archives(archives, sequence_header)), folder))
+    records = stored(convert_archives(archives, sequence_header), "converted")
+    return read_warc(write_warc(with_revisits(records), folder))
