@@ -243,6 +243,25 @@ def test_licenses_by_canonical_digest(spark):
     assert got == {(0, "MIT", True), (1, "MIT", False), (5, "ISC", True)}
 
 
+def test_licenses_with_titles_and_inside_documents(spark):
+    mit = license_texts.TEXTS["MIT"]
+    files = {path.stem: path.read_text() for path in license_texts.TEXT_FILES.glob("*.txt")}
+    apache = files["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Someone")
+    gpl = files["GPL-2.0"].replace("51 Franklin Street", "59 Temple Place")
+    texts = {
+        "title": ("MIT License\n\nCopyright (c) 2020 Someone\n\n" + mit, "MIT", True),
+        "readme": ("# Tool\n\nIt works.\n\n## License\n\n" + mit + "\n\n## Thanks\n\nTo all.", "MIT", False),
+        "comment": ("#!/bin/sh\n" + "".join(f"# {line}\n" for line in mit.split("\n")) + "exit 0", "MIT", False),
+        "wrapped": (" ".join(apache.split("\n\n")[0].split()) + "\n\n" + "\n\n".join(" ".join(p.split()) for p in apache.split("\n\n")[1:]), "Apache-2.0", True),
+        "address": (gpl, "GPL-2.0", False),
+        "bullets": ("BSD 3-Clause License\n\n" + re.sub(r"(?m)^[123]\.", " *", files["BSD-3-Clause"]), "BSD-3-Clause", True),
+        **{name: (text, name, True) for name, text in files.items()},
+    }
+    docs = spark.createDataFrame([(k, v[0]) for k, v in texts.items()], "doc_id string, text string")
+    got = {(r["doc_id"], r["license_id"], r["whole_text"], r["passages"]) for r in license_texts.find_licenses(docs, license_texts.known_licenses(spark)).collect()}
+    assert got == {(k, name, whole, 1) for k, (_, name, whole) in texts.items()}
+
+
 def _arc(version, pages):
     fields = {1: "URL IP-address Archive-date Content-type Archive-length",
               2: "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"}
