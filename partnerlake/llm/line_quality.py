@@ -1,7 +1,7 @@
 """Quality rules for documents, with lines that recur across a host's documents.
 
-Lines are normalised and hashed; the number of a host's documents that hold a
-line tells boilerplate from text. A document is rejected when little is left of
+Lines are normalised and hashed; the number of a host's different documents
+that hold a line tells boilerplate from text, copies of a document count once. A document is rejected when little is left of
 it without such lines, or when the plain rules on words fail.
 """
 
@@ -19,15 +19,17 @@ from partnerlake.llm.hot_keys import join_per_key
 from partnerlake.llm.stored import stored
 
 LEAST_WORDS = 50
-# A line is boilerplate if it is in more than this share of a host's documents, and in this many at least.
-LINE_SHARE = 0.02
+# A line is boilerplate if it is in this many different documents of a host. Lines of fewer than LONG_LINE words
+# recur by chance, so they must also be in more than this share of them.
 LINE_DOCUMENTS = 10
+LONG_LINE = 10
+LINE_SHARE = 0.02
 # A document is depleted if boilerplate holds more than this share of its words.
 DEPLETED_SHARE = 0.5
 
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\v\f\r"
-MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, lines array<long>, line_words array<int>"
+MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, lines array<long>, line_words array<int>, long_lines array<boolean>"
 
 
 def _repeated_words(words: list[bytes], width: int = 3) -> int:
@@ -51,7 +53,7 @@ def _repeated_words(words: list[bytes], width: int = 3) -> int:
 def measure(text: str) -> tuple:
     """The word and line measures of one text, in the order of MEASURES."""
     words = text.encode().split()
-    full, lines, repeats = set(), {}, 0
+    full, lines, long_lines, repeats = set(), {}, {}, 0
     for line in text.split("\n"):
         inside = line.encode().split()
         if inside:
@@ -59,6 +61,7 @@ def measure(text: str) -> tuple:
             full.add(line)
             key = xxhash.xxh3_64_intdigest(b" ".join(inside).lower()) - (1 << 63)
             lines[key] = lines.get(key, 0) + len(inside)
+            long_lines[key] = len(inside) >= LONG_LINE
     return (
         len(words),
         len(text) - sum(map(text.count, BLANKS)),
@@ -67,6 +70,7 @@ def measure(text: str) -> tuple:
         _repeated_words(words),
         list(lines),
         list(lines.values()),
+        list(long_lines.values()),
     )
 
 
@@ -92,17 +96,24 @@ def quality_report(docs: DataFrame, host: str = "source") -> DataFrame:
             F.monotonically_increasing_id().alias("row"),
             "doc_id",
             F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+            F.xxhash64("text").alias("digest"),
             measures(F.col("text")).alias("m"),
-        ).select("row", "doc_id", "host", "m.*"),
+        ).select("row", "doc_id", "host", "digest", "m.*"),
         "line-quality",
     )
-    lines = rows.select("row", "host", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
-        "row", "host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words")
+    zipped = F.explode(F.arrays_zip("lines", "line_words", "long_lines")).alias("l")
+    held = rows.select("row", "host", "digest", zipped).select(
+        "row", "host", "digest", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"), F.col("l.long_lines").alias("long")
+    )
+    lines = held.select("row", "host", "line", "words")
+    common = (
+        held.groupBy("host", "line", "long")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("digest").alias("holders"))
+        .filter(F.col("holders") >= LINE_DOCUMENTS)
     )
-    common = lines.groupBy("host", "line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= LINE_DOCUMENTS)
-    hosts = rows.groupBy("host").agg(F.count(F.lit(1)).alias("n_host"), F.count(F.lit(1)).alias("documents"))
+    hosts = rows.groupBy("host").agg(F.count(F.lit(1)).alias("n_host"), F.count_distinct("digest").alias("documents"))
     common = join_per_key(common, hosts, ["host"], "n_host", "line")
-    common = common.filter(F.col("n") > LINE_SHARE * F.col("documents")).select("host", "line", "n", F.lit(True).alias("common"))
+    common = common.filter(F.col("long") | (F.col("holders") > LINE_SHARE * F.col("documents"))).select("host", "line", "n", F.lit(True).alias("common"))
     removed = (
         join_per_key(lines, common, ["host", "line"], "n", "row")
         .filter("common")

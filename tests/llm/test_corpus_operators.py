@@ -208,6 +208,18 @@ def test_quality_measures_and_common_lines(spark):
     assert got[first]["kept"] and not got[first + 1]["kept"]  # most of the second is the common footer
 
 
+def test_long_common_lines_in_a_large_source(spark):
+    rng = random.Random(3)
+    own = lambda n: " ".join(str(rng.random()) for _ in range(n))
+    passage, short = "this passage stands in a few documents of a large source " * 8, "see you soon"
+    texts = [f"{own(60)}\n{passage}" for _ in range(12)] + [f"{own(60)}\n{short}" for _ in range(12)]
+    texts += [own(60)] * 30 + [own(60) for _ in range(1000)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r["doc_id"]: r for r in line_quality.quality_report(docs).collect()}
+    assert all(not got[i]["kept"] and got[i]["boilerplate_words"] == 88 for i in range(12))
+    assert all(got[i]["kept"] and got[i]["boilerplate_words"] == 0 for i in range(12, len(texts)))
+
+
 def test_toxicity_on_held_out_labels(spark, data_root):
     docs, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     scored = toxicity.toxicity_report(docs, labels).filter("held_out").join(labels, "doc_id").toPandas()
