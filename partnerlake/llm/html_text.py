@@ -4,7 +4,8 @@ Markup settles most of a page: what stands in its article or main element, less
 menus, forms, notices, adverts and the like, is main text. Pages that declare
 no article are settled by their hosts: all such pages' token streams are
 indexed by suffix, cut at SHARED_TOKENS tokens, and text covered by runs that
-other pages of the host repeat is boilerplate.
+other pages of the host repeat is boilerplate. Pages with equal texts count as
+one, so an article stored under several addresses stays whole.
 """
 
 from __future__ import annotations
@@ -23,7 +24,8 @@ from pyspark.sql.types import ArrayType, LongType, StringType
 from partnerlake.llm.hot_keys import join_per_key
 from partnerlake.llm.stored import stored
 
-# A run of this many tokens that SHARED_PAGES pages of a host have is boilerplate.
+# A run of this many tokens is boilerplate if SHARED_PAGES different texts of a host have it, and at least as many
+# as the square root of the number of the host's different texts: large hosts quote passages and repeat phrases.
 SHARED_TOKENS = 8
 SHARED_PAGES = 3
 
@@ -153,17 +155,26 @@ def main_text(pages: DataFrame) -> DataFrame:
     )
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1)), F.lit(""))
     open_pages = parsed.filter(~F.col("declared") & (F.col("text") != ""))
-    suffixes = open_pages.select("row", host.alias("host"), F.posexplode(_suffixes("text")).alias("at", "suffix"))
+    digest = F.xxhash64(F.lower("text")).alias("digest")
+    indexed = open_pages.select("row", host.alias("host"), digest, F.posexplode(_suffixes("text")).alias("at", "suffix"))
+    suffixes = indexed.drop("digest")
+    repeated = (
+        indexed.groupBy("host", "suffix")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("digest").alias("holders"))
+        .filter(F.col("holders") >= SHARED_PAGES)
+    )
+    hosts = (
+        open_pages.select(host.alias("host"), digest)
+        .groupBy("host")
+        .agg(F.count(F.lit(1)).alias("n_host"), F.count_distinct("digest").alias("texts"))
+    )
     shared = (
-        suffixes.select("row", "host", "suffix")
-        .distinct()
-        .groupBy("host", "suffix")
-        .agg(F.count(F.lit(1)).alias("pages"))
-        .filter(F.col("pages") >= SHARED_PAGES)
-        .withColumn("shared", F.lit(True))
+        join_per_key(repeated, hosts, ["host"], "n_host", "suffix")
+        .filter(F.col("holders") >= F.sqrt("texts"))
+        .select("host", "suffix", "n", F.lit(True).alias("shared"))
     )
     covered = (
-        join_per_key(suffixes, shared, ["host", "suffix"], "pages", "row")
+        join_per_key(suffixes, shared, ["host", "suffix"], "n", "row")
         .filter("shared")
         .groupBy("row")
         .agg(F.collect_list("at").alias("positions"))  # of one page

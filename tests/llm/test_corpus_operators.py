@@ -244,6 +244,16 @@ def test_main_text(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in got.values())
 
 
+def test_main_text_of_copies_and_quotes(spark):
+    menu, quote = "Home News Sports Weather Travel Food Music Films", "to be or not to be that is the question"
+    article = "one article that three addresses of the same host have in common"
+    pages = [("a", article)] * 3 + [("b", f"{menu} {i} says {quote if i < 5 else i} end{i}") for i in range(50)]
+    rows = [(i, f"https://{host}.example/{i}", f"<p>{text}</p>") for i, (host, text) in enumerate(pages)]
+    got = {r["page_id"]: r["text"] for r in html_text.main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(3)] == [article] * 3
+    assert [got[i + 3] for i in range(50)] == [f"{i} says {quote if i < 5 else i} end{i}" for i in range(50)]
+
+
 def test_licenses_by_canonical_digest(spark):
     mit = license_texts.TEXTS["MIT"]
     texts = [
