@@ -21,9 +21,9 @@ SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 TERM = r"[^\p{L}]+"
 LEAST_LETTERS = 3
 CONTEXT_CHARS = 60
-# A term discloses a value if it is beside it in this many different contexts
-# and if this share of all documents with the term are such.
-CONTEXTS = 3
+# A term discloses a value if it is beside it in this many different texts and if
+# this share of all texts with the term are such, whether copies count or not.
+LEAST_TEXTS = 3
 DISCLOSURE = 0.5
 
 
@@ -119,29 +119,33 @@ def _mentions(text: Column, spans: Column) -> Column:
     return F.transform(spans, mention)
 
 
-def disclosing_terms(texts: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Terms that disclose a protected value, with the share of their documents that hold it.
+def disclosing_terms(texts: DataFrame) -> DataFrame:
+    """Terms that disclose a protected value, with the share of their texts that hold it beside them.
 
-    texts (text) is the whole corpus; mentions (value, context) are the places
-    of protected values. Copies of a context count once.
+    texts has each different text of the corpus once, with its number of copies.
+    The share is the smaller of that of different texts and that of all copies.
     """
+    spans = personal_spans(F.col("text"))
+    mentions = texts.select(
+        F.xxhash64("text").alias("key"), "copies", F.explode(_mentions(F.col("text"), spans)).alias("m")
+    )
     beside = (
-        mentions.distinct()
-        .select("value", F.explode(_terms(F.col("context"))).alias("term"))
+        mentions.select("key", "copies", "m.value", F.explode(_terms(F.col("m.context"))).alias("term"))
+        .distinct()
         .groupBy("value", "term")
-        .agg(F.count(F.lit(1)).alias("together"))
-        .filter(F.col("together") >= CONTEXTS)
+        .agg(F.count(F.lit(1)).alias("texts"), F.sum("copies").alias("copies"))
+        .filter(F.col("texts") >= LEAST_TEXTS)
         .groupBy("term")
-        .agg(F.max("together").alias("together"))
+        .agg(F.max(F.struct("texts", "copies")).alias("beside"))
     )
     beside = stored(beside, "terms-beside-values")
-    documents = (
-        texts.select(F.explode(_terms(F.col("text"))).alias("term"))
+    every = (
+        texts.select("copies", F.explode(_terms(F.col("text"))).alias("term"))
         .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("documents"))
+        .agg(F.count(F.lit(1)).alias("texts"), F.sum("copies").alias("copies"))
     )
-    share = F.col("together") / F.col("documents")
-    return beside.join(documents, "term").filter(share >= DISCLOSURE).select("term", share.alias("disclosure"))
+    share = F.least(F.col("beside.texts") / F.col("texts"), F.col("beside.copies") / F.col("copies"))
+    return beside.join(every, "term").filter(share >= DISCLOSURE).select("term", share.alias("disclosure"))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -152,9 +156,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     key = F.xxhash64(text)
-    found = docs.select(text.alias("text"), personal_spans(text).alias("spans")).filter(F.size("spans") > 0)
-    mentions = found.select(F.explode(_mentions(F.col("text"), F.col("spans"))).alias("m")).select("m.*")
-    terms = stored(disclosing_terms(docs.select(text.alias("text")), mentions), "disclosing-terms")
+    texts = stored(docs.groupBy(text.alias("text")).agg(F.count(F.lit(1)).alias("copies")), "different-texts")
+    terms = stored(disclosing_terms(texts), "disclosing-terms")
     docs = docs.drop("spans")
     if terms.isEmpty():
         return docs.withColumn("spans", personal_spans(text))

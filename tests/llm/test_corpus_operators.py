@@ -188,6 +188,19 @@ def test_terms_that_disclose_a_value_are_generalised(spark):
     assert clean[25] == "Where is <term>" and clean[7] == texts[7]
 
 
+def test_terms_beside_a_value_in_repeated_text(spark):
+    # names and addresses made up for the test
+    footer = "\nYours, Quillon at desk@x.com"
+    texts = [f"{'abcdefgh'[i] * 5} " + "filler " * 20 + footer for i in range(8)]
+    copied = [f"{'abcde'[i] * 4} met Vandrel at van@y.com by {'klmno'[i] * 4}" for i in range(5)] * 3
+    one_text = ["Only Morwen writes from mor@z.com"] * 9
+    docs = spark.createDataFrame(list(enumerate(texts + copied + one_text)), "doc_id long, text string")
+    clean = {r["doc_id"]: r["text"] for r in personal_data.sanitised(docs).collect()}
+    assert all("Quillon" not in clean[i] for i in range(8))
+    assert all("Vandrel" not in clean[i] for i in range(8, 23))
+    assert all(clean[i] == "Only Morwen writes from <email>" for i in range(23, 32))
+
+
 def test_quality_measures_and_common_lines(spark):
     rng = random.Random(2)
     footer = "All rights belong to the makers of this page " * 8
