@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from partnerlake.llm import (
     arc_to_warc,
     benchmark_overlap,
@@ -67,6 +68,12 @@ def test_byte_pairs_match_tiktoken(spark, corpus):
     assert got == sorted(want, key=str)
 
 
+def test_pipeline_tokens_give_back_the_text(spark):
+    docs, rows = _docs(spark, ODD)
+    got = corpus_pipeline.tokenise(spark, docs, "").select("doc_id", "text").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(((i, text or "") for i, text, *_ in rows), key=str)
+
+
 def test_token_files_round_trip(spark):
     with open(f"{TOKENIZERS}/byte_bpe_50k.json", encoding="utf-8") as f:
         content = f.read()
