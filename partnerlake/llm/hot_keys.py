@@ -16,7 +16,7 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: list[str], count: st
     per_key has one row per key; its column count says how many rows have the
     key. The HOT_KEYS most frequent keys are broadcast, whatever the size of
     the input. Their rows, and rows with a NULL key, are then dealt out by the
-    column spread instead of the key.
+    column spread instead of the key, so rows of one key should differ in it.
     """
     values = [c for c in per_key.columns if c not in keys and c != count]
     hot = per_key.orderBy(F.desc(count), *keys).limit(HOT_KEYS)
@@ -27,7 +27,9 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: list[str], count: st
     marked = rows.join(F.broadcast(hot), keys, "left").withColumn(
         "_part", F.when(F.col("_hot").isNotNull() | no_key, F.abs(F.hash(spread)) % 1_000_000 + 1).otherwise(0)
     )
-    rest = per_key.select(*keys, F.lit(0).alias("_part"), *[F.col(v).alias(f"_rest_{v}") for v in values])
+    # exploded, because the optimiser would turn a plain constant into a filter and shuffle by the keys alone
+    part = F.explode(F.array(F.lit(0))).alias("_part")
+    rest = per_key.select(*keys, part, *[F.col(v).alias(f"_rest_{v}") for v in values])
     joined = marked.join(rest, [*keys, "_part"], "left")
     return joined.select(
         *rows.columns,

@@ -171,9 +171,10 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     )
     form = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
     named = F.when(F.col("_terms").isNotNull(), _matches(text, "term", form, lambda value: F.lit(True)))
-    joined = join_per_key(docs.withColumn("_text_key", key), by_text, ["_text_key"], "n", "_text_key")
+    keyed = docs.withColumn("_text_key", key).withColumn("_row", F.monotonically_increasing_id())
+    joined = join_per_key(keyed, by_text, ["_text_key"], "n", "_row")
     spans = F.concat(personal_spans(text), F.coalesce(named, F.array().cast(SPANS)))
-    return joined.withColumn("spans", spans).drop("_text_key", "_terms")
+    return joined.withColumn("spans", spans).drop("_text_key", "_terms", "_row")
 
 
 def _written(spans: Column) -> Column:
