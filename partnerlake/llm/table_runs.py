@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from partnerlake.llm import (
     benchmark_overlap,
+    bit_plane_clusters,
     byte_bpe,
     html_text,
     license_texts,
@@ -76,3 +77,8 @@ def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in all documents, and the terms that disclose it."""
     return personal_data.personal_data_report(_table(spark, tables_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of all embeddings of 64 components around 16 centroids."""
+    return bit_plane_clusters.cluster_vectors(_table(spark, tables_dir, "embeddings"))
