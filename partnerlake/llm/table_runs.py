@@ -13,6 +13,7 @@ from partnerlake.llm import (
     html_text,
     license_texts,
     line_quality,
+    line_references,
     near_duplicates,
     personal_data,
     token_files,
@@ -82,3 +83,8 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters of all embeddings of 64 components around 16 centroids."""
     return bit_plane_clusters.cluster_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without lines that an earlier document holds."""
+    return line_references.repeated_line_report(_table(spark, tables_dir, "documents"))
