@@ -188,7 +188,11 @@ def mine_hard_negatives(
     usable = vectors.filter(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.col("embedding").isNotNull() & fits)
     scaled = F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("int"))
     rows = usable.select(
-        F.monotonically_increasing_id().alias("row"), "vec_id", F.col("label").cast("long").alias("label"), F.arrow_udf(_bytes, "binary")(scaled).alias("x")
+        F.monotonically_increasing_id().alias("row"),
+        "vec_id",
+        F.col("label").cast("long").alias("label"),
+        F.lit(0).alias("everywhere"),  # the scope of searches in all labels
+        F.arrow_udf(_bytes, "binary")(scaled).alias("x"),
     )
     rows = stored(rows, "scaled-vectors")
     width = max(2, (rows.agg(F.max(F.octet_length("x"))).first()[0] or 0) // 4)
@@ -233,8 +237,7 @@ def mine_hard_negatives(
         return pd.DataFrame(found, columns=columns, dtype="int64")
 
     columns = ["row", "anchor_id", "place", "positive_id", "positive_score", "negative_id", "negative_score"]
-    everywhere = F.lit(0).alias("scope")
-    far = _sharded(rows.select("*", everywhere), paired.select("*", everywhere), "scope", find_negatives, " long, ".join(columns) + " long")
+    far = _sharded(rows, paired, "everywhere", find_negatives, " long, ".join(columns) + " long")
     best = Window.partitionBy("row", "place").orderBy(F.desc("negative_score"), "negative_id")
     ranked = far.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= negatives)
     return ranked.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score")
