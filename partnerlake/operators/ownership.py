@@ -99,7 +99,7 @@ def _star_round(edges: DataFrame) -> DataFrame:
     # large-star: link every larger neighbour of u to the least node of u's closed neighbourhood
     m = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
     # the least node of a big component neighbours all of it: salt hot nodes
-    large = salted_join(both.filter(F.col("v") > F.col("u")), m, "u", "inner").select(
+    large = salted_join(both.filter(F.col("v") > F.col("u")), m, "u").select(
         F.col("v").alias("u"), F.col("m").alias("v")
     )
     # small-star: link u and its smaller neighbours to the least of them; large-star
@@ -107,7 +107,7 @@ def _star_round(edges: DataFrame) -> DataFrame:
     oriented = large
     ms = oriented.groupBy("u").agg(F.min("v").alias("m"))
     moved = (
-        salted_join(oriented, ms, "u", "inner")
+        salted_join(oriented, ms, "u")
         .filter(F.col("v") != F.col("m"))
         .select(F.col("v").alias("u"), F.col("m").alias("v"))
     )
@@ -161,7 +161,7 @@ def company_groups_by_shared_partner(partners: DataFrame) -> DataFrame:
         .distinct()
     )
     least_per_doc = pairs.groupBy("documento_socio").agg(F.min("cnpj").alias("_hub"))
-    links = salted_join(pairs, least_per_doc, "documento_socio", "inner").filter(F.col("cnpj") != F.col("_hub"))
+    links = salted_join(pairs, least_per_doc, "documento_socio").filter(F.col("cnpj") != F.col("_hub"))
     labels = connected_labels(links.select(F.col("cnpj").alias("u"), F.col("_hub").alias("v")))
     nodes = partners.select("cnpj").filter(F.col("cnpj").isNotNull()).distinct()
     labelled = nodes.join(labels.withColumnRenamed("node", "cnpj"), "cnpj", "left").select(
@@ -179,16 +179,3 @@ WHERE tipo_socio = 1 AND cnpj IS NOT NULL
   AND documento_socio IN (SELECT cnpj FROM companies WHERE cnpj IS NOT NULL)
 GROUP BY documento_socio, cnpj
 """
-
-OWNERSHIP_ANCESTORS_SQL = f"""
-WITH RECURSIVE e AS (SELECT DISTINCT owned_cnpj, owner_cnpj FROM ({COMPANY_OWNER_EDGES_SQL}) x),
-walk(cnpj, ancestor, depth) USING KEY (cnpj, ancestor) AS (
-  SELECT owned_cnpj, owner_cnpj, 1 FROM e
-  UNION
-  SELECT w.cnpj, e.owner_cnpj, w.depth + 1
-  FROM walk w JOIN e ON w.ancestor = e.owned_cnpj
-  LEFT JOIN recurring.walk r ON r.cnpj = w.cnpj AND r.ancestor = e.owner_cnpj
-  WHERE r.cnpj IS NULL
-)
-SELECT cnpj, ancestor, CAST(min(depth) AS INT) AS depth FROM walk GROUP BY cnpj, ancestor
-"""

@@ -3,40 +3,51 @@
 Adaptive execution splits a skewed sort-merge join only when both inputs are
 plain shuffle reads. Here the per-key side is usually an aggregate already
 partitioned by the key, which Spark joins without a new shuffle, so that split
-never applies. Instead, the most frequent keys of the large side are found by
-one aggregate over the key column. Their rows are spread over salt buckets by a
-hash of all columns, which a repeated task computes again alike, and the
-per-key side's rows of those keys are copied into every bucket. All other rows
-join in bucket 0. The keys stay a DataFrame, joined by broadcast: it has
-HOT_KEYS rows at most, whatever the size of the input.
+never applies. Instead, the keys of the large side that have more rows than an
+even share of a shuffle partition get buckets, as many as their rows fill such
+shares. Their rows are spread over these buckets by a hash of all columns, which
+a repeated task computes again alike, and the per-key side's rows of those keys
+are copied into every bucket. All other rows join in bucket 0.
+
+Fewer keys than shuffle partitions can exceed an even share, so the hot keys are
+joined by broadcast, whatever the size of the input.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Every key beyond this many holds less than 1 / HOT_KEYS of the rows.
-HOT_KEYS = 1000
-# Buckets a hot key's rows are spread over.
-SALT_BUCKETS = 64
-
 
 def hot_keys(df: DataFrame, key: str) -> DataFrame:
-    """The most frequent non-NULL values of key, with the column _hot."""
+    """The non-NULL values of key with more than an even share of the rows, and their number of _buckets.
+
+    The share is taken from the most frequent keys, one for each shuffle
+    partition: no other key can exceed it, and all buckets together are at most
+    twice as many as there are partitions.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.orderBy(F.desc("_n"), key).limit(HOT_KEYS).select(key, F.lit(True).alias("_hot"))
+    most = counts.orderBy(F.desc("_n"), key).limit(partitions)
+    share = F.sum("_n").over(Window.partitionBy()) / partitions
+    return most.select(key, F.ceil(F.col("_n") / share).cast("int").alias("_buckets")).filter("_buckets > 1")
 
 
-def _salt(df: DataFrame, key: str) -> Column:
+def _salt(df: DataFrame, key: str, partitions: int) -> Column:
     """Bucket of each row: NULL keys match nothing, so they are spread as well."""
-    spread = F.pmod(F.xxhash64(*df.columns), F.lit(SALT_BUCKETS)).cast("int")
-    return F.when(F.col("_hot") | F.col(key).isNull(), spread).otherwise(F.lit(0))
+    buckets = F.when(F.col(key).isNull(), partitions).otherwise(F.coalesce("_buckets", F.lit(1)))
+    return F.pmod(F.xxhash64(*df.columns), buckets).cast("int")
+
+
+def _salted(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.join(hot, key, "left").withColumn("_salt", _salt(df, key, partitions)).drop("_buckets")
 
 
-def _every_bucket() -> Column:
-    buckets = F.sequence(F.lit(0), F.lit(SALT_BUCKETS - 1))
-    return F.explode(F.when(F.col("_hot"), buckets).otherwise(F.array(F.lit(0))))
+def _copied(df: DataFrame, hot: DataFrame, key: str) -> DataFrame:
+    """df with a copy of each row for every bucket of its key."""
+    last = F.coalesce("_buckets", F.lit(1)) - 1
+    return df.join(hot, key, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
 
 
 def salted_join(large: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -49,16 +60,14 @@ def salted_join(large: DataFrame, per_key: DataFrame, key: str, how: str = "inne
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"unsupported join type {how}")
     hot = F.broadcast(hot_keys(large, key))
-    salted = large.join(hot, key, "left").withColumn("_salt", _salt(large, key)).drop("_hot")
-    copied = per_key.join(hot, key, "left").withColumn("_salt", _every_bucket()).drop("_hot")
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    copied = _copied(per_key, hot, key).drop("_buckets")
+    return _salted(large, hot, key).join(copied, [key, "_salt"], how).drop("_salt")
 
 
 def left_join_copies(per_key: DataFrame, large: DataFrame, key: str) -> DataFrame:
     """per_key LEFT JOIN large USING (key), with large's hot keys spread over buckets."""
     hot = F.broadcast(hot_keys(large, key))
-    salted = large.join(hot, key, "left").withColumn("_salt", _salt(large, key)).drop("_hot").withColumn("_found", F.lit(True))
-    copied = per_key.join(hot, key, "left").withColumn("_salt", _every_bucket())
-    joined = copied.join(salted, [key, "_salt"], "left")
+    salted = _salted(large, hot, key).withColumn("_found", F.lit(True))
+    joined = _copied(per_key, hot, key).join(salted, [key, "_salt"], "left")
     # a hot key has rows in large, so buckets without any add nothing
-    return joined.filter(F.col("_hot").isNull() | F.col("_found").isNotNull()).drop("_salt", "_hot", "_found")
+    return joined.filter(F.col("_buckets").isNull() | F.col("_found").isNotNull()).drop("_salt", "_buckets", "_found")

@@ -18,9 +18,8 @@ Rules, applied per snapshot file:
 A charset is a name for all files, or a DataFrame (file_id, charset) with each
 file's own.
 
-Everything runs as JVM expressions. The only cross-line step is finding each
-file's header line: an aggregate of one row per file over its first lines,
-joined back to the lines.
+Everything runs as JVM expressions, and the lines are scanned twice: one
+aggregate finds each file's header line and length, the second scan parses.
 """
 
 from __future__ import annotations
@@ -32,7 +31,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partnerlake.functions.text import UTF8, decode_line, is_blank_line, is_valid_utf8_bytes
-from partnerlake.operators.skew import salted_join
 from partnerlake.schemas import COMPANY_FIELDS, PARTNER_FIELDS
 
 # One field per match, each preceded by the separator: a quoted field that ends
@@ -42,8 +40,8 @@ FIELD_PATTERN = ';("[^"]*+(?:""[^"]*+)*+"(?=;|\\z)|[^;]*)'
 INT_PATTERN = "^-?[0-9]+\\z"
 FLOAT_PATTERN = "^-?([0-9]+([.][0-9]*)?|[.][0-9]+)\\z"
 
-# Header lines are looked for in lines up to this number first, then in all lines.
-HEADER_PROBE_LINES = 1024
+# Lines of a file that one task takes at most, as they are joined with what is known of the file.
+RANGE_LINES = 1 << 20
 FRACTIONAL = (T.FloatType, T.DoubleType, T.DecimalType)
 
 
@@ -70,27 +68,10 @@ def typed_value(value: Column, data_type: T.DataType) -> Column:
     return value
 
 
-def _restrict(lines: DataFrame, file_ids: DataFrame | Sequence[int] | None) -> DataFrame:
-    if file_ids is None:
-        return lines
-    if isinstance(file_ids, DataFrame):
-        return salted_join(lines, file_ids.select("file_id").distinct(), "file_id", "left_semi")
-    return lines.filter(F.col("file_id").isin([int(i) for i in file_ids]))
-
-
-def header_lines(lines: DataFrame, probe_lines: int = HEADER_PROBE_LINES) -> DataFrame:
-    """(file_id, _header): the line_no of each file's first non-blank line.
-
-    Most are among the first lines; that probe filters on line_no, which lets
-    Parquet skip the row groups deep inside large files. Files without a header
-    there are searched in full. A file without lines has no header.
-    """
-    written = lines.filter(~is_blank_line(F.col("line")))
-    first = F.min("line_no").alias("_header")
-    found = written.filter(F.col("line_no") <= probe_lines).groupBy("file_id").agg(first)
-    others = lines.select("file_id").distinct().join(found, "file_id", "left_anti")
-    deep = salted_join(written, others, "file_id", "left_semi").groupBy("file_id").agg(first)
-    return found.unionByName(deep)
+def file_extents(lines: DataFrame) -> DataFrame:
+    """(file_id, _header, _last): the line_no of each file's first non-blank line and of its last line."""
+    written = F.when(~is_blank_line(F.col("line")), F.col("line_no"))
+    return lines.groupBy("file_id").agg(F.min(written).alias("_header"), F.max("line_no").alias("_last"))
 
 
 def file_charsets(lines: DataFrame) -> DataFrame:
@@ -108,12 +89,22 @@ def data_lines(
     partition pruning on a partitioned store) or a DataFrame of ids. Lines of
     large files are spread over tasks.
     """
-    restricted = _restrict(lines.select("file_id", "line_no", "line"), file_ids)
-    kept = restricted.filter(~is_blank_line(F.col("line")))
-    headers = header_lines(restricted)
+    lines = lines.select("file_id", "line_no", "line")
+    if file_ids is not None and not isinstance(file_ids, DataFrame):
+        lines = lines.filter(F.col("file_id").isin([int(i) for i in file_ids]))
+    files = file_extents(lines)
+    if isinstance(file_ids, DataFrame):
+        files = files.join(file_ids.select("file_id").distinct(), "file_id", "left_semi")
     if isinstance(charset, DataFrame):
-        headers = headers.join(charset.select("file_id", "charset"), "file_id", "left")
-    body = salted_join(kept, headers, "file_id").filter(F.col("line_no") > F.col("_header"))
+        files = files.join(charset.select("file_id", "charset"), "file_id", "left")
+    # a range of lines is joined with its file at a time, so that large files are dealt out to many tasks
+    span = F.sequence(F.floor(F.col("_header") / RANGE_LINES), F.floor(F.col("_last") / RANGE_LINES))
+    ranges = files.withColumn("_range", F.explode(span)).drop("_last")
+    written = lines.filter(~is_blank_line(F.col("line"))).withColumn("_range", F.floor(F.col("line_no") / RANGE_LINES))
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if written.rdd.getNumPartitions() < cores:  # few large Parquet row groups: parsing is worth a shuffle
+        written = written.repartition(cores, "file_id", "line_no")
+    body = written.join(ranges, ["file_id", "_range"]).filter(F.col("line_no") > F.col("_header"))
     named = F.coalesce("charset", F.lit(UTF8)) if isinstance(charset, DataFrame) else F.lit(charset)
     return body.select("file_id", "line_no", "line", named.alias("charset"))
 

@@ -107,12 +107,12 @@ def test_quarantine_matches_row_by_row_checks(spark, tables_dir, query, category
 
 
 def test_header_after_many_blank_lines(spark):
-    from partnerlake.sources.delimited import header_lines
+    from partnerlake.sources.delimited import file_extents
 
     raw = [b""] * 9 + [b"\r", HEADER, b"00000001;A;1;1;1;01"]
     lines = _lines(spark, raw, file_id=7).unionByName(_lines(spark, [b"", b""], file_id=8))
-    got = {r["file_id"]: r["_header"] for r in header_lines(lines, probe_lines=4).collect()}
-    assert got == {7: 11}
+    got = {r["file_id"]: (r["_header"], r["_last"]) for r in file_extents(lines).collect()}
+    assert got == {7: (11, 12), 8: (None, 2)}
     rows = delimited.company_csv_scan(lines, [7, 8]).collect()
     assert [(r["file_id"], r["line_no"]) for r in rows] == [(7, 12)]
 
@@ -145,3 +145,10 @@ def test_each_file_in_its_own_charset_with_exact_capital(spark):
     assert [r["razao_social"] for r in rows[:2]] == ["JO\u00c3O"] * 2
     want = ["16777217.25", "0.01", "-0.01", None, "1.00", None, None]
     assert [None if r["capital_social"] is None else str(r["capital_social"]) for r in rows[2:]] == want
+
+
+def test_files_of_several_ranges(spark, monkeypatch):
+    monkeypatch.setattr(delimited, "RANGE_LINES", 3)
+    lines = _lines(spark, [b""] * 4 + [HEADER] + [b"%d;A;1;1;1;01" % i for i in range(20)], 1).unionByName(_lines(spark, [HEADER, b"x;B"], 2))
+    rows = delimited.company_csv_scan(lines, lines.select("file_id")).collect()
+    assert sorted(r["cnpj"] for r in rows) == sorted([str(i) for i in range(20)] + ["x"])

@@ -33,3 +33,9 @@ def test_reports_prune_columns(spark, data_root):
     d = f"{data_root}/sf0.01"
     plan = _plan(fr.partner_type_mix(spark, d))
     assert "ReadSchema: struct<cnpj:string,tipo_socio:int>" in plan
+
+
+def test_csv_scans_read_the_lines_twice(spark, data_root):
+    for scan in (fr.company_csv_scan, fr.partner_csv_scan, fr.company_line_quarantine):
+        plan = _plan(scan(spark, f"{data_root}/sf0.01"))
+        assert plan.count("bronze_lines.parquet") == 2

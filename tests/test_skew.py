@@ -81,7 +81,7 @@ def test_hot_company_copies_are_spread(spark):
     assert tasks > 1
 
 
-def test_salted_joins_match_plain_joins(spark, monkeypatch):
+def test_salted_joins_match_plain_joins(spark):
     from partnerlake.operators import skew
 
     rng = random.Random(3)
@@ -89,11 +89,38 @@ def test_salted_joins_match_plain_joins(spark, monkeypatch):
         [("hot" if i % 3 == 0 else f"k{rng.randrange(50)}" if i % 7 else None, i) for i in range(3000)], "k string, v int"
     )
     per = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), ("zz", 4), (None, 5)], "k string, w int")
-    for hot in (1, 1000):  # only the hottest key salted, or all keys
-        monkeypatch.setattr(skew, "HOT_KEYS", hot)
-        assert skew.hot_keys(large, "k").first()["k"] == "hot"
-        for how in ("inner", "left", "left_semi", "left_anti"):
-            plain = large.join(per, "k", how)
-            assert_same(spark_rows(skew.salted_join(large, per, "k", how), plain.columns), spark_rows(plain))
-        plain = per.join(large, "k", "left")
-        assert_same(spark_rows(skew.left_join_copies(per, large, "k"), plain.columns), spark_rows(plain))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (4, 1000):  # only the hottest key salted, or all keys
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            hot = {r["k"]: r["_buckets"] for r in skew.hot_keys(large, "k").collect()}
+            assert hot["hot"] >= partitions / 3 and (len(hot) == 1) == (partitions == 4)
+            for how in ("inner", "left", "left_semi", "left_anti"):
+                plain = large.join(per, "k", how)
+                assert_same(spark_rows(skew.salted_join(large, per, "k", how), plain.columns), spark_rows(plain))
+            plain = per.join(large, "k", "left")
+            assert_same(spark_rows(skew.left_join_copies(per, large, "k"), plain.columns), spark_rows(plain))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_tasks_of_a_key_grow_with_its_rows(spark):
+    from pyspark.sql import functions as F
+
+    from partnerlake.operators import skew
+
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    tasks = []
+    try:
+        for n in (100, 4_000, 16_000):
+            key = F.when(F.col("id") < n, -1).otherwise(F.col("id"))
+            large = spark.range(20_000).select(key.alias("k"), F.col("id").alias("v"))
+            joined = skew.salted_join(large, large.select("k").distinct(), "k")
+            tasks.append(joined.filter("k = -1").select(F.spark_partition_id()).distinct().count())
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert tasks[0] == 1 and 5 <= tasks[1] <= 10 and tasks[2] > 20
