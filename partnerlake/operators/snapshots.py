@@ -58,13 +58,6 @@ def latest_snapshot(files: DataFrame, as_of: Column | None = None) -> DataFrame:
     return best.select("category", *[F.col(f"_w.{c}").alias(c) for c in keep])
 
 
-def previous_snapshot(files: DataFrame) -> DataFrame:
-    """Per category, the candidate just before the latest one (if any)."""
-    latest = latest_snapshot(files).select("file_id")
-    rest = files.join(latest, "file_id", "left_anti")
-    return latest_snapshot(rest)
-
-
 def snapshot_ranking(files: DataFrame) -> DataFrame:
     """Every candidate numbered from latest (1) to oldest within its category."""
     cands = snapshot_filter(files).select("category", "file_id", "name", "modified_at")

@@ -2,16 +2,16 @@
 
 Layout under `bronze_dir`:
 
-* `lines/kind=line/file_id=<id>/`   member lines (line_no, line), bytes unchanged
-* `lines/kind=status/file_id=<id>/` one status row per attempted archive
-* `ledger/`                         one row per attempt, appended last
-
-A snapshot exists for Silver only once its ledger row says `landed`. Lines are
-written with dynamic partition overwrite keyed by the archive's id (a hash of
-path, length and modification time), so a retried or resumed archive replaces
-its own partial output instead of adding to it. Archives recorded as `landed`
-or `empty` are consumed and skipped by later runs; `failed` ones are attempted
-again. Inbox files are never changed or moved.
+* `runs/run_id=<run>/kind=line/`   member lines of a run's archives, bytes unchanged
+* `runs/run_id=<run>/kind=status/` one status row per archive that the run attempted
+* `ledger/`                        one row per attempt, appended last
+
+Tasks write lines and status rows together, and the run reads its status rows
+once to append them to the ledger, so its work on the driver doesn't depend on
+the number of archives. A snapshot exists for Silver only once its ledger row
+says `landed`: what a stopped run has written is never read. Archives recorded as
+`landed` or `empty` are consumed and skipped by later runs; `failed` ones are
+attempted again. Inbox files are never changed or moved.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partnerlake.functions.naming import snapshot_name
-from partnerlake.sources.archives import read_archives, spread
+from partnerlake.sources.archives import read_archives
 from partnerlake.sources.inbox import archive_scan, with_routing
 
 LEDGER_SCHEMA = T.StructType(
@@ -46,8 +46,10 @@ LEDGER_SCHEMA = T.StructType(
     ]
 )
 CONSUMED = ("landed", "empty")
-# Archives of one run up to which their id-to-path table is broadcast.
-BROADCAST_MAX_ARCHIVES = 100_000
+RUN_SCHEMA = """
+file_id bigint, path string, line_no bigint, line binary, category string, member string, member_bytes bigint,
+status string, error string, line_count bigint, run_id string, kind string
+"""
 
 
 @dataclass(frozen=True)
@@ -57,8 +59,8 @@ class BronzeStore:
     root: str
 
     @property
-    def lines_dir(self) -> str:
-        return f"{self.root}/lines"
+    def runs_dir(self) -> str:
+        return f"{self.root}/runs"
 
     @property
     def ledger_dir(self) -> str:
@@ -87,87 +89,61 @@ def consumed_archives(ledger: DataFrame) -> DataFrame:
     )
 
 
-def landed_files(ledger: DataFrame) -> DataFrame:
-    """The snapshot files landed so far, in the Bronze file-listing form.
-
-    A retried commit can record one archive twice; one row per id is kept.
-    """
+def _landed(ledger: DataFrame) -> DataFrame:
+    """One ledger row per landed archive: the first, should two runs have landed it."""
     landed = ledger.filter(F.col("status") == "landed")
-    best = landed.groupBy("file_id").agg(
-        F.min_by(F.struct("snapshot_name", "landed_at", "member_bytes", "path"), F.col("landed_at")).alias("_r")
-    )
-    return best.select(
+    first = F.min_by(F.struct("snapshot_name", "landed_at", "member_bytes", "path", "run_id"), F.struct("landed_at", "run_id"))
+    return landed.groupBy("file_id").agg(first.alias("_r")).select("file_id", "_r.*")
+
+
+def landed_files(ledger: DataFrame) -> DataFrame:
+    """The snapshot files landed so far, in the Bronze file-listing form."""
+    return _landed(ledger).select(
         "file_id",
-        F.col("_r.snapshot_name").alias("name"),
-        F.col("_r.landed_at").alias("modified_at"),
-        F.col("_r.member_bytes").alias("length"),
-        F.col("_r.path").alias("source_path"),
+        F.col("snapshot_name").alias("name"),
+        F.col("landed_at").alias("modified_at"),
+        F.col("member_bytes").alias("length"),
+        F.col("path").alias("source_path"),
     )
 
 
+def _run_rows(spark: SparkSession, store: BronzeStore, kind: str) -> DataFrame:
+    """Rows of one kind that runs have written, committed or not."""
+    if not path_exists(spark, store.runs_dir):
+        return spark.createDataFrame([], RUN_SCHEMA)
+    return spark.read.schema(RUN_SCHEMA).parquet(store.runs_dir).filter(F.col("kind") == kind)
+
+
 def landed_lines(spark: SparkSession, store: BronzeStore, file_ids: list[int] | None = None) -> DataFrame:
     """Lines of landed snapshots: (file_id, line_no, line).
 
-    With file_ids, only those partitions are listed and read.
+    With file_ids, only the runs that landed them are read, and of these only
+    what Parquet can't skip.
     """
-    schema = T.StructType(
-        [T.StructField("line_no", T.LongType()), T.StructField("line", T.BinaryType()), T.StructField("file_id", T.LongType())]
-    )
+    lines, landed = _run_rows(spark, store, "line"), _landed(read_ledger(spark, store))
     if file_ids is not None:
-        paths = [f"{store.lines_dir}/kind=line/file_id={i}" for i in file_ids]
-        paths = [p for p in paths if path_exists(spark, p)]
-        if not paths:
-            return spark.createDataFrame([], "file_id bigint, line_no bigint, line binary")
-        df = spark.read.option("basePath", store.lines_dir).parquet(*paths)
-        return df.select(F.col("file_id").cast("bigint"), "line_no", "line")
-    if not path_exists(spark, f"{store.lines_dir}/kind=line"):
-        return spark.createDataFrame([], "file_id bigint, line_no bigint, line binary")
-    df = spark.read.option("basePath", store.lines_dir).parquet(f"{store.lines_dir}/kind=line")
-    committed = landed_files(read_ledger(spark, store)).select("file_id")
-    return df.select(F.col("file_id").cast("bigint"), "line_no", "line").join(committed, "file_id", "left_semi")
+        lines, landed = (df.filter(F.col("file_id").isin(file_ids)) for df in (lines, landed))
+    return lines.join(landed, ["file_id", "run_id"], "left_semi").select("file_id", "line_no", "line")
 
 
 def pending_archives(listing: DataFrame, inbox_dir: str, ledger: DataFrame) -> DataFrame:
-    """Matching inbox archives not yet consumed, routed (category, file_id).
-
-    Only the identity columns take part in the anti-join with the ledger, so
-    archive bytes carried inline by a stored listing are never shuffled here.
-    """
-    scanned = archive_scan(listing, inbox_dir)
-    keys = ["path", "length", "modification_time"]
-    todo = scanned.select(*keys).join(consumed_archives(ledger), keys, "left_anti")
+    """Matching inbox archives not yet consumed, routed (category, file_id), with the listing's columns."""
+    todo = archive_scan(listing, inbox_dir).join(consumed_archives(ledger), ["path", "length", "modification_time"], "left_anti")
     return with_routing(todo)
 
 
-def write_attempts(spark: SparkSession, routed: DataFrame, store: BronzeStore, n_archives: int) -> None:
+def write_attempts(spark: SparkSession, routed: DataFrame, store: BronzeStore, run_id: str) -> None:
     """Read the routed archives and write their lines and status rows (no commit)."""
-    parallelism = max(1, spark.sparkContext.defaultParallelism)
-    extracted = read_archives(spread(routed, n_archives, parallelism), emit_lines=True)
-    (
-        extracted.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("kind", "file_id")
-        .parquet(store.lines_dir)
-    )
-
-
-def read_attempt_status(spark: SparkSession, store: BronzeStore, file_ids: list[int]) -> DataFrame:
-    """Status rows written for the given archive ids."""
-    paths = [f"{store.lines_dir}/kind=status/file_id={i}" for i in file_ids]
-    paths = [p for p in paths if path_exists(spark, p)]
-    if not paths:
-        raise RuntimeError("no status rows were written for the attempted archives")
-    df = spark.read.option("basePath", store.lines_dir).parquet(*paths)
-    return df.select(
-        F.col("file_id").cast("bigint"), "path", "category", "member", "member_bytes", "status", "error", "line_count"
-    )
+    dealt = routed.repartition(spark.sparkContext.defaultParallelism, "file_id")
+    read_archives(dealt, emit_lines=True).write.partitionBy("kind").parquet(f"{store.runs_dir}/run_id={run_id}")
 
 
 def commit_attempts(
-    spark: SparkSession, routed: DataFrame, status: DataFrame, store: BronzeStore, run_ts: dt.datetime, run_id: str
+    spark: SparkSession, routed: DataFrame, store: BronzeStore, run_ts: dt.datetime, run_id: str
 ) -> DataFrame:
     """Append one ledger row per attempted archive; returns those rows."""
     ts = F.lit(run_ts).cast("timestamp")
+    status = _run_rows(spark, store, "status").filter(F.col("run_id") == run_id)
     rows = status.join(routed.select("file_id", "length", "modification_time"), "file_id").select(
         "path",
         "length",
@@ -202,17 +178,11 @@ def bronze_job(
     store = BronzeStore(bronze_dir)
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     run_id = uuid.uuid4().hex
-    ledger = read_ledger(spark, store)
-    pending = pending_archives(listing, inbox_dir, ledger)
-    file_ids = sorted({r["file_id"] for r in pending.select("file_id").collect()})
-    if not file_ids:
+    pending = pending_archives(listing, inbox_dir, read_ledger(spark, store))
+    if pending.isEmpty():
         return _report(spark.createDataFrame([], LEDGER_SCHEMA))
-    # the archives of this run, bytes included, reached by a filter (no join)
-    routed_ids = with_routing(archive_scan(listing, inbox_dir)).filter(F.col("file_id").isin(file_ids))
-    write_attempts(spark, routed_ids, store, len(file_ids))
-    status = read_attempt_status(spark, store, file_ids)
-    committed = commit_attempts(spark, routed_ids, status, store, run_ts, run_id)
-    return _report(committed)
+    write_attempts(spark, pending, store, run_id)
+    return _report(commit_attempts(spark, with_routing(archive_scan(listing, inbox_dir)), store, run_ts, run_id))
 
 
 def _report(ledger_rows: DataFrame) -> DataFrame:
@@ -229,10 +199,5 @@ def _report(ledger_rows: DataFrame) -> DataFrame:
 
 def bronze_land_lines(spark: SparkSession, bronze_dir: str, report: DataFrame) -> DataFrame:
     """Lines written for the archives a run landed, with the archive path."""
-    store = BronzeStore(bronze_dir)
     landed = report.filter(F.col("status") == "landed").select("file_id", "path")
-    ids = sorted({r["file_id"] for r in landed.select("file_id").collect()})
-    lines = landed_lines(spark, store, ids)
-    # one row per archive of the run: broadcast while that list is small
-    small = F.broadcast(landed) if len(ids) <= BROADCAST_MAX_ARCHIVES else landed
-    return lines.join(small, "file_id").select("path", "line_no", "line")
+    return landed_lines(spark, BronzeStore(bronze_dir)).join(landed, "file_id").select("path", "line_no", "line")

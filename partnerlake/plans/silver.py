@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from partnerlake.operators.snapshots import check_candidate_frame, check_candidate_ids, pick_snapshot_ids
+from partnerlake.operators.snapshots import check_candidate_frame, check_candidate_ids, pick_snapshot_ids, snapshot_filter
 from partnerlake.plans.bronze import BronzeStore, landed_files, landed_lines, read_ledger
 from partnerlake.sources.delimited import company_csv_scan, partner_csv_scan
 from partnerlake.sources.loose import loose_snapshot_files, loose_snapshot_lines, numbered_lines
@@ -104,10 +104,10 @@ def bronze_view(
     return BronzeView(f, line_df, base, store)
 
 
-def loose_bronze_view(spark: SparkSession, folder: str) -> BronzeView:
-    """Bronze kept as a folder of loose snapshot files, one per snapshot."""
-    files = loose_snapshot_files(spark, folder)
-    return BronzeView(files, loose_snapshot_lines(spark, folder), loose_folder=folder)
+def loose_bronze_view(spark: SparkSession, folder: str, subfolders: bool = False) -> BronzeView:
+    """Bronze kept as a folder of loose snapshot files, one per snapshot; subfolders may keep files of one name apart."""
+    files = loose_snapshot_files(spark, folder, subfolders)
+    return BronzeView(files, loose_snapshot_lines(spark, folder, subfolders), loose_folder=folder)
 
 
 def parse_latest(
@@ -202,3 +202,29 @@ def silver_partners_from_list(
     """Silver partners as the union of listed snapshots, for split deliveries; published as `socio`."""
     df = parse_listed(view, "socio", file_ids, options)
     return write_and_publish(spark, df, f"{silver_dir}/{PARTNER_LAYER}", PARTNER_SERVING, f"{serving_dir}/{PARTNER_SERVING}", fmt)
+
+
+def silver_companies_from_loose_files(
+    spark: SparkSession,
+    view: BronzeView,
+    silver_dir: str,
+    serving_dir: str,
+    every: bool = False,
+    fmt: str = DEFAULT_FORMAT,
+    options: ReadOptions = AS_DELIVERED,
+) -> DataFrame:
+    """Silver companies from a folder of loose files, each row with its file's name; published as `empresa`.
+
+    Reads the latest company snapshot, or every one. Raises if there is none.
+    """
+    chosen = snapshot_filter(view.files).filter(F.col("category") == "empresas")
+    if every:
+        if chosen.isEmpty():
+            raise FileNotFoundError("no candidate 'empresas' snapshot in Bronze")
+        rows = options.scan("empresas", view.lines, chosen, keep_meta=True)
+    else:
+        ids = pick_snapshot_ids(view.files, "empresas")
+        rows = options.scan("empresas", view.lines_for(ids), ids, keep_meta=True)
+    named = rows.join(chosen.select("file_id", "name"), "file_id").drop("file_id", "line_no")
+    named = named.select("name", *[c for c in named.columns if c != "name"])
+    return write_and_publish(spark, named, f"{silver_dir}/{COMPANY_LAYER}", COMPANY_SERVING, f"{serving_dir}/{COMPANY_SERVING}", fmt)

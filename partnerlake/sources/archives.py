@@ -188,9 +188,3 @@ def describe_archives(routed: DataFrame) -> DataFrame:
     return read_archives(routed, emit_lines=False).select(
         "path", "file_id", "category", "member", "member_bytes", "status", "error"
     )
-
-
-def spread(routed: DataFrame, archives: int, parallelism: int) -> DataFrame:
-    """Repartition archives by id so tasks get about the same number of archives."""
-    parts = max(1, min(archives, parallelism))
-    return routed.repartition(parts, F.col("file_id"))

@@ -25,14 +25,15 @@ def _decoded_metadata_path() -> Column:
     return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
 
 
-def loose_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Listing of the files directly in folder: file_id, name, modified_at, length, source_path.
+def loose_snapshot_files(spark: SparkSession, folder: str, subfolders: bool = False) -> DataFrame:
+    """Listing of the files directly in folder (or also below it): file_id, name, modified_at, length, source_path.
 
     file_id is a hash of the full path. The binaryFile source skips zero-byte files.
     """
-    root = qualified_path(spark, folder)
-    listing = spark.read.format("binaryFile").load(folder).select("path", "modificationTime", "length")
-    listing = listing.filter(parent_dir(F.col("path")) == F.lit(root))
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", subfolders).load(folder)
+    listing = listing.select("path", "modificationTime", "length")
+    if not subfolders:
+        listing = listing.filter(parent_dir(F.col("path")) == F.lit(qualified_path(spark, folder)))
     return listing.select(
         F.xxhash64("path").alias("file_id"),
         base_name(F.col("path")).alias("name"),
@@ -42,9 +43,14 @@ def loose_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def numbered_lines(spark: SparkSession, paths: Sequence[str], root: str | None = None) -> DataFrame:
-    """(file_id, line_no, line) of text files, split at line feeds only, numbered from 1."""
-    raw = spark.read.option("lineSep", "\n").text(*paths)
+def numbered_lines(
+    spark: SparkSession, paths: Sequence[str], root: str | None = None, subfolders: bool = False
+) -> DataFrame:
+    """(file_id, line_no, line) of text files, split at line feeds only, numbered from 1.
+
+    root leaves out files that aren't directly in that folder; subfolders takes those below the paths as well.
+    """
+    raw = spark.read.option("lineSep", "\n").option("recursiveFileLookup", subfolders).text(list(paths))
     rows = raw.select(
         F.col("value").cast("binary").alias("line"),
         _decoded_metadata_path().alias("_path"),
@@ -64,6 +70,6 @@ def numbered_lines(spark: SparkSession, paths: Sequence[str], root: str | None =
     )
 
 
-def loose_snapshot_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of every file directly in folder."""
-    return numbered_lines(spark, [folder], root=qualified_path(spark, folder))
+def loose_snapshot_lines(spark: SparkSession, folder: str, subfolders: bool = False) -> DataFrame:
+    """Lines of every file directly in folder, or also below it."""
+    return numbered_lines(spark, [folder], None if subfolders else qualified_path(spark, folder), subfolders)

@@ -3,9 +3,9 @@
 The inbox is read as a file stream (binaryFile, oldest modification time
 first) without the archive bytes; each micro-batch is handed to the Bronze
 landing job through `foreachBatch`. Progress lives in the stream's checkpoint,
-and the landing job itself is idempotent (ledger of consumed archives, dynamic
-partition overwrite per archive id), so a batch replayed after a stop lands
-nothing twice and a restart resumes where the checkpoint left off.
+and the landing job skips archives that its ledger has as consumed, so a batch
+replayed after a stop lands nothing twice and a restart resumes where the
+checkpoint left off.
 """
 
 from __future__ import annotations

@@ -3,9 +3,10 @@
 import os
 
 import brute_force as bf
+import pytest
 
 from compare import assert_same, spark_rows
-from partnerlake.plans.silver import loose_bronze_view, parse_latest
+from partnerlake.plans.silver import loose_bronze_view, parse_latest, silver_companies_from_loose_files
 from partnerlake.sources.loose import numbered_lines
 
 
@@ -56,3 +57,20 @@ def test_silver_from_loose_files_matches_stored_lines(spark, scratch, tables_dir
     best = bf.latest([f for f in files if by_file.get(f["file_id"])], "empresas")
     want = [r[2:] for r in bf.parse(lines, {best["file_id"]}, bf.COMPANY_TYPES)]
     assert_same(spark_rows(parse_latest(view, "empresas")), want, digits=2)
+
+
+def test_silver_keeps_files_of_one_name_apart(spark, scratch):
+    # made-up snapshots
+    header = b"cnpj;razao_social;natureza_juridica;qualificacao_responsavel;capital_social;cod_porte\n"
+    with pytest.raises(FileNotFoundError):
+        os.makedirs(f"{scratch}/none")
+        _write(f"{scratch}/none", "empresa.csv", header, 100)
+        silver_companies_from_loose_files(spark, loose_bronze_view(spark, f"{scratch}/none"), scratch, scratch, every=True)
+    for day, cnpj in ((1, b"11"), (2, b"22")):
+        os.makedirs(f"{scratch}/bronze/{day}")
+        _write(f"{scratch}/bronze/{day}", "empresas_20240101_000000.csv", header + cnpj + b";A;1;1;1;01\n", 100 * day)
+    view = loose_bronze_view(spark, f"{scratch}/bronze", subfolders=True)
+    found = silver_companies_from_loose_files(spark, view, f"{scratch}/s", f"{scratch}/v", every=True)
+    assert sorted((r["name"], r["cnpj"]) for r in found.collect()) == [("empresas_20240101_000000.csv", c) for c in ("11", "22")]
+    latest = silver_companies_from_loose_files(spark, view, f"{scratch}/s", f"{scratch}/v")
+    assert [r["cnpj"] for r in latest.collect()] == [r["cnpj"] for r in spark.table("empresa").collect()] == ["22"]
