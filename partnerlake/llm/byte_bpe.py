@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import functools
+import hashlib
 import heapq
 from collections.abc import Iterable, Iterator
 
@@ -17,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerlake.llm.pieces import piece_bounds
+from partnerlake.llm.shingles import run_hashes
 
 # Texts are scanned together up to this many characters, which bounds the arrays.
-SCAN_CHARS = 1_000_000
-# Ids of distinct pieces are remembered up to this many pieces, then forgotten.
-REMEMBERED_PIECES = 400_000
+SCAN_CHARS = 500_000
+# Distinct pieces are remembered until they have this many ids (about 15 bytes each), then forgotten.
+REMEMBERED_IDS = 4_000_000
 # Pieces above this many bytes are merged one by one, with a heap.
 LONG_PIECE = 40
 # This many shorter pieces are merged together.
@@ -58,17 +60,27 @@ def _merge_long(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers the ids of pieces met before."""
+    """Encodes texts piece by piece and remembers the ids of pieces met before.
+
+    Pieces are told apart by 64-bit hashes computed for all of them at once, and
+    only new ones are cut out of the text. With all of them in memory, one
+    piece in about ten trillion could be taken for another.
+    """
 
     def __init__(self):
-        self.known: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.hashes = np.zeros(0, np.uint64)  # sorted, with the place and number of each piece's ids
+        self.places = np.zeros((0, 2), np.int32)
+        self.ids = np.zeros(0, "<u4")
 
     def ids_of(self, pieces: list[str]) -> Iterable[tuple[str, bytes]]:
         """Each piece with its ids, packed as little-endian unsigned 32-bit integers."""
         raise NotImplementedError
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """Each text's packed ids."""
+    def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Each text's ids."""
         group: list[str] = []
         size = 0
         for text in texts:
@@ -80,21 +92,33 @@ class PieceEncoder:
         if group:
             yield from self._encode_group(group)
 
-    def _encode_group(self, texts: list[str]) -> Iterator[bytes]:
+    def _encode_group(self, texts: list[str]) -> Iterator[np.ndarray]:
         joined = "\n".join(texts) + "\n"
         edges = np.cumsum([len(t) + 1 for t in texts]) - 1
         bounds = piece_bounds(joined, edges)
-        stops = np.searchsorted(bounds, edges).tolist()
-        bounds = bounds.tolist()
-        cuts = list(map(joined.__getitem__, map(slice, bounds, bounds[1:])))
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known.clear()
-        self.known.update(self.ids_of(list(set(cuts) - self.known.keys())))
-        ids = list(map(self.known.__getitem__, cuts))
-        begin = 0
-        for stop in stops:
-            yield b"".join(ids[begin:stop])
-            begin = stop + 1
+        hashes = run_hashes(np.frombuffer(joined.encode("utf-32-le"), np.uint32), bounds)
+        kinds, first, kind = np.unique(hashes, return_index=True, return_inverse=True)
+        if len(self.ids) > REMEMBERED_IDS:
+            self._forget()
+        new = ~np.isin(kinds, self.hashes, assume_unique=True)
+        if new.any():
+            ends = np.append(bounds[1:], len(joined))
+            self._remember(kinds[new], [joined[a:b] for a, b in zip(bounds[first[new]].tolist(), ends[first[new]].tolist())])
+        place, count = self.places[np.searchsorted(self.hashes, kinds)][kind].T.astype(np.int64)
+        separators = np.searchsorted(bounds, edges)
+        count[separators] = 0
+        stops = np.cumsum(count)
+        ids = self.ids[np.repeat(place - stops + count, count) + np.arange(stops[-1])]
+        yield from np.split(ids, stops[separators[:-1]])
+
+    def _remember(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        found = dict(self.ids_of(pieces))
+        packed = [found[piece] for piece in pieces]
+        counts = np.array([len(p) // 4 for p in packed])
+        places = np.stack([len(self.ids) + np.cumsum(counts) - counts, counts], axis=1)
+        self.ids = np.concatenate([self.ids, np.frombuffer(b"".join(packed), "<u4")])
+        at = np.searchsorted(self.hashes, hashes)  # both are sorted
+        self.hashes, self.places = np.insert(self.hashes, at, hashes), np.insert(self.places, at, places, axis=0)
 
 
 class Vocabulary(PieceEncoder):
@@ -210,7 +234,7 @@ def encode(text: Column, ranks: bytes) -> Column:
     def packed_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         known = vocabulary(ranks)
         for texts in batches:
-            yield pd.Series(list(known.encode(texts.tolist())), index=texts.index, dtype=object)
+            yield pd.Series([ids.tobytes() for ids in known.encode(texts.tolist())], index=texts.index, dtype=object)
 
     return packed_ids(F.coalesce(text, F.lit("")))
 
@@ -227,16 +251,33 @@ def decode(packed: Column, ranks: bytes) -> Column:
     return decoded_bytes(packed)
 
 
+def encode_and_decode(text: Column, ranks: bytes) -> Column:
+    """The packed ids of text and the text decoded from them, as a struct (ids, text); NULL counts as empty."""
+
+    @F.pandas_udf("ids binary, text string")
+    def both(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known = vocabulary(ranks)
+        for texts in batches:
+            ids = [found.tobytes() for found in known.encode(texts.tolist())]
+            yield pd.DataFrame({"ids": ids, "text": [known.decode(x).decode() for x in ids]}, index=texts.index, dtype=object)
+
+    return both(F.coalesce(text, F.lit("")))
+
+
 def round_trip_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     """Per document: token count, and digests of its ids and of the text decoded from them.
 
-    One row per input row, repeated and NULL doc_ids included.
+    One row per input row, repeated and NULL doc_ids included. NULL texts count as empty.
     """
-    ids = docs.select("doc_id", encode(F.col("text"), ranks).alias("ids"))
-    both = ids.select("doc_id", "ids", decode(F.col("ids"), ranks).alias("decoded"))
-    return both.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        known = vocabulary(ranks)
+        for texts in batches:
+            rows = []
+            for ids in known.encode(texts.tolist()):
+                packed = ids.tobytes()
+                rows.append((len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(known.decode(packed)).hexdigest()))
+            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"], index=texts.index)
+
+    return docs.select("doc_id", digests(F.coalesce("text", F.lit(""))).alias("d")).select("doc_id", "d.*")

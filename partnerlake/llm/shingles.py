@@ -39,6 +39,13 @@ def mix(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(29))) * MIX
 
 
+def run_hashes(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """A hash of each run of values; a run ends where the next one starts."""
+    up, down = _POWERS.upto(len(values) + 1)
+    sums = np.append(np.uint64(0), np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[:-1]))
+    return mix((np.append(sums[starts[1:]], sums[-1]) - sums[starts]) * down[starts])
+
+
 def word_hashes(texts: list[str]) -> Iterator[np.ndarray]:
     """Hashes of each text's words, in order. Words are parted by ASCII blanks; A-Z counts as a-z."""
     raw = [text.encode() for text in texts]

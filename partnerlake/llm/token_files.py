@@ -65,8 +65,8 @@ def _tokenizer(content: str) -> LibraryTokenizer:
 
 def encode_texts(texts: list[str], content: str) -> Iterator[np.ndarray]:
     """Ids of each text, with END_ID behind them."""
-    for packed in _tokenizer(content).encode(texts):
-        yield np.append(np.frombuffer(packed, "<u4"), np.uint32(END_ID))
+    for ids in _tokenizer(content).encode(texts):
+        yield np.append(ids, np.uint32(END_ID))
 
 
 class TokenFileWriter:
