@@ -38,9 +38,8 @@ def sanitise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of all documents, as packed little-endian unsigned 32-bit integers, and the text decoded from them."""
     ranks = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    found = docs.select("doc_id", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
-    decoded = byte_bpe.decode(F.col("ids"), ranks).cast("string")
-    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", decoded.alias("text"))
+    found = docs.select("doc_id", byte_bpe.encode_and_decode(F.col("text"), ranks).alias("t"))
+    return found.select("doc_id", (F.octet_length("t.ids") / 4).cast("long").alias("n_tokens"), "t.ids", "t.text")
 
 
 STAGES = [
