@@ -2,15 +2,19 @@
 
 Markup settles most of a page: what stands in its article or main element, less
 menus, forms, notices, adverts and the like, is main text. Pages that declare
-no article are settled by their hosts: all such pages' token streams are
-indexed by suffix, cut at SHARED_TOKENS tokens, and text covered by runs that
-other pages of the host repeat is boilerplate. Pages with equal texts count as
+no article are settled by their hosts: text that lies in a long run of tokens
+which other pages of the host repeat is boilerplate. The runs come from an index
+of all suffixes of the host's token streams, cut at SHARED_TOKENS tokens: every
+longer repeated run is made of such pieces, each repeated as well, so together
+they cover exactly what whole suffixes would. Pages with equal texts count as
 one, so an article stored under several addresses stays whole.
 """
 
 from __future__ import annotations
 
+import functools
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -39,64 +43,127 @@ INLINE = {
     "s", "samp", "small", "span", "strong", "sub", "sup", "time", "u", "var", "wbr",
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-# Words in an element's class, id or role that mark what isn't main text.
-FURNITURE = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|cookies?|disqus|footer|masthead|menu|"
-    r"nav|navigation|navbar|newsletter|notices?|popup|promo\w*|related|search|share|sharing|sidebar|social|sponsored|"
-    r"subscribe|toolbar|widget|complementary|contentinfo)(?:$|[\s_-])",
-    re.I,
-)
+# An open paragraph ends where one of these starts.
+ENDS_PARAGRAPH = {
+    "address", "article", "aside", "blockquote", "center", "details", "dialog", "dir", "div", "dl", "fieldset",
+    "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li", "main", "menu",
+    "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul", "dt", "dd",
+}
+# An element on the left ends the nearest open one of those on the right, unless an element of ENCLOSING lies between.
+ENDS = {
+    "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"},
+    "tbody": {"thead", "tbody"}, "tfoot": {"thead", "tbody"},
+}
+ENCLOSING = {"ul", "ol", "dl", "table", "article", "section", "nav", "aside", "main", "header", "footer", "blockquote", "body"}
+# Words in an element's class, id or role that mark what isn't main text, and words that may stand beside them. A name
+# with any other word means something else, as in share-prices.
+FURNITURE = {
+    "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
+    "comments", "commentlist", "cookie", "cookies", "disqus", "footer", "masthead", "menu", "nav", "navigation",
+    "navbar", "newsletter", "notice", "notices", "popup", "promo", "promotion", "related", "search", "share", "sharing",
+    "sidebar", "social", "sponsored", "subscribe", "toolbar", "widget", "widgets", "complementary", "contentinfo",
+}
+BESIDE = {
+    "area", "bar", "block", "body", "bottom", "box", "btn", "button", "buttons", "consent", "container", "content",
+    "desktop", "fixed", "form", "global", "group", "head", "header", "icon", "icons", "inner", "item", "items", "left",
+    "level", "link", "links", "list", "main", "media", "mobile", "outer", "page", "panel", "post", "posts", "primary",
+    "right", "row", "secondary", "section", "site", "slot", "sticky", "text", "thread", "title", "tools", "top", "unit",
+    "wrap", "wrapper",
+}
+
+
+@functools.lru_cache(maxsize=10_000)
+def is_furniture(names: str) -> bool:
+    """Whether one of an element's names (parted by blanks) marks something that isn't main text."""
+    for name in names.lower().split():
+        words = {w for w in re.split("[-_]+", name) if w and not w.isdigit()}
+        if words & FURNITURE and words <= FURNITURE | BESIDE:
+            return True
+    return False
 
 
 class _Blocks(HTMLParser):
-    """Collects a page's text blocks, those inside its article apart."""
+    """Collects a page's text blocks, those inside its article apart.
+
+    End tags that HTML lets authors leave out are supplied. Every element is
+    opened and closed once, so the time is in proportion to the page's length.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # element, skipped, main
+        # open elements: name, skipped, main, and the inline elements that were open in the block around a block
+        self.open: list[tuple[str, bool, bool, Counter | None]] = [("", False, False, None)]
+        self.blocks: Counter = Counter()  # open blocks by name
+        self.inline: Counter = Counter()  # open inline elements of the innermost block
         self.text: list[str] = []
         self.main: list[str] = []
         self.other: list[str] = []
         self.declared = False
 
-    def _state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
-
     def end_block(self) -> None:
-        block = " ".join("".join(self.text).split())
-        self.text = []
-        skipped, main = self._state()
-        if block and not skipped:
-            (self.main if main else self.other).append(block)
+        if self.text:
+            block = " ".join("".join(self.text).split())
+            self.text = []
+            if block:
+                (self.main if self.open[-1][2] else self.other).append(block)
+
+    def _pop(self) -> str:
+        tag, _, _, around = self.open.pop()
+        if around is None:
+            self.inline[tag] -= 1
+        else:
+            self.blocks[tag] -= 1
+            self.inline = around
+        return tag
+
+    def _close(self, tags: set[str]) -> None:
+        """Close the nearest open block of these names, with all that it holds."""
+        self.end_block()
+        while self._pop() not in tags:
+            pass
+
+    def _supply_end_tags(self, tag: str) -> None:
+        if tag in ENDS_PARAGRAPH and self.blocks["p"]:
+            self._close({"p"})
+        ended = ENDS.get(tag, ())
+        if any(self.blocks[t] for t in ended):
+            for name, *_ in reversed(self.open):
+                if name in ended:
+                    self._close(ended)
+                if name in ended or name in ENCLOSING:
+                    return
 
     def handle_starttag(self, tag: str, attributes: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
+            self._supply_end_tags(tag)
             self.end_block()
         if tag in VOID:
             return
-        skipped, main = self._state()
-        names = " ".join(v or "" for k, v in attributes if k in ("class", "id", "role"))
-        hidden = any(k == "hidden" for k, _ in attributes)
-        mark = tag in SKIPPED or (tag == "header" and not main) or hidden or (tag not in MAIN | {"body", "html"} and bool(FURNITURE.search(names)))
-        if mark and not skipped and tag in INLINE:
-            self.end_block()
+        _, skipped, main, _ = self.open[-1]
+        mark = tag in SKIPPED or (tag == "header" and not main) or any(k == "hidden" for k, _ in attributes)
+        if not mark and attributes and tag not in MAIN | {"body", "html"}:
+            mark = is_furniture(" ".join(v or "" for k, v in attributes if k in ("class", "id", "role")))
         if tag in MAIN and not skipped and not mark:
             main = self.declared = True
-        self.open.append((tag, skipped or mark, main))
+        if tag in INLINE:
+            self.open.append((tag, skipped or mark, main, None))
+            self.inline[tag] += 1
+        else:
+            self.open.append((tag, skipped or mark, main, self.inline))
+            self.blocks[tag] += 1
+            self.inline = Counter()
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in VOID:
-            return
-        at = next((i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag), None)
-        if at is None:
-            return
-        # formatting left open, as in <b>text<p>, doesn't hide the end of a block
-        if tag not in INLINE or any(x[1] != self._state()[0] for x in self.open[:at][-1:]):
-            self.end_block()
-        del self.open[at:]
+        if tag in INLINE:
+            if self.inline[tag]:
+                while self._pop() != tag:
+                    pass
+        elif self.blocks[tag]:
+            self._close({tag})
 
     def handle_data(self, data: str) -> None:
-        self.text.append(data)
+        if not self.open[-1][1]:
+            self.text.append(data)
 
 
 def page_blocks(html: str) -> tuple[bool, list[str]]:
