@@ -3,7 +3,10 @@
 ARC files (versions 1 and 2) hold records that each begin with one header line.
 The file's first record names the version and the header's fields. Conversion
 follows the declared lengths and synthesises what WARC needs besides: record
-ids, ISO timestamps, record types and payload digests.
+ids, ISO timestamps, record types and payload digests. Archives may be gzipped,
+as a whole or record by record. HTTP responses may end their headers' lines with
+bare line feeds; records of other protocols become resources. An archive that
+can't be read to its end is reported, and its records up to there are kept.
 """
 
 from __future__ import annotations
@@ -11,7 +14,9 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -25,9 +30,14 @@ from partnerlake.session import new_workspace
 
 # Equal payloads below this size are stored each time.
 LEAST_REVISIT_BYTES = 100
+# Records are handed on in batches of about this size.
+BATCH_BYTES = 4_000_000
+
+# The blank line after an HTTP response's headers.
+HEAD_END = re.compile(rb"\r?\n\r?\n")
 
 CONVERTED = (
-    "sequence long, record_id string, uri string, date string, ip string, "
+    "archive string, error string, kind string, mime string, sequence long, record_id string, uri string, date string, ip string, "
     "head binary, payload binary, payload_bytes long, payload_digest string"
 )
 RECORDS = "sequence long, record_type string, uri string, payload_bytes long, payload_digest string, refers_to long"
@@ -36,37 +46,39 @@ RECORDS = "sequence long, record_type string, uri string, payload_bytes long, pa
 def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """Offset, header fields and body of each record of an ARC file, its own description left out.
 
-    Raises ValueError where a header line or a declared length doesn't hold.
+    Raises ValueError where a header line or a declared length doesn't hold, and
+    what gzip raises where compressed data is damaged.
     """
+    stream = io.BytesIO(content)
+    if content[:2] == b"\x1f\x8b":
+        stream = gzip.GzipFile(fileobj=stream)
     names: list[str] = []
     at = 0
-    while at < len(content):
-        stop = content.find(b"\n", at)
-        line = content[at:stop].decode("utf-8", "replace")
-        if not names:
-            size = int(line.rsplit(" ", 1)[1])
-            version, fields = content[stop + 1 : stop + 1 + size].decode("utf-8", "replace").split("\n")[:2]
-            if version.split(" ")[0] not in ("1", "2"):
-                raise ValueError(f"unknown ARC version {version!r}")
-            names = fields.split(" ")
-        else:
-            values = line.rsplit(" ", len(names) - 1)  # only the address can hold blanks
-            if stop < 0 or len(values) != len(names):
+    while raw := stream.readline():
+        if raw.strip():
+            line = raw.decode("utf-8", "replace").rstrip("\r\n")
+            values = line.rsplit(" ", max(1, len(names) - 1))  # only the address can hold blanks
+            if len(values) != (len(names) or 2):
                 raise ValueError(f"no ARC header line at byte {at}")
-            header = dict(zip(names, values))
-            size = int(header["Archive-length"])
-            yield at, header, content[stop + 1 : stop + 1 + size]
-        if stop + 1 + size > len(content):
-            raise ValueError(f"the ARC record at byte {at} is cut off")
-        at = stop + 1 + size
-        while content[at : at + 1] == b"\n":
-            at += 1
+            size = int(values[-1])
+            body = stream.read(size)
+            if len(body) < size or size < 0:
+                raise ValueError(f"the ARC record at byte {at} is cut off")
+            if names:
+                yield at, dict(zip(names, values)), body
+            else:
+                version, _, fields = body.decode("utf-8", "replace").partition("\n")
+                names = fields.partition("\n")[0].strip().split(" ")
+                if version.split(" ")[0] not in ("1", "2") or names[-1] != "Archive-length":
+                    raise ValueError(f"unknown ARC version {version!r}")
+            at += size
+        at += len(raw)
 
 
 def _sequence(head: bytes, name: str) -> int | None:
-    for line in head.split(b"\r\n"):
+    for line in head.splitlines():
         key, _, value = line.partition(b":")
-        if key.strip().lower() == name.lower().encode():
+        if key.strip().lower() == name.lower().encode() and value.strip().isdigit():
             return int(value)
     return None
 
@@ -76,42 +88,61 @@ def convert_archives(archives: DataFrame, sequence_header: str) -> DataFrame:
 
     sequence_header names the HTTP header in which the crawler numbered its
     responses; records without it have a NULL sequence. Archives without
-    content have no records.
+    content have no records. An archive that can't be read to its end has a last
+    row with its error.
     """
+    columns = [field.split(" ")[0] for field in CONVERTED.split(", ")]
+
+    def converted(name: str, at: int, header: dict[str, str], body: bytes) -> tuple:
+        end = HEAD_END.search(body) if body[:5] == b"HTTP/" else None
+        head, payload = (body[: end.end()], body[end.end() :]) if end else (b"", body)
+        d = header["Archive-date"].ljust(14, "0")
+        return (
+            name,
+            None,
+            "response" if end else "resource",
+            header["Content-type"],
+            _sequence(head, sequence_header),
+            f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{at}')}>",
+            header["URL"],
+            f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z",
+            header["IP-address"],
+            head,
+            payload,
+            len(payload),
+            hashlib.sha256(payload).hexdigest(),
+        )
 
     def convert(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = [field.split(" ")[0] for field in CONVERTED.split(", ")]
         for batch in batches:
             for name, content in zip(batch["name"], batch["content"]):
-                rows = []
-                for at, header, body in arc_records(content or b""):
-                    head, _, payload = body.partition(b"\r\n\r\n")
-                    d = header["Archive-date"]
-                    rows.append(
-                        (
-                            _sequence(head, sequence_header),
-                            f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{name}#{at}')}>",
-                            header["URL"],
-                            f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z",
-                            header["IP-address"],
-                            head,
-                            payload,
-                            len(payload),
-                            hashlib.sha256(payload).hexdigest(),
-                        )
-                    )
-                out = pd.DataFrame(rows, columns=columns)
-                yield out.astype({"sequence": "Int64", "payload_bytes": "Int64"})
+                rows, size = [], 0
+                try:
+                    for record in arc_records(content or b""):
+                        rows.append(converted(name, *record))
+                        size += len(record[2])
+                        if size > BATCH_BYTES:
+                            yield _typed(rows, columns)
+                            rows, size = [], 0
+                except (ValueError, KeyError, EOFError, OSError, zlib.error) as error:
+                    rows.append((name, f"{type(error).__name__}: {error}", *[None] * (len(columns) - 2)))
+                yield _typed(rows, columns)
 
     return archives.select("name", "content").mapInPandas(convert, CONVERTED)
 
 
+def _typed(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
+    """rows with numbers that can be NULL."""
+    numbers = {"sequence", "payload_bytes", "refers_to"} & set(columns)
+    return pd.DataFrame(rows, columns=columns).astype(dict.fromkeys(numbers, "Int64"))
+
+
 def with_revisits(records: DataFrame) -> DataFrame:
-    """records with first_sequence and first_id: the record of least sequence with an equal payload.
+    """records with first_sequence and first_id: the response of least sequence with an equal payload.
 
     Payloads below LEAST_REVISIT_BYTES, or found once, have NULL there.
     """
-    large = F.col("payload_bytes") >= LEAST_REVISIT_BYTES
+    large = (F.col("payload_bytes") >= LEAST_REVISIT_BYTES) & (F.col("kind") == "response")
     firsts = (
         records.filter(large)
         .groupBy("payload_digest")
@@ -123,17 +154,18 @@ def with_revisits(records: DataFrame) -> DataFrame:
 
 
 def _warc_record(row) -> bytes:
-    revisit = row.first_id is not None and row.first_id != row.record_id
-    body = row.head + b"\r\n\r\n" + (b"" if revisit else row.payload)
+    http = row.kind == "response"
+    revisit = http and row.first_id is not None and row.first_id != row.record_id
+    body = row.head + (b"" if revisit else row.payload)
     lines = [
         "WARC/1.0",
-        f"WARC-Type: {'revisit' if revisit else 'response'}",
+        f"WARC-Type: {'revisit' if revisit else row.kind}",
         f"WARC-Record-ID: {row.record_id}",
         f"WARC-Date: {row.date}",
         f"WARC-Target-URI: {row.uri}",
         f"WARC-IP-Address: {row.ip}",
         f"WARC-Payload-Digest: sha256:{row.payload_digest}",
-        "Content-Type: application/http; msgtype=response",
+        f"Content-Type: {'application/http; msgtype=response' if http else row.mime}",
         f"Content-Length: {len(body)}",
         f"Payload-Length: {row.payload_bytes}",
     ]
@@ -176,6 +208,7 @@ def write_warc(records: DataFrame, folder: str) -> DataFrame:
 def read_warc(files: DataFrame) -> DataFrame:
     """One row per record of WARC files (path): type, address, full payload's size and digest, and
     the sequence of the record that a revisit refers to."""
+    columns = [field.split(" ")[0] for field in RECORDS.split(", ")]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -192,29 +225,29 @@ def read_warc(files: DataFrame) -> DataFrame:
                         body = stream.read(int(header["Content-Length"]) + 4)[:-4]
                         digest = header["WARC-Payload-Digest"].removeprefix("sha256:")
                         size = int(header["Payload-Length"])
-                        if header["WARC-Type"] == "response":
-                            payload = body.partition(b"\r\n\r\n")[2]
+                        if header["WARC-Type"] != "revisit":
+                            payload = body[HEAD_END.search(body).end() :] if header["WARC-Type"] == "response" else body
                             digest, size = hashlib.sha256(payload).hexdigest(), len(payload)
                         numbers = [header.get(k) for k in ("Crawl-Sequence", "Refers-To-Sequence")]
                         own, other = (None if x is None else int(x) for x in numbers)
                         rows.append((own, header["WARC-Type"], header["WARC-Target-URI"], size, digest, other))
                         if len(rows) == 10_000:
-                            yield _record_frame(rows)
+                            yield _typed(rows, columns)
                             rows = []
-                yield _record_frame(rows)
+                yield _typed(rows, columns)
 
     # one file is one task's work
     paths = files.select("path")
     return paths.repartition(max(1, paths.count())).mapInPandas(read, RECORDS)
 
 
-def _record_frame(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=[field.split(" ")[0] for field in RECORDS.split(", ")])
-    return frame.astype({"sequence": "Int64", "payload_bytes": "Int64", "refers_to": "Int64"})
-
-
 def arc_to_warc(spark: SparkSession, archives: DataFrame, sequence_header: str) -> DataFrame:
-    """Convert archives (name, content), write them as WARC, and return the records read back."""
+    """Convert archives (name, content), write them as WARC, and return the records read back.
+
+    Each archive that can't be read to its end adds a row of type damaged, with its name as uri.
+    """
     folder = new_workspace(spark, "warc")
     records = stored(convert_archives(archives, sequence_header), "converted")
-    return read_warc(write_warc(with_revisits(records), folder))
+    found = read_warc(write_warc(with_revisits(records.filter("error IS NULL")), folder))
+    damaged = records.filter("error IS NOT NULL").select(F.lit("damaged").alias("record_type"), F.col("archive").alias("uri"))
+    return found.unionByName(damaged, allowMissingColumns=True)

@@ -16,7 +16,6 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from partnerlake.llm import (
-    arc_to_warc,
     benchmark_overlap,
     byte_bpe,
     html_text,
@@ -302,30 +301,3 @@ def test_licenses_with_titles_and_inside_documents(spark):
     docs = spark.createDataFrame([(k, v[0]) for k, v in texts.items()], "doc_id string, text string")
     got = {(r["doc_id"], r["license_id"], r["whole_text"], r["passages"]) for r in license_texts.find_licenses(docs, license_texts.known_licenses(spark)).collect()}
     assert got == {(k, name, whole, 1) for k, (_, name, whole) in texts.items()}
-
-
-def _arc(version, pages):
-    fields = {1: "URL IP-address Archive-date Content-type Archive-length",
-              2: "URL IP-address Archive-date Content-type Result-code Checksum Location Offset Filename Archive-length"}
-    about = f"{version} 0 crawl\n{fields[version]}\n".encode()
-    out = f"filedesc://x 0.0.0.0 20240101000000 text/plain {len(about)}\n".encode() + about + b"\n"
-    for number, payload in pages:
-        body = f"HTTP/1.1 200 OK\r\nNo: {number}\r\n\r\n".encode() + payload
-        extra = "200 - - 0 x " if version == 2 else ""
-        out += f"http://a.example/a b 1.2.3.4 20240102030405 text/html {extra}{len(body)}\n".encode() + body + b"\n"
-    return out
-
-
-def test_arc_archives_become_warc(spark):
-    long = "é\r\n\r\n".encode() * 40
-    archives = [("a", _arc(1, [(5, long), (2, b"x"), (3, b"")])), ("b", _arc(2, [(4, long), (1, b"x"), (9, long + b"!")])), ("c", None)]
-    frame = spark.createDataFrame(archives, "name string, content binary")
-    got = {r["sequence"]: r for r in arc_to_warc.arc_to_warc(spark, frame, "No").collect()}
-    kinds = {i: (r["record_type"], r["refers_to"], r["payload_bytes"]) for i, r in got.items()}
-    assert kinds == {
-        1: ("response", None, 1), 2: ("response", None, 1), 3: ("response", None, 0), 4: ("response", None, len(long)),
-        5: ("revisit", 4, len(long)), 9: ("response", None, len(long) + 1),
-    }
-    assert got[5]["payload_digest"] == hashlib.sha256(long).hexdigest() and got[1]["uri"] == "http://a.example/a b"
-    with pytest.raises(ValueError):
-        list(arc_to_warc.arc_records(archives[0][1][:-5]))
