@@ -3,15 +3,17 @@
 All windows of ten consecutive words of the benchmark items form one
 Aho-Corasick automaton, so each document is read once however many items there
 are. Texts are compared as lower-case words; hits are given as offsets in the
-original text.
+original text. The automaton reads words as numbers, which takes a sixth of the
+states that characters would.
 
-The automaton is sent to every task, so its size must be bounded: items beyond
+Items are sent to every task, so their size must be bounded: those beyond
 SLICE_CHARS characters form further automata, which read the text again.
 """
 
 from __future__ import annotations
 
 import functools
+import itertools
 import pickle
 import re
 from collections.abc import Iterator
@@ -23,8 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW_WORDS = 10
-# Characters of benchmark text in one automaton.
-SLICE_CHARS = 2_000_000
+# Characters of benchmark text in one automaton, which then takes up to about 120 MB.
+SLICE_CHARS = 1_500_000
 
 # Bytes of UTF-8: A-Z to lower case; every other ASCII byte but a-z and 0-9 separates words.
 WORD_BYTES = bytes(
@@ -34,55 +36,59 @@ WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
 
 def _words(text: str) -> list[bytes]:
-    return text.encode().translate(WORD_BYTES).split(b" ")
-
-
-def windows_of(items: list[tuple[int | None, str | None]], size: int = WINDOW_WORDS) -> dict[str, list[int]]:
-    """Item ids by window. An item of fewer words is one window; one without words has none."""
-    found: dict[str, set[int]] = {}
-    for item_id, text in items:
-        words = [w for w in _words(text or "") if w]
-        for i in range(max(1, len(words) - size + 1) if words else 0):
-            key = b" %b " % b" ".join(words[i : i + size])
-            found.setdefault(key.decode("latin-1"), set()).update([] if item_id is None else [item_id])
-    return {key: sorted(ids) for key, ids in found.items()}
-
-
-@functools.lru_cache(maxsize=4)
-def _automaton(pickled: bytes) -> ahocorasick.Automaton:
-    automaton = ahocorasick.Automaton()
-    for window, ids in pickle.loads(pickled).items():
-        automaton.add_word(window, (window.count(" ") - 1, ids))
-    automaton.make_automaton()
-    return automaton
-
-
-def find_hits(text: str, automaton: ahocorasick.Automaton) -> tuple[int, list[int], list[int], list[int]]:
-    """Number of words, offsets where hit words start and end, and the items found."""
-    words = [w for w in _words(text) if w]
-    line = b" %b " % b" ".join(words)
-    hits = list(automaton.iter(line.decode("latin-1"))) if len(automaton) and words else []
-    if not hits:
-        return len(words), [], [], []
-    blanks = np.flatnonzero(np.frombuffer(line, np.uint8) == 32)
-    last = np.searchsorted(blanks, [end for end, _ in hits])
-    change = np.zeros(len(words) + 1, np.int64)
-    np.add.at(change, last, -1)
-    np.add.at(change, last - [n for _, (n, _) in hits], 1)
-    hit = np.cumsum(change)[:-1] > 0
-    spans = [m.span() for m, inside in zip(WORD.finditer(text), hit.tolist()) if inside]
-    items = sorted({i for _, (_, ids) in hits for i in ids})
-    return len(words), [a for a, _ in spans], [b for _, b in spans], items
-
-
-def _overlap(text: Column, windows: dict[str, list[int]]) -> Column:
-    pickled = pickle.dumps(windows)
+    return text.encode().translate(WORD_BYTES).split()
+
+
+class Windows:
+    """All windows of size words of items (item_id, text), to be found in documents.
+
+    An item of fewer words is one window; one without words has none.
+    """
+
+    def __init__(self, items: list[tuple[int | None, str | None]], size: int = WINDOW_WORDS):
+        self.numbers: dict[bytes, int] = {}  # of the items' words, from 1
+        self.automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        for item_id, text in items:
+            words = tuple(self.numbers.setdefault(w, len(self.numbers) + 1) for w in _words(text or ""))
+            for i in range(max(1, len(words) - size + 1) if words else 0):
+                window = words[i : i + size]
+                _, ids = self.automaton.get(window, (0, ()))
+                if item_id is not None and item_id not in ids:
+                    ids += (item_id,)
+                self.automaton.add_word(window, (len(window), ids))
+        self.automaton.make_automaton()
+
+    def find(self, text: str) -> tuple[int, list[int], list[int], list[int]]:
+        """Number of words, offsets where hit words start and end, and the items found."""
+        words = _words(text)
+        numbers = tuple(map(self.numbers.get, words, itertools.repeat(0)))
+        hits = list(self.automaton.iter(numbers)) if len(self.automaton) and words else []
+        if not hits:
+            return len(words), [], [], []
+        change = np.zeros(len(words) + 1, np.int64)
+        last = np.array([end for end, _ in hits]) + 1
+        np.add.at(change, last, -1)
+        np.add.at(change, last - [n for _, (n, _) in hits], 1)
+        hit = np.cumsum(change)[:-1] > 0
+        spans = [m.span() for m, inside in zip(WORD.finditer(text), hit.tolist()) if inside]
+        items = sorted({i for _, (_, ids) in hits for i in ids})
+        return len(words), [a for a, _ in spans], [b for _, b in spans], items
+
+
+@functools.lru_cache(maxsize=2)
+def _windows(pickled: bytes) -> Windows:
+    """The windows of pickled items, prepared once in each process."""
+    return Windows(pickle.loads(pickled))
+
+
+def _overlap(text: Column, items: list[tuple[int | None, str | None]]) -> Column:
+    pickled = pickle.dumps(items)
 
     @F.pandas_udf("n_words long, starts array<int>, ends array<int>, items array<long>")
     def overlap(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        automaton = _automaton(pickled)
+        windows = _windows(pickled)
         for texts in batches:
-            rows = [find_hits(text, automaton) for text in texts]
+            rows = [windows.find(text) for text in texts]
             yield pd.DataFrame(rows, columns=["n_words", "starts", "ends", "items"], index=texts.index)
 
     return overlap(F.coalesce(text, F.lit("")))
@@ -109,8 +115,7 @@ def benchmark_overlap(text: Column, benchmark: DataFrame, slice_chars: int = SLI
     window found, in code points of the original text. items: ids of the items
     found. A NULL or empty text has no words; an empty benchmark hits nothing.
     """
-    parts = [_overlap(text, windows_of(items)) for items in slices_of(benchmark, slice_chars)]
-    parts = parts or [_overlap(text, {})]
+    parts = [_overlap(text, items) for items in slices_of(benchmark, slice_chars)] or [_overlap(text, [])]
     if len(parts) == 1:
         return parts[0]
     merged = {
