@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-SCAN_BYTES = 2_000_000
+SCAN_BYTES = 500_000
 BASE = 0x9E3779B97F4A7C15
 MIX = np.uint64(0xD6E8FEB86659FD93)
 
