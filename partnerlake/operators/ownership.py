@@ -90,6 +90,25 @@ def indirect_foreign_partners(companies: DataFrame, partners: DataFrame) -> Data
     return flags.select("cnpj").join(functools.reduce(DataFrame.unionByName, rounds), "cnpj", "left")
 
 
+def beneficial_owners(companies: DataFrame, partners: DataFrame) -> DataFrame:
+    """The persons behind each company id: its own partners, or those of companies that own it along a chain.
+
+    One row per id and person document: depth is the least number of owner links
+    to an id that has the person as a partner, through_cnpj the least such id.
+    """
+    persons = (
+        partners.filter((F.col("tipo_socio") == 2) & F.col("cnpj").isNotNull() & F.col("documento_socio").isNotNull())
+        .select("cnpj", "documento_socio")
+        .distinct()
+    )
+    direct = persons.select("cnpj", "documento_socio", F.lit(0).alias("depth"), F.col("cnpj").alias("through_cnpj"))
+    chains = ownership_ancestors(company_owner_edges(companies, partners)).withColumnRenamed("ancestor", "through_cnpj")
+    # one holding company can stand behind a large share of all companies
+    behind = salted_join(chains, persons.select(F.col("cnpj").alias("through_cnpj"), "documento_socio"), "through_cnpj")
+    nearest = direct.unionByName(behind).groupBy("cnpj", "documento_socio").agg(F.min(F.struct("depth", "through_cnpj")).alias("n"))
+    return nearest.select("cnpj", "documento_socio", "n.depth", "n.through_cnpj")
+
+
 def _star_round(edges: DataFrame) -> DataFrame:
     """One large-star then small-star round over undirected edges (u, v), u != v.
 

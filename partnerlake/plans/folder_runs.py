@@ -25,6 +25,7 @@ from partnerlake.plans.gold import GOLD_LAYER, gold_job
 from partnerlake.plans.history import profile_history as history_of
 from partnerlake.plans.refresh import Workspace
 from partnerlake.plans.refresh import full_refresh as run_full_refresh
+from partnerlake.plans.repaired import repaired_gold_profile as run_repaired_gold_profile
 from partnerlake.plans.silver import (
     BronzeView,
     ReadOptions,
@@ -103,6 +104,12 @@ def parquet_glob_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return glob_scan(spark, f"{ws.gold}/{GOLD_LAYER}")
 
 
+def repaired_gold_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold over repaired copies of the typed tables, written beside a quarantine of rows without a usable id."""
+    companies, partners = table(spark, tables_dir, "companies"), table(spark, tables_dir, "partners")
+    return run_repaired_gold_profile(spark, companies, partners, f"{new_workspace(spark, 'repaired')}/repaired")
+
+
 def gold_profile_parameterized(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold profile with foreign code `37`, target size code `05` and threshold 2."""
     return profile.gold_profile(
@@ -233,6 +240,11 @@ def company_owner_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ownership.company_owner_edges(_companies(spark, tables_dir), _partners(spark, tables_dir))
 
 
+def beneficial_owners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The persons behind each company id, direct or through a chain of owning companies."""
+    return ownership.beneficial_owners(table(spark, tables_dir, "companies"), table(spark, tables_dir, "partners"))
+
+
 def ownership_ancestors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every direct or indirect owner of each id, with the least chain length."""
     edges = ownership.company_owner_edges(_companies(spark, tables_dir), _partners(spark, tables_dir))
