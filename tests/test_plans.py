@@ -3,6 +3,7 @@
 from partnerlake.operators.profile import gold_profile
 from partnerlake.plans import folder_runs as fr
 from partnerlake.plans.silver import bronze_view, parse_latest
+from partnerlake.sources.delimited import company_line_quarantine
 
 
 def _plan(df) -> str:
@@ -36,6 +37,9 @@ def test_reports_prune_columns(spark, data_root):
 
 
 def test_csv_scans_read_the_lines_twice(spark, data_root):
-    for scan in (fr.company_csv_scan, fr.partner_csv_scan, fr.company_line_quarantine):
-        plan = _plan(scan(spark, f"{data_root}/sf0.01"))
-        assert plan.count("bronze_lines.parquet") == 2
+    d = f"{data_root}/sf0.01"
+    # the quarantine query reads back what it has written, so its operator is looked at
+    quarantine = company_line_quarantine(fr.table(spark, d, "bronze_lines"))
+    for df in (fr.company_csv_scan(spark, d), fr.partner_csv_scan(spark, d), quarantine):
+        scans = [line for line in _plan(df).splitlines() if "FileScan parquet" in line and "line#" in line]
+        assert len(scans) == 2
