@@ -18,19 +18,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Buckets for each even share of rows: several small ones fill the partitions more evenly than one.
+BUCKETS_A_SHARE = 8
+
 
 def hot_keys(df: DataFrame, key: str) -> DataFrame:
     """The non-NULL values of key with more than an even share of the rows, and their number of _buckets.
 
     The share is taken from the most frequent keys, one for each shuffle
-    partition: no other key can exceed it, and all buckets together are at most
-    twice as many as there are partitions.
+    partition: no other key can exceed it, and the buckets' number is
+    bounded by the number of partitions.
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     most = counts.orderBy(F.desc("_n"), key).limit(partitions)
     share = F.sum("_n").over(Window.partitionBy()) / partitions
-    return most.select(key, F.ceil(F.col("_n") / share).cast("int").alias("_buckets")).filter("_buckets > 1")
+    marked = most.withColumn("_shares", F.col("_n") / share).filter("_shares > 1")
+    return marked.select(key, F.ceil(F.col("_shares") * BUCKETS_A_SHARE).cast("int").alias("_buckets"))
 
 
 def _salt(df: DataFrame, key: str, partitions: int) -> Column:

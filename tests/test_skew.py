@@ -114,8 +114,8 @@ def test_tasks_of_a_key_grow_with_its_rows(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "50")
     tasks = []
     try:
-        for n in (100, 4_000, 16_000):
-            key = F.when(F.col("id") < n, -1).otherwise(F.col("id"))
+        for n in (100, 600, 16_000):
+            key = F.when(F.col("id") < n, -1).otherwise(F.col("id") % 50)
             large = spark.range(20_000).select(key.alias("k"), F.col("id").alias("v"))
             joined = skew.salted_join(large, large.select("k").distinct(), "k")
             tasks.append(joined.filter("k = -1").select(F.spark_partition_id()).distinct().count())
@@ -123,4 +123,4 @@ def test_tasks_of_a_key_grow_with_its_rows(spark):
         spark.conf.unset("spark.sql.adaptive.enabled")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert tasks[0] == 1 and 5 <= tasks[1] <= 10 and tasks[2] > 20
+    assert tasks[0] == 1 < tasks[1] < 20 < tasks[2]
