@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from partnerlake.functions.flags import FOREIGN_CODE
-from partnerlake.operators import diff, masked, ownership, profile, quality, reports, snapshots
+from partnerlake.operators import associates, diff, masked, ownership, profile, quality, reports, snapshots
 from partnerlake.plans.bronze import bronze_job as land_archives
 from partnerlake.plans.bronze import bronze_land_lines
 from partnerlake.plans.gold import gold_as_of as gold_as_of_view
 from partnerlake.plans.gold import GOLD_LAYER, gold_job
+from partnerlake.plans.guarded import guarded_refresh as run_guarded_refresh
 from partnerlake.plans.history import profile_history as history_of
 from partnerlake.plans.refresh import Workspace
 from partnerlake.plans.refresh import full_refresh as run_full_refresh
@@ -261,6 +262,11 @@ def masked_partner_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return masked.masked_partner_matches(_partners(spark, tables_dir))
 
 
+def partner_associates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of persons who are partners together in two or more companies."""
+    return associates.partner_associates(_companies(spark, tables_dir), _partners(spark, tables_dir))
+
+
 def company_groups_by_shared_partner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected groups of ids sharing an unmasked partner document."""
     return ownership.company_groups_by_shared_partner(_partners(spark, tables_dir))
@@ -321,6 +327,12 @@ def partner_csv_scan_latin1(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delimited.partner_csv_scan(lines, _candidates(spark, tables_dir, "socio"), charset="ISO-8859-1")
 
 
+def guarded_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silver and Gold from the last plausible snapshots, published; the verdict on every candidate."""
+    ws = Workspace.under(new_workspace(spark, "guarded"))
+    return run_guarded_refresh(spark, _stored_bronze(spark, tables_dir), ws)
+
+
 def _quarantine(spark: SparkSession, tables_dir: str, category: str, label: str) -> DataFrame:
     lines = table(spark, tables_dir, "bronze_lines")
     ids = _candidates(spark, tables_dir, category)

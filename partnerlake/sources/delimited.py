@@ -136,10 +136,10 @@ def partner_csv_scan(
     return parse_lines(data_lines(lines, file_ids, charset), fields, charset, keep_meta)
 
 
-def line_quarantine(
+def checked_lines(
     lines: DataFrame, fields: Sequence[tuple[str, T.DataType]], file_ids=None, charset: str = UTF8
 ) -> DataFrame:
-    """Data lines that do not parse cleanly, with their raw bytes and the first failing check.
+    """Every data line with its raw bytes and the first failing check as reason, NULL for a clean line.
 
     Checks in order: bytes are valid UTF-8; the field count equals the schema's;
     every non-empty numeric field parses by the typing rules.
@@ -154,7 +154,14 @@ def line_quarantine(
         if isinstance(t, (T.IntegerType, *FRACTIONAL)):
             v = unquote(F.get(F.col("_f"), i))
             reason = reason.when(v.isNotNull() & typed_value(v, t).isNull(), F.lit(f"bad_number:{name}"))
-    return split.select("file_id", "line_no", "line", reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return split.select("file_id", "line_no", "line", reason.alias("reason"))
+
+
+def line_quarantine(
+    lines: DataFrame, fields: Sequence[tuple[str, T.DataType]], file_ids=None, charset: str = UTF8
+) -> DataFrame:
+    """Data lines that do not parse cleanly, as checked_lines finds them."""
+    return checked_lines(lines, fields, file_ids, charset).filter(F.col("reason").isNotNull())
 
 
 def company_line_quarantine(lines: DataFrame, file_ids=None) -> DataFrame:

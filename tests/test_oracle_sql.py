@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same, duck_rows, spark_rows
-from partnerlake.operators import masked, ownership, profile, quality, reports, snapshots
+from partnerlake.operators import associates, masked, ownership, profile, quality, reports, snapshots
 from partnerlake.plans import folder_runs as fr
 from partnerlake.sources import inbox
 
@@ -39,6 +39,7 @@ CASES = {
     "partner_document_companies": (fr.partner_document_companies, reports.PARTNER_DOCUMENT_COMPANIES_SQL),
     "multi_company_partners": (fr.multi_company_partners, reports.MULTI_COMPANY_PARTNERS_SQL),
     "company_owner_edges": (fr.company_owner_edges, ownership.COMPANY_OWNER_EDGES_SQL),
+    "partner_associates": (fr.partner_associates, associates.PARTNER_ASSOCIATES_SQL),
     "masked_partner_matches": (fr.masked_partner_matches, masked.MASKED_PARTNER_MATCHES_SQL),
     "snapshot_filter": (fr.snapshot_filter, snapshots.SNAPSHOT_FILTER_SQL),
     "latest_snapshot": (fr.latest_snapshot, snapshots.LATEST_SNAPSHOT_SQL),
