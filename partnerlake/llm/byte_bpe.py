@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from partnerlake.llm.pieces import piece_bounds
 from partnerlake.llm.shingles import run_hashes
+from partnerlake.llm.worker_memory import return_freed_memory
 
 # Texts are scanned together up to this many characters, which bounds the arrays.
 SCAN_CHARS = 500_000
@@ -214,7 +215,9 @@ class Vocabulary(PieceEncoder):
 @functools.lru_cache(maxsize=2)
 def vocabulary(content: bytes) -> Vocabulary:
     """The vocabulary of a rank file's content, parsed once in each process."""
-    return Vocabulary(content)
+    parsed = Vocabulary(content)
+    return_freed_memory()
+    return parsed
 
 
 def read_ranks(path: str) -> bytes:
@@ -235,6 +238,7 @@ def encode(text: Column, ranks: bytes) -> Column:
         known = vocabulary(ranks)
         for texts in batches:
             yield pd.Series([ids.tobytes() for ids in known.encode(texts.tolist())], index=texts.index, dtype=object)
+        return_freed_memory()
 
     return packed_ids(F.coalesce(text, F.lit("")))
 
@@ -260,6 +264,7 @@ def encode_and_decode(text: Column, ranks: bytes) -> Column:
         for texts in batches:
             ids = [found.tobytes() for found in known.encode(texts.tolist())]
             yield pd.DataFrame({"ids": ids, "text": [known.decode(x).decode() for x in ids]}, index=texts.index, dtype=object)
+        return_freed_memory()
 
     return both(F.coalesce(text, F.lit("")))
 
@@ -279,5 +284,6 @@ def round_trip_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
                 packed = ids.tobytes()
                 rows.append((len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(known.decode(packed)).hexdigest()))
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"], index=texts.index)
+        return_freed_memory()
 
     return docs.select("doc_id", digests(F.coalesce("text", F.lit(""))).alias("d")).select("doc_id", "d.*")

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from partnerlake.llm.hot_keys import join_per_key
 from partnerlake.llm.shingles import mix, overlap, shingle_sets
 from partnerlake.llm.stored import stored
+from partnerlake.llm.worker_memory import return_freed_memory
 from partnerlake.operators.ownership import connected_labels
 
 SKETCH_BITS = 512
@@ -81,6 +82,7 @@ def _signatures(text: Column, like: Similarity) -> Column:
                 digest = hashlib.blake2b(s.tobytes(), digest_size=16).digest()
                 out.append((len(s), digest, keys.view(np.int64), np.packbits(odd).tobytes()))
             yield pd.DataFrame(out, columns=["n", "digest", "bands", "sketch"], index=texts.index)
+        return_freed_memory()
 
     return signed(F.coalesce(text, F.lit("")))
 
@@ -145,6 +147,7 @@ def _pivot_links(members: DataFrame, texts: DataFrame, like: Similarity) -> Data
                 elif p == pivot and like.linked(overlap(s, against), len(s), len(against)):
                     found.append((i, p))
             yield pd.DataFrame(found, columns=["u", "v"], dtype="int64")
+        return_freed_memory()
 
     dealt = rows.repartition("pivot", "block").sortWithinPartitions("pivot", "block", "side")
     return dealt.mapInPandas(compare, "u long, v long")

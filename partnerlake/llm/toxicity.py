@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from partnerlake.llm.pieces import LETTER, NUMBER, character_classes
+from partnerlake.llm.worker_memory import return_freed_memory
 
 # Bounds of the training sample: toxic texts, and unlabelled texts.
 TOXIC_SAMPLE = 3000
@@ -197,6 +198,7 @@ def toxicity_score(text: Column, model: Model) -> Column:
     def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series(model.scores(texts.tolist()), index=texts.index)
+        return_freed_memory()
 
     return scored(F.coalesce(text, F.lit("")))
 
