@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: adaptive execution (runtime coalescing,
 # skew-join splitting, broadcast conversion) and UTC for time rendering.
@@ -93,4 +94,12 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     each round re-optimizes. label names the step for the reader of the code.
     """
     shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
\ No newline at end of file
+    return df.checkpoint(eager=True)
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """df with a different number for each row in the column name.
+
+    The rows are stored with their numbers, which a repeated task could otherwise deal out anew.
+    """
+    return materialize(df.withColumn(name, F.monotonically_increasing_id()), f"numbered-{name}")

@@ -4,7 +4,9 @@ import random
 
 import duckdb
 
+from partnerlake.operators import associates
 from partnerlake.operators.associates import FEW_COMPANIES, PARTNER_ASSOCIATES_SQL, partner_associates
+from partnerlake.operators.skew import salted_join
 
 PARTNERS = "cnpj string, tipo_socio int, documento_socio string"
 
@@ -45,3 +47,19 @@ def test_busy_persons_and_a_large_company_against_sql(spark):
     want = {(a, b): n for a, b, n in con.sql(PARTNER_ASSOCIATES_SQL).fetchall()}
     assert len(want) > 200
     assert _found(spark, companies, partners) == want
+
+
+def test_company_pairs_of_one_person_are_not_joined(spark, monkeypatch):
+    joined = []
+
+    def counted(large, per_key, key, how="inner"):
+        if key == "companies":
+            joined.append(large.count())
+        return salted_join(large, per_key, key, how)
+
+    monkeypatch.setattr(associates, "salted_join", counted)
+    # ten persons with ten companies of their own, and two who share two of them
+    partners = [(f"c{p}-{i}", 2, f"p{p}") for p in range(10) for i in range(10)]
+    partners += [("c0-0", 2, "q"), ("c0-1", 2, "q")]
+    assert _found(spark, [c for c, _, _ in partners], partners) == {("p0", "q"): 2}
+    assert joined == [2]
