@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from partnerlake.operators.profile import any_foreign_partner
 from partnerlake.operators.skew import salted_join
-from partnerlake.session import materialize
+from partnerlake.session import materialize, numbered
 
 
 def company_owner_edges(companies: DataFrame, partners: DataFrame) -> DataFrame:
@@ -122,8 +122,8 @@ def _star_round(edges: DataFrame) -> DataFrame:
         F.col("v").alias("u"), F.col("m").alias("v")
     )
     # small-star: link u and its smaller neighbours to the least of them; large-star
-    # edges are already (larger, smaller), and repeats do not change a minimum
-    oriented = large
+    # edges are already (larger, smaller). They are read three times from here on.
+    oriented = materialize(large.distinct(), "large-star")
     ms = oriented.groupBy("u").agg(F.min("v").alias("m"))
     moved = (
         salted_join(oriented, ms, "u")
@@ -169,26 +169,26 @@ def connected_labels(edges: DataFrame) -> DataFrame:
 def company_groups_by_shared_partner(partners: DataFrame) -> DataFrame:
     """Connected groups of partner company ids linked by a shared unmasked document.
 
-    Each document links its companies as a star around its least company id,
-    so no pair list of a document's companies is ever built; components are
-    then found over those company-to-company links.
+    Each document links its companies as a star around one of them, so no pair
+    list of a document's companies is ever built; components are then found over
+    those company-to-company links. The companies are numbered for that, as the
+    rounds shuffle and compare numbers much faster than ids.
     """
     doc = F.col("documento_socio")
+    nodes = numbered(partners.select("cnpj").filter(F.col("cnpj").isNotNull()).distinct(), "node")
     pairs = (
         partners.filter(F.col("cnpj").isNotNull() & doc.isNotNull() & ~doc.contains("*"))
         .select("cnpj", "documento_socio")
         .distinct()
     )
-    least_per_doc = pairs.groupBy("documento_socio").agg(F.min("cnpj").alias("_hub"))
-    links = salted_join(pairs, least_per_doc, "documento_socio").filter(F.col("cnpj") != F.col("_hub"))
-    labels = connected_labels(links.select(F.col("cnpj").alias("u"), F.col("_hub").alias("v")))
-    nodes = partners.select("cnpj").filter(F.col("cnpj").isNotNull()).distinct()
-    labelled = nodes.join(labels.withColumnRenamed("node", "cnpj"), "cnpj", "left").select(
-        "cnpj", F.coalesce("label", "cnpj").alias("group_id")
-    )
-    sizes = labelled.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    # one giant group can hold most ids: salt hot group ids
-    return salted_join(labelled, sizes, "group_id", "inner").select("cnpj", "group_id", "group_size")
+    pairs = materialize(salted_join(pairs, nodes, "cnpj").select("node", "documento_socio"), "document-companies")
+    hubs = pairs.groupBy("documento_socio").agg(F.min("node").alias("_hub"), F.max("node").alias("_last")).filter("_hub < _last")
+    links = salted_join(pairs, hubs, "documento_socio").filter(F.col("node") != F.col("_hub"))
+    labels = connected_labels(links.select(F.col("node").alias("u"), F.col("_hub").alias("v")))
+    labelled = nodes.join(labels, "node", "left").select("cnpj", F.coalesce("label", "node").alias("label"))
+    groups = labelled.groupBy("label").agg(F.min("cnpj").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    # one giant group can hold most ids: salt hot groups
+    return salted_join(labelled, groups, "label").select("cnpj", "group_id", "group_size")
 
 
 COMPANY_OWNER_EDGES_SQL = """

@@ -46,6 +46,23 @@ def test_groups_on_a_long_chain(spark):
     assert got["040"] == ("000", 41) and got["999"] == ("999", 1) and got["998"] == ("998", 1)
 
 
+def test_groups_are_found_over_numbers(spark, monkeypatch):
+    seen = []
+
+    def labels(edges):
+        seen.extend(kind for _, kind in edges.dtypes)
+        return connected_labels(edges)
+
+    connected_labels = ownership.connected_labels
+    monkeypatch.setattr(ownership, "connected_labels", labels)
+    # "10" is less than "9" in byte order, whatever their numbers are
+    links = [("9", "x"), ("10", "x"), ("10", "y"), ("30", "y"), ("7", "z"), ("7", "z"), (None, "z")]
+    partners = spark.createDataFrame(links, "cnpj string, documento_socio string")
+    got = spark_rows(ownership.company_groups_by_shared_partner(partners))
+    assert_same(got, [("9", "10", 3), ("10", "10", 3), ("30", "10", 3), ("7", "7", 1)])
+    assert seen == ["bigint", "bigint"]
+
+
 def test_labels_are_least_nodes(spark):
     import random
 
