@@ -83,10 +83,8 @@ def read_ledger(spark: SparkSession, store: BronzeStore) -> DataFrame:
 
 
 def consumed_archives(ledger: DataFrame) -> DataFrame:
-    """Identities (path, length, modification_time) already landed or empty."""
-    return (
-        ledger.filter(F.col("status").isin(*CONSUMED)).select("path", "length", "modification_time").distinct()
-    )
+    """Identities (path, length, modification_time) already landed or empty, once per run that consumed them."""
+    return ledger.filter(F.col("status").isin(*CONSUMED)).select("path", "length", "modification_time")
 
 
 def _landed(ledger: DataFrame) -> DataFrame:
@@ -143,7 +141,9 @@ def commit_attempts(
 ) -> DataFrame:
     """Append one ledger row per attempted archive; returns those rows."""
     ts = F.lit(run_ts).cast("timestamp")
-    status = _run_rows(spark, store, "status").filter(F.col("run_id") == run_id)
+    # only this run's folder is listed, however many runs the store has
+    run = f"{store.runs_dir}/run_id={run_id}/kind=status"
+    status = spark.read.schema(RUN_SCHEMA).option("basePath", store.runs_dir).parquet(run)
     rows = status.join(routed.select("file_id", "length", "modification_time"), "file_id").select(
         "path",
         "length",

@@ -21,6 +21,20 @@ from partnerlake.session import qualified_path
 MAX_FILE_AGE = "36500d"
 
 
+def _landing_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of spark, in which a micro-batch looks up its files in few tasks.
+
+    By default Spark starts one task for each file of a batch.
+    """
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    tasks = str(spark.sparkContext.defaultParallelism)
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", tasks)
+    return session
+
+
 def inbox_stream(spark: SparkSession, inbox_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming listing (path, modification_time, length) of files arriving in inbox_dir."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
@@ -58,7 +72,7 @@ def start_inbox_landing(
         bronze_job(batch.sparkSession, batch, inbox_uri, bronze_dir)
 
     writer = (
-        inbox_stream(spark, inbox_dir, max_files_per_trigger)
+        inbox_stream(_landing_session(spark), inbox_dir, max_files_per_trigger)
         .writeStream.foreachBatch(land_batch)
         .option("checkpointLocation", checkpoint_dir)
         .queryName(f"inbox_landing_{abs(hash(bronze_dir)) % 10**8}")

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from compare import assert_same, spark_rows
 from partnerlake.plans import folder_runs as fr
-from partnerlake.plans.bronze import bronze_job, bronze_land_lines
+from partnerlake.plans.bronze import BronzeStore, bronze_job, bronze_land_lines, landed_lines
 from partnerlake.sources.inbox import list_inbox_folder
+from partnerlake.streaming.inbox_stream import start_inbox_landing
 
 
 def _zip(members):
@@ -78,6 +79,22 @@ def test_landed_lines_keep_bytes(spark, scratch):
     assert got[("SOCIOS0.ZIP", 3)] == b"z2" and ("Empresas0.zip", 4) not in got
 
 
+def test_a_stream_does_not_start_a_task_for_each_file(spark, scratch):
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(inbox)
+    for i in range(40):
+        with open(os.path.join(inbox, f"socios{i}.zip"), "wb") as fh:
+            fh.write(_zip([("s.csv", f"{i}\n".encode())]))
+    query = start_inbox_landing(spark, inbox, os.path.join(scratch, "bronze"), os.path.join(scratch, "checkpoint"))
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(query.runId) for s in tracker.getJobInfo(job).stageIds]
+    tasks = [info.numTasks for info in map(tracker.getStageInfo, stages) if info]
+    assert 0 < max(tasks) < 40
+    landed = landed_lines(spark, BronzeStore(os.path.join(scratch, "bronze")))
+    assert sorted(int(r["line"]) for r in landed.collect()) == list(range(40))
+
+
 def _bf_archives(tables_dir):
     return bf.archive_rows(bf.read(tables_dir, "archives"))
 
