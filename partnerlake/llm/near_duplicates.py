@@ -108,14 +108,14 @@ def _grouped(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.Da
         yield rest
 
 
-def _pivot_links(members: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame:
-    """Confirmed links (u, v) of bucket members (key, id, size, sketch) with their buckets' pivots."""
+def _pivot_links(members: DataFrame, sketches: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame:
+    """Confirmed links (u, v) of bucket members (key, id, size) with their buckets' pivots."""
     fame = members.groupBy("id").agg(F.sum("size").alias("fame"))
     known = members.join(fame, "id")
     pivots = (
         known.groupBy("key")
-        .agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("fame", (-F.col("id")).alias("minus"), "sketch")).alias("p"))
-        .select("key", "n", (-F.col("p.minus")).alias("pivot"), F.col("p.sketch").alias("pivot_sketch"))
+        .agg(F.count(F.lit(1)).alias("n"), F.max(F.struct("fame", (-F.col("id")).alias("minus"))).alias("p"))
+        .select("key", "n", (-F.col("p.minus")).alias("pivot"))
     )
 
     @F.pandas_udf("boolean")
@@ -123,9 +123,11 @@ def _pivot_links(members: DataFrame, texts: DataFrame, like: Similarity) -> Data
         a, b = (np.frombuffer(b"".join(x), np.uint64).reshape(len(x), -1) for x in (a, b))
         return pd.Series(_may_link(np.bitwise_count(a ^ b).sum(axis=1), like))
 
-    edges = join_per_key(members.select("key", "id", "sketch"), pivots, ["key"], "n", "id").filter("id != pivot")
-    edges = edges.groupBy("id", "pivot").agg(F.first("sketch").alias("a"), F.first("pivot_sketch").alias("b"))
-    edges = stored(edges.filter(near("a", "b")).select("id", "pivot"), "pivot-edges")
+    met = join_per_key(members.select("key", "id"), pivots, ["key"], "n", "id").filter("id != pivot")
+    met = stored(met.select("id", "pivot").distinct(), "pivots-met")
+    known = met.groupBy("pivot").agg(F.count(F.lit(1)).alias("n")).join(sketches.select(F.col("id").alias("pivot"), F.col("sketch").alias("b")), "pivot")
+    edges = join_per_key(met.join(sketches, "id"), known, ["pivot"], "n", "id")
+    edges = stored(edges.filter(near("sketch", "b")).select("id", "pivot"), "pivot-edges")
     sizes = edges.groupBy("pivot").agg(F.count(F.lit(1)).alias("n"))
     blocks = sizes.select("pivot", "n", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     sides = join_per_key(edges, blocks, ["pivot"], "n", "id").select(
@@ -153,7 +155,7 @@ def _pivot_links(members: DataFrame, texts: DataFrame, like: Similarity) -> Data
     return dealt.mapInPandas(compare, "u long, v long")
 
 
-def _cross_links(members: DataFrame, classes: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame:
+def _cross_links(members: DataFrame, sketches: DataFrame, classes: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame:
     """Confirmed links between classes (node, label) that meet in a bucket."""
     labelled = members.join(classes.select(F.col("node").alias("id"), "label"), "id", "left")
     labelled = labelled.withColumn("label", F.coalesce("label", "id"))
@@ -163,7 +165,8 @@ def _cross_links(members: DataFrame, classes: DataFrame, texts: DataFrame, like:
         .filter("low != high")
         .select("key", "n", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
     )
-    rows = join_per_key(labelled.select("key", "id", "label", "sketch"), mixed, ["key"], "n", "id").filter("blocks IS NOT NULL")
+    rows = join_per_key(labelled.select("key", "id", "label"), mixed, ["key"], "n", "id").filter("blocks IS NOT NULL")
+    rows = rows.join(sketches, "id")
     # a pair of blocks is one task's work; a bucket of up to BLOCK members is one block
     block = F.abs(F.hash("id")) % F.col("blocks")
     pairs = F.transform(
@@ -239,16 +242,16 @@ def near_duplicate_classes(docs: DataFrame, like: Similarity = Similarity()) ->
         )
     )
     # smaller sets can't be similar without being equal
-    banded = sets.filter((100 - like.percent) * F.col("n") >= like.percent).select("id", "sketch", F.explode("bands").alias("key"))
+    banded = sets.filter((100 - like.percent) * F.col("n") >= like.percent).select("id", F.explode("bands").alias("key"))
     sizes = banded.groupBy("key").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").withColumn("size", F.col("n"))
-    members = stored(
-        join_per_key(banded, sizes, ["key"], "n", "id").filter("size IS NOT NULL").select("key", "id", "size", "sketch"), "buckets"
-    )
-    candidates = members.select("id").distinct()
+    # a set has many band keys: its sketch, far longer than a key, is joined only to the rows that need it
+    members = stored(join_per_key(banded, sizes, ["key"], "n", "id").filter("size IS NOT NULL").select("key", "id", "size"), "buckets")
+    candidates = stored(members.select("id").distinct(), "candidates")
+    sketches = stored(sets.select("id", "sketch").join(candidates, "id", "left_semi"), "sketches")
     near = stored(texts.withColumnRenamed("doc_id", "id").join(candidates, "id", "left_semi"), "candidate-texts")
-    links = stored(_pivot_links(members, near, like), "links")
+    links = stored(_pivot_links(members, sketches, near, like), "links")
     classes = connected_labels(links)
-    more = stored(_cross_links(members, classes, near, like), "more-links")
+    more = stored(_cross_links(members, sketches, classes, near, like), "more-links")
     classes = classes.select(F.col("node").alias("u"), F.col("label").alias("v")).unionByName(more)
     classes = connected_labels(classes)
     named = sets.join(classes.select(F.col("node").alias("id"), "label"), "id", "left").select(

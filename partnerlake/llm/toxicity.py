@@ -119,6 +119,22 @@ class Model:
         return np.concatenate(out) if out else np.zeros(0)
 
 
+def _places(features: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Where among, an ascending array, has the features that it holds."""
+    at = np.searchsorted(among, features)
+    inside = at < len(among)
+    inside[inside] = among[at[inside]] == features[inside]
+    return at[inside]
+
+
+def _shares(texts: list[np.ndarray], features: np.ndarray) -> np.ndarray:
+    """The share of texts that have each of features."""
+    count = np.zeros(len(features))
+    for text in texts:
+        count[_places(text, features)] += 1
+    return count / len(texts)
+
+
 def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -> Model:
     """Fit a linear model on the distinct features of each text.
 
@@ -129,20 +145,14 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -
         return Model(np.zeros(0, np.uint32), np.zeros(0), -30.0)
     common, texts_with = np.unique(np.concatenate(toxic), return_counts=True)
     common = common[texts_with >= LEAST_TEXTS]
-    toxic, unlabelled = ([np.intersect1d(x, common, assume_unique=True) for x in texts] for texts in (toxic, unlabelled))
-    features, which = np.unique(np.concatenate([*toxic, *unlabelled]), return_inverse=True)
-    rows = np.repeat(np.arange(len(toxic) + len(unlabelled)), [len(x) for x in (*toxic, *unlabelled)])
-    positive = rows < len(toxic)
-    p = np.bincount(which[positive], minlength=len(features)) / len(toxic)
-    u = np.bincount(which[~positive], minlength=len(features)) / len(unlabelled)
+    p, u = _shares(toxic, common), _shares(unlabelled, common)
     mean = (p * len(toxic) + u * len(unlabelled)) / (len(toxic) + len(unlabelled))
     surprise = (p - u) / np.sqrt(mean * (1 - mean) * (1 / len(toxic) + 1 / len(unlabelled)) + 1e-12)
     chosen = np.sort(np.argsort(-surprise, kind="stable")[:FEATURES])
-    chosen = chosen[(surprise[chosen] > 4) & (p[chosen] > 2 * u[chosen])]
-    place = np.full(len(features), -1)
-    place[chosen] = np.arange(len(chosen))
-    keep = place[which] >= 0
-    rows, columns = rows[keep], place[which[keep]]
+    chosen = common[chosen[(surprise[chosen] > 4) & (p[chosen] > 2 * u[chosen])]]
+    # only the chosen features of all texts are held side by side
+    found = [_places(x, chosen) for x in (*toxic, *unlabelled)]
+    rows, columns = np.repeat(np.arange(len(found)), [len(x) for x in found]), np.concatenate(found)
     n, k = len(toxic) + len(unlabelled), len(chosen)
     weights, bias = np.zeros(k), 0.0
     first, second = np.zeros(k + 1), np.zeros(k + 1)
@@ -162,7 +172,7 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float) -
         first, second = 0.9 * first + 0.1 * full, 0.999 * second + 0.001 * full**2
         move = RATE * first / (1 - 0.9**step) / (np.sqrt(second / (1 - 0.999**step)) + 1e-10)
         weights, bias = weights - move[:-1], bias - move[-1]
-    return Model(features[chosen], weights, float(bias))
+    return Model(chosen, weights, float(bias))
 
 
 def _feature_rows(docs: DataFrame, ids: DataFrame) -> list[np.ndarray]:
@@ -188,7 +198,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column) -> Model:
     toxic = known.filter("toxic = 1").select("doc_id").orderBy(order).limit(TOXIC_SAMPLE)
     other = docs.filter(usable & F.col("doc_id").isNotNull()).select("doc_id").orderBy(order).limit(UNLABELLED_SAMPLE)
     texts = docs.select("doc_id", "text")
-    return train(_feature_rows(texts, toxic), _feature_rows(texts, other), float(prior))
+    model = train(_feature_rows(texts, toxic), _feature_rows(texts, other), float(prior))
+    return_freed_memory()
+    return model
 
 
 def toxicity_score(text: Column, model: Model) -> Column:

@@ -30,3 +30,26 @@ def test_arrow_gives_its_memory_back():
     root = os.path.join(os.path.dirname(__file__), "..", "..")
     done = subprocess.run([sys.executable, "-c", HANDLES_BATCHES], cwd=root, capture_output=True, text=True, check=True)
     assert float(done.stdout) < 10
+
+
+TRAINS = """
+import resource
+import numpy as np
+from partnerlake.llm.toxicity import train
+
+def peak():
+    return resource.getrusage(resource.RUSAGE_SELF).ru_maxrss / 1e3
+
+random = np.random.default_rng(1)
+texts = [np.unique(random.zipf(1.3, 900).clip(0, 4e9).astype(np.uint32)) for _ in range(9000)]
+before = peak()
+train(texts[:3000], texts[3000:], 0.1)
+print(peak() - before)
+"""
+
+
+@pytest.mark.skipif(not sys.platform.startswith("linux"), reason="other systems count the peak in other units")
+def test_training_does_not_copy_the_features_of_all_texts():
+    root = os.path.join(os.path.dirname(__file__), "..", "..")
+    done = subprocess.run([sys.executable, "-c", TRAINS], cwd=root, capture_output=True, text=True, check=True)
+    assert float(done.stdout) < 40
